@@ -4,16 +4,21 @@ Logger files are damaged in ways that Spark's CSV reader hides or gets wrong: it
 line from empty cells, binds all files to one header, and takes ``1d`` or ``0x1p3`` for numbers.
 """
 
-from pyspark.sql import Column
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinetrace.functions.numeric import finite_test
+from kinetrace.functions.numeric import finite
 
 # A quote is special only at the start of a cell. If it is never closed, it runs to the line's end.
 _INSIDE_QUOTES = '(?:[^"]++|"")*+'
 _CELL_AFTER_COMMA = f',((?:"{_INSIDE_QUOTES}"?)?[^,]*+)'
 _QUOTED_AND_REST = f'(?s)^"({_INSIDE_QUOTES})"?(.*)'
 
+# What a cast to double accepts beyond decimals: type suffixes, hexadecimal and surrounding control characters.
+_MISLEADING = r"[dDfFxX\\x00-\\x1f]"
+
 
 def split_cells(line: str) -> Column:
     """The texts of a line's cells, unquoted. Lines without a quote take a plain split."""
@@ -42,8 +47,26 @@ def append_cell(line: str, text: Column) -> Column:
     return F.concat_ws(",", cells, quote_cell(text))
 
 
-def cell_number(cell: str) -> Column:
-    """The finite ASCII decimal in the SQL expression ``cell``, spaces around it allowed, or null."""
-    only_decimal_characters = f"{cell} != '' and ltrim('0123456789.-+eE ', {cell}) = ''"
-    number = f"try_cast({cell} as double)"
-    return F.expr(f"if({only_decimal_characters} and {finite_test(number)}, {number}, null)")
+def with_cells(lines: DataFrame) -> DataFrame:
+    """Add ``cells``, the cells of ``line_text``."""
+    return lines.withColumn("cells", split_cells("line_text"))
+
+
+def with_numbers(lines: DataFrame, places: Mapping[str, str]) -> DataFrame:
+    """Add a column per name, from the cell at the index that its SQL expression gives.
+
+    The value is the cell's finite ASCII decimal, spaces around it allowed, or else null. Most lines hold
+    no character that could mislead a cast, and their cells then need no check of their own.
+    """
+
+    def number(place: str) -> Column:
+        cell = f"get(cells, {place})"
+        is_decimal = f"{cell} != '' and (_plain or {cell} not rlike '{_MISLEADING}')"
+        return F.expr(f"if({is_decimal}, try_cast({cell} as double), null)")
+
+    return (
+        lines.withColumn("_plain", F.expr(f"line_text not rlike '{_MISLEADING}'"))
+        .withColumns({name: number(place) for name, place in places.items()})
+        .withColumns({name: finite(name) for name in places})
+        .drop("_plain")
+    )

@@ -10,9 +10,13 @@ from kinetrace.schema import ACTIVITIES
 
 
 def recording_name(file_name: str = "file_name") -> Column:
-    """The file name less its last extension. A name without a dot stays whole."""
-    stem_length = f"length({file_name}) - length(substring_index({file_name}, '.', -1)) - 1"
-    return F.expr(f"if(contains({file_name}, '.'), left({file_name}, {stem_length}), {file_name})")
+    """The file name less its last extension. A name without a dot stays whole.
+
+    This runs on every raw row, so it cuts bytes, which is several times faster than counting characters.
+    """
+    stem_bytes = f"octet_length({file_name}) - octet_length(substring_index({file_name}, '.', -1)) - 1"
+    kept_bytes = f"pmod({stem_bytes}, octet_length({file_name}) + 1)"
+    return F.expr(f"string(substring(binary({file_name}), 1, {kept_bytes}))")
 
 
 def activity_from_name(name: Column | str = "recording", words: Sequence[str] = ACTIVITIES) -> Column:

@@ -5,6 +5,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from kinetrace.schema import SENSORS
+
 
 def finite_test(value: str) -> str:
     """SQL that is true for a finite value. Spark orders NaN above infinity, so one test does."""
@@ -26,16 +28,21 @@ def norm(values: Iterable[str]) -> Column:
     return F.expr(f"sqrt({' + '.join(f'{value} * {value}' for value in values)})")
 
 
+def raw_magnitude() -> Column:
+    """The size of the g-force. Take it before the axes are standardized."""
+    return norm(SENSORS["gf"])
+
+
 def step_distance() -> Column:
     """Metres covered since the previous sample."""
     return F.expr("speed * sampling_interval")
 
 
-def deviation(value: str) -> Column:
-    """Aggregate: the sample standard deviation, exactly zero for a constant.
+def deviation(value: str) -> str:
+    """SQL for the sample standard deviation, exactly zero for a constant.
 
     Merging partial aggregates can leave a constant with a deviation of about 1e-17, and dividing by
     that would turn a stuck sensor into large z-scores.
     """
     constant = f"count({value}) > 1 and min({value}) = max({value})"
-    return F.expr(f"if({constant}, 0d, stddev_samp({value}))")
+    return f"if({constant}, 0d, stddev_samp({value}))"

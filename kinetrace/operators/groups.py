@@ -8,20 +8,22 @@ row per piece is combined per group. The results are exact.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 
-BLOCK_ROWS_SETTING = "spark.kinetrace.blockRows"
-DEFAULT_BLOCK_ROWS = 65_536
+from kinetrace.functions.draws import uniform
+from kinetrace.session import local_table, setting
+from kinetrace.storage import stored
 
-# Blocks grow with the table so that there are never many more than this. That bounds the broadcast
-# cut points and block summaries to a few megabytes, whatever the table's size.
-MAX_BLOCKS = 65_536
+# Blocks grow with the table so that there are never many more cuts than this. That bounds the
+# collected sample, the broadcast cuts and the broadcast block summaries, whatever the table's size.
+MAX_CUTS = 32_768
 SAMPLES_PER_BLOCK = 32
 BLOCK = "_block"
 
 SALTS = 4096
-IDS_PER_SALT = 4096
+IDS_PER_SALT = 65_536
 
 # Which rows of its group a row's aggregate covers.
 UP_TO_ROW = (Window.unboundedPreceding, Window.currentRow)
@@ -61,17 +63,39 @@ def lowest(value: Column | str) -> Fold:
 def left_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A left join on ``keys`` in which null is a key like any other."""
     aliases = {key: f"_lookup_{key}" for key in keys}
-    matches = [F.equal_null(key, alias) for key, alias in aliases.items()]
+    matches = F.expr(" and ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))
     return rows.join(lookup.withColumnsRenamed(aliases), matches, "left").drop(*aliases.values())
 
 
+def _sample_places(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block_rows: int
+) -> tuple[pd.DataFrame, int]:
+    """Sorted places of randomly drawn rows, and how many of them stand for one block.
+
+    If the table is too large for blocks of ``block_rows``, it is sampled again for larger ones.
+    """
+    per_block = min(SAMPLES_PER_BLOCK, block_rows)
+    most = MAX_CUTS * per_block
+    drawn = Observation()
+    sample = (
+        rows.where(uniform(0, *order) < per_block / block_rows)
+        .select(F.xxhash64(*keys).alias("_group"), *order)
+        .observe(drawn, F.count("*").alias("rows"))
+        .limit(most)
+        .toArrow()
+    )
+    if sample.num_rows == most:
+        return _sample_places(rows, keys, order, block_rows * max(2, 2 * drawn.get["rows"] // most))
+    return sample.to_pandas().sort_values(sample.column_names).set_index("_group"), per_block
+
+
 @dataclass(frozen=True)
 class Blocks:
     """A division of the large groups into consecutive blocks of similar size.
 
     Cuts are taken from the data and compare all ``order`` columns, so even a run of equal times is
-    divided. ``order`` must be unique within a group. Small groups stay in one block, and ``cuts`` is
-    None when all groups are small.
+    divided. They only balance the work: any cuts give the same results. ``order`` must be non-null
+    and unique within a group. Small groups stay whole, and ``cuts`` is None if all groups are small.
     """
 
     keys: Sequence[str]
@@ -81,32 +105,16 @@ class Blocks:
 
     @classmethod
     def plan(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Blocks":
-        """Choose the cuts from a hash sample of the key and order columns. This runs a job."""
+        """Choose the cuts from a bounded sample. This scans the key and order columns at once."""
         spark = rows.sparkSession
-
-        def sample(block_rows: int) -> tuple[DataFrame, int]:
-            stride = max(1, block_rows // SAMPLES_PER_BLOCK)
-            return rows.where(F.xxhash64(*order) % stride == 0).select(*keys, *order), stride
-
-        block_rows = int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
-        picked, stride = sample(block_rows)
-        sizes = picked.groupBy(*keys).agg((F.count("*") * stride).alias("size"))
-        table_size, largest = sizes.agg(F.sum("size"), F.max("size")).first()
-        block_rows = max(block_rows, (table_size or 0) // MAX_BLOCKS)
-        if (largest or 0) <= block_rows:
-            return cls(keys, order)
-
-        picked, stride = sample(block_rows)
-        cuts = (
-            picked.withColumn("_nth", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-            .where(F.col("_nth") % (block_rows // stride) == 0)
-            .groupBy(*keys)
-            .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
-        )
-        found = cuts.toArrow()
-        if found.num_rows == 0:
+        places, per_block = _sample_places(rows, keys, order, setting(spark, "blockRows"))
+        chosen = places[places.groupby("_group").cumcount() % per_block == per_block - 1]
+        cuts = [(group, found.to_dict("records")) for group, found in chosen.groupby("_group")]
+        if not cuts:
             return cls(keys, order)
-        return cls(keys, order, spark.createDataFrame(found, cuts.schema), max(map(len, found["_cuts"])))
+        place_type = rows.select(*order).schema.simpleString()
+        table = local_table(spark, cuts, f"_group bigint, _cuts array<{place_type}>")
+        return cls(keys, order, table, max(len(found) for _, found in cuts))
 
     @property
     def partition(self) -> list[str]:
@@ -123,13 +131,16 @@ class Blocks:
         """The block summaries of one group, in order."""
         return Window.partitionBy(*self.keys).orderBy(BLOCK)
 
+    def subgroups(self, *more_keys: str) -> "Blocks":
+        """Finer groups of rows that are already assigned; their windows need no further shuffle."""
+        return replace(self, keys=[*self.keys, *more_keys])
+
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Mark each row with its block, found by binary search in its group's cuts."""
+        """Mark each row with its block, found by binary search in its group's cuts; null if uncut."""
         if self.cuts is None:
             return rows
-        rows = left_join(rows, F.broadcast(self.cuts), self.keys).withColumns(
-            {"_is_cut": F.isnotnull("_cuts"), "_place": F.struct(*self.order), BLOCK: F.lit(0)}
-        )
+        rows = rows.join(F.broadcast(self.cuts), F.xxhash64(*self.keys) == F.col("_group"), "left")
+        rows = rows.withColumns({"_place": F.struct(*self.order), BLOCK: F.expr("if(_group is null, null, 0)")})
         for bit in reversed(range(self.most_cuts.bit_length())):
             passed = f"get(_cuts, {BLOCK} + {2**bit - 1}) <= _place"
             rows = rows.withColumn(BLOCK, F.expr(f"{BLOCK} + if({passed}, {2**bit}, 0)"))
@@ -137,11 +148,11 @@ class Blocks:
 
     def release(self, rows: DataFrame) -> DataFrame:
         """Remove the marks of ``assign``."""
-        return rows.drop(BLOCK, "_is_cut")
+        return rows if self.cuts is None else rows.drop(BLOCK, "_group")
 
     def of_cut_groups(self, rows: DataFrame) -> DataFrame:
         """The assigned rows of groups with several blocks; only they need a summary."""
-        return rows.where("_is_cut")
+        return rows.where("_group is not null")
 
     def attach(self, rows: DataFrame, per_block: DataFrame) -> DataFrame:
         """Add the columns of one summary per cut block; they are null in uncut groups."""
@@ -149,11 +160,9 @@ class Blocks:
 
     def accumulate(self, rows: DataFrame, **folds: Fold) -> DataFrame:
         """Add one column per fold to assigned rows."""
+        in_block = self.within_block
         result = rows.withColumns(
-            {
-                name: fold.aggregate(fold.value).over(self.within_block.rowsBetween(*fold.frame))
-                for name, fold in folds.items()
-            }
+            {name: fold.aggregate(fold.value).over(in_block.rowsBetween(*fold.frame)) for name, fold in folds.items()}
         )
         if self.cuts is None:
             return result
@@ -191,9 +200,10 @@ def with_group_summary(
 ) -> DataFrame:
     """Add aggregates of each row's whole group, where order plays no part. Keys must not be null.
 
-    Rows are salted by ranges of their unique ``row_id``, so small groups keep one or two salts while
-    a large one meets its summary in many tasks. ``finish`` derives further columns from the
-    aggregates once per summary instead of once per row.
+    The summaries are stored first, so Spark sees their true size and broadcasts them only if they
+    are small; the rows are then not shuffled at all. Otherwise the join is salted by ranges of the
+    unique ``row_id``: small groups keep one or two salts while a large one meets its summary in many
+    tasks. ``finish`` derives further columns from the aggregates once per summary, not once per row.
     """
     salted = rows.withColumn("_salt", F.expr(f"pmod(hash({row_id} div {IDS_PER_SALT}), {SALTS})"))
     all_salts = Window.partitionBy(*keys)
@@ -202,4 +212,4 @@ def with_group_summary(
         .agg(*(fold.aggregate(fold.value).alias(name) for name, fold in folds.items()))
         .withColumns({name: fold.aggregate(name).over(all_salts) for name, fold in folds.items()})
     )
-    return salted.join(finish(summary), [*keys, "_salt"]).drop("_salt")
+    return salted.join(stored(finish(summary), "summaries"), [*keys, "_salt"]).drop("_salt")

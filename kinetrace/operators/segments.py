@@ -1,9 +1,9 @@
-"""Segments of continuous movement, and the rules that keep their usable samples."""
+"""Segments of continuous movement: per sample with ``sessionize``, per segment with spans."""
 
-from collections.abc import Iterable
-from dataclasses import dataclass
+import math
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinetrace.functions.names import recording_name
@@ -12,25 +12,7 @@ from kinetrace.operators.groups import BEFORE_ROW, UP_TO_ROW, WHOLE_GROUP, Block
 from kinetrace.schema import READINGS, SEGMENT_KEY, TIME_ORDER
 from kinetrace.storage import checkpointed
 
-
-@dataclass(frozen=True)
-class CleaningRules:
-    """Thresholds of the preparation, all in seconds.
-
-    ``window_s`` is both the window length and the duration that a segment must exceed. A pause over
-    ``gap_s`` opens a new segment. A sample that follows a pause of ``stall_s`` or more is dropped.
-    """
-
-    window_s: float = 60
-    gap_s: float = 1.0
-    stall_s: float = 0.9
-
-    def __post_init__(self) -> None:
-        if min(self.window_s, self.gap_s, self.stall_s) <= 0:
-            raise ValueError(f"all thresholds must be positive: {self}")
-
-
-DEFAULT_RULES = CleaningRules()
+GAP_S = 1.0
 
 
 def null_non_finite(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
@@ -53,12 +35,22 @@ def moving_samples(samples: DataFrame) -> DataFrame:
     return as_recordings(samples.where(is_moving()))
 
 
-def _next_value(value: str) -> Column:
+def is_gap(step: str, gap_s: float = GAP_S) -> Column:
+    """Whether a step in time ends a segment; null for the null step before a recording's first row."""
+    return F.expr(f"{step} > {float(gap_s)}d")
+
+
+def _time_slot(gap_s: float) -> Column:
+    """A slot of time too short to hold a gap. Its width is a power of two, so dividing is exact."""
+    return F.expr(f"rint(time_s / {2.0 ** math.floor(math.log2(gap_s))}d)").alias("_slot")
+
+
+def _next_value(value: Column) -> Column:
     """Window function: the first non-null value after the current row, found in linear time."""
-    return F.call_function("lead", F.expr(value), F.lit(1), F.lit(None), F.lit(True))
+    return F.call_function("lead", value, F.lit(1), F.lit(None), F.lit(True))
 
 
-def sessionize(moving: DataFrame, gap_s: float = DEFAULT_RULES.gap_s) -> DataFrame:
+def sessionize(moving: DataFrame, gap_s: float = GAP_S) -> DataFrame:
     """Cut each recording's moving samples into segments wherever time steps by more than ``gap_s``.
 
     Adds ``sampling_interval`` (time since the recording's previous sample), ``segment`` (from 0),
@@ -69,22 +61,100 @@ def sessionize(moving: DataFrame, gap_s: float = DEFAULT_RULES.gap_s) -> DataFra
     blocks = Blocks.plan(moving, ["recording"], TIME_ORDER)
     assigned = blocks.assign(moving)
     in_order = blocks.within_block
-    rows = assigned.withColumn("_previous", F.lag("time_s").over(in_order))
-    opens = f"time_s - _previous > {float(gap_s)}d"
-    rows = rows.withColumns(
+    so_far = in_order.rowsBetween(*UP_TO_ROW)
+    opens = is_gap("time_s - _previous", gap_s)
+    rows = assigned.withColumn("_previous", F.lag("time_s").over(in_order)).withColumns(
         {
-            "segment": F.expr(f"count_if({opens})").over(in_order.rowsBetween(*UP_TO_ROW)),
-            "_start": F.expr(f"max(if({opens}, time_s, null))").over(in_order.rowsBetween(*UP_TO_ROW)),
-            "_end": _next_value(f"if({opens}, _previous, null)").over(in_order),
+            "_gaps": F.count_if(opens).over(so_far),
+            "_start": F.max(F.when(opens, F.col("time_s"))).over(so_far),
+            "_end": _next_value(F.when(opens, F.col("_previous"))).over(in_order),
+            "_block_start": F.first("time_s").over(so_far),
+            "_block_end": F.last("time_s").over(in_order.rowsBetween(*WHOLE_GROUP)),
         }
     )
     if blocks.cuts is None:
-        rows = rows.withColumns(
-            {
-                "_head_start": F.first("time_s").over(in_order.rowsBetween(*WHOLE_GROUP)),
-                "_tail_end": F.last("time_s").over(in_order.rowsBetween(*WHOLE_GROUP)),
-            }
-        )
+        rows = rows.withColumns(dict.fromkeys(_EDGE_COLUMNS, F.lit(None)))
     else:
         rows = blocks.attach(rows, _block_edges(blocks, assigned, gap_s))
-    return rows
+    start = "coalesce(_start, _start_before, _block_start)"
+    return rows.selectExpr(
+        *moving.columns,
+        "time_s - coalesce(_previous, _time_before) as sampling_interval",
+        "_gaps + coalesce(_gaps_before, 0) as segment",
+        f"time_s - {start} as segment_time",
+        f"coalesce(_end, _end_after, _block_end) - {start} as segment_duration",
+    )
+
+
+_EDGE_COLUMNS = ("_time_before", "_gaps_before", "_start_before", "_end_after")
+
+
+def _block_edges(blocks: Blocks, assigned: DataFrame, gap_s: float) -> DataFrame:
+    """Per block: the time and the gaps before it, where its first segment starts and where its last ends."""
+    opens = is_gap("start_s - previous", gap_s)
+    across = blocks.across_blocks
+    earlier, so_far = across.rowsBetween(*BEFORE_ROW), across.rowsBetween(*UP_TO_ROW)
+    summary = (
+        blocks.of_cut_groups(assigned)
+        .groupBy(*blocks.partition, _time_slot(gap_s))
+        .agg(F.min("time_s").alias("start_s"), F.max("time_s").alias("end_s"))
+        .withColumn("previous", F.lag("end_s").over(Window.partitionBy(*blocks.partition).orderBy("start_s")))
+        .groupBy(*blocks.partition)
+        .agg(
+            F.min("start_s").alias("start_s"),
+            F.max("end_s").alias("end_s"),
+            F.count_if(opens).alias("inner_gaps"),
+            F.max(F.when(opens, F.col("start_s"))).alias("last_inner_start"),
+            F.min(F.when(opens, F.col("previous"))).alias("first_inner_end"),
+        )
+        .withColumns({"time_before": F.lag("end_s").over(across), "time_after": F.lead("start_s").over(across)})
+    )
+    gap_before, gap_after = is_gap("start_s - time_before", gap_s), is_gap("time_after - end_s", gap_s)
+    edge_start = F.when(gap_before | F.isnull("time_before"), F.col("start_s"))
+    edge_end = F.when(gap_after | F.isnull("time_after"), F.col("end_s"))
+    return summary.select(
+        *blocks.partition,
+        "time_before",
+        F.count_if(gap_before).over(so_far) + F.sum("inner_gaps").over(earlier),
+        F.coalesce(edge_start, F.max(F.coalesce("last_inner_start", edge_start)).over(earlier)),
+        F.coalesce(edge_end, _next_value(F.coalesce("first_inner_end", edge_end)).over(across)),
+    ).toDF(*blocks.partition, *_EDGE_COLUMNS)
+
+
+# What a span can say about its samples: the aggregate over samples, and the one that merges spans.
+_SPAN_FACTS = {
+    "start_s": ("min(time_s)", "min(start_s)"),
+    "end_s": ("max(time_s)", "max(end_s)"),
+    "n_rows": ("count(*)", "sum(n_rows)"),
+    "speed_sum": ("sum(speed)", "sum(speed_sum)"),
+    "first_sample_id": (
+        "min(struct(time_s, sample_id)).sample_id",
+        "min(struct(start_s, first_sample_id)).first_sample_id",
+    ),
+}
+SPAN_FACTS = tuple(_SPAN_FACTS)
+SPAN_EXTENT = SPAN_FACTS[:3]
+
+
+def movement_spans(moving: DataFrame, gap_s: float = GAP_S, facts: Sequence[str] = SPAN_EXTENT) -> DataFrame:
+    """Summarize moving samples as short spans without a gap, so that no sample needs to be sorted."""
+    aggregates = [F.expr(f"{_SPAN_FACTS[name][0]} as {name}") for name in facts]
+    return moving.groupBy("recording", _time_slot(gap_s)).agg(*aggregates).drop("_slot")
+
+
+def merge_spans(spans: DataFrame, gap_s: float = GAP_S) -> DataFrame:
+    """Join spans that overlap or lie at most ``gap_s`` apart into numbered segments.
+
+    A segment is a span again, so known segments can be merged with the spans of later uploads.
+    """
+    spans = checkpointed(spans)
+    facts = [name for name in SPAN_FACTS if name in spans.columns]
+    order = [name for name in ("start_s", "first_sample_id") if name in facts]
+    blocks = Blocks.plan(spans, ["recording"], order)
+    reached = blocks.accumulate(blocks.assign(spans), reach=highest("end_s").over(BEFORE_ROW))
+    opens = F.when(is_gap("start_s - reach", gap_s), 1).otherwise(0)
+    return (
+        blocks.accumulate(reached, segment=total(opens))
+        .groupBy(*SEGMENT_KEY)
+        .agg(*(F.expr(f"{_SPAN_FACTS[name][1]} as {name}") for name in facts))
+    )

@@ -33,6 +33,7 @@ CLEAN_SAMPLE_COLUMNS = (
 # The activities; an activity's index is its class code.
 ACTIVITIES = ("walk", "run", "skate")
 PROBABILITIES = tuple(f"p_{activity}" for activity in ACTIVITIES)
+LATENT_SIZE = 4
 
 FILE_KEY = ("folder", "file_name")
 SEGMENT_KEY = ("recording", "segment")

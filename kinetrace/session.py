@@ -13,6 +13,14 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# Sizes that can be tuned through the session, as ``spark.kinetrace.<name>``. None changes a result.
+DEFAULT_SETTINGS = {
+    # A group with more rows than this is sorted and numbered by several tasks.
+    "blockRows": 65_536,
+    # The most rows of a segment that one task smooths.
+    "smoothingRows": 524_288,
+}
+
 
 def session_builder(name: str = "kinetrace") -> SparkSession.Builder:
     """A builder with settings that suit these jobs. The library works with any other session too."""
@@ -25,6 +33,16 @@ def session_builder(name: str = "kinetrace") -> SparkSession.Builder:
     )
 
 
+def setting(spark: SparkSession, name: str) -> int:
+    """The session's value for one of ``DEFAULT_SETTINGS``."""
+    return int(spark.conf.get(f"spark.kinetrace.{name}", str(DEFAULT_SETTINGS[name])))
+
+
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks the cluster runs at once."""
+    return spark.sparkContext.defaultParallelism
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """A few rows as a DataFrame that Spark evaluates without starting Python workers."""
     schema = StructType.fromDDL(ddl)

@@ -14,6 +14,19 @@ def hadoop_path(spark: SparkSession, path: str):
     return file_system, file_system.makeQualified(parsed)
 
 
+def make_folder(spark: SparkSession, folder: str) -> str:
+    """Create ``folder`` if it is missing, and return its fully qualified path."""
+    file_system, path = hadoop_path(spark, folder)
+    file_system.mkdirs(path)
+    return path.toString()
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder with few entries; none if it doesn't exist."""
+    file_system, path = hadoop_path(spark, folder)
+    return [entry.getPath().getName() for entry in file_system.listStatus(path)] if file_system.exists(path) else []
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
     context = spark.sparkContext
