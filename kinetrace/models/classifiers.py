@@ -10,7 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinetrace.functions.numeric import finite_test
+from kinetrace.functions.numeric import all_finite, finite_test
 from kinetrace.session import parallelism
 from kinetrace.sources.checkpoints import Checkpoints
 from kinetrace.storage import checkpointed
@@ -83,6 +83,16 @@ def _with_inputs(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     )
 
 
+def _assembler(features: Sequence[str]) -> VectorAssembler:
+    return VectorAssembler(inputCols=[_INPUT_PREFIX + name for name in features], outputCol="_features")
+
+
+def with_feature_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Add ``features``, the vector that a classifier sees of each row."""
+    assembled = _assembler(features).transform(_with_inputs(rows, features))
+    return assembled.select(*rows.columns, F.col("_features").alias("features"))
+
+
 @dataclass(frozen=True)
 class Classifier:
     """A fitted model that knows its feature order and its class names."""
@@ -104,6 +114,10 @@ class Classifier:
         per_class = [shares[code].alias(f"p_{label}") for code, label in enumerate(self.classes) if probabilities]
         return scored.select(*rows.columns, *per_class, F.col("_prediction").alias(name))
 
+    def predict_complete(self, rows: DataFrame, name: str = "prediction") -> DataFrame:
+        """Like ``predict``, but null for the rows that lack a feature."""
+        return self.predict(rows, name).withColumn(name, F.when(all_finite(self.features), F.col(name)))
+
     def importances(self) -> dict[str, float]:
         """For a forest: each feature's share of the decrease in Gini impurity."""
         return dict(zip(self.features, self.model.stages[-2].featureImportances.toArray().tolist(), strict=True))
@@ -135,7 +149,7 @@ def fit(
     # Fitting makes many passes and combines one summary per task in each, so use each core once.
     tasks = max(2, min(parallelism(rows.sparkSession), sum(sizes.values()) // method.least_rows_per_task))
     stages = [
-        VectorAssembler(inputCols=[_INPUT_PREFIX + name for name in features], outputCol="_features"),
+        _assembler(features),
         *method.estimators(len(features), len(classes)),
         IndexToString(inputCol="_predicted_class", outputCol="_prediction", labels=classes),
     ]

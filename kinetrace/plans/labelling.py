@@ -3,9 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinetrace.operators.groups import row_count, with_running
 from kinetrace.sources.headed import CSV_SUFFIX, label_lines, parse_exports
-from kinetrace.sources.lines import escape_name, read_lines, unescape_name, write_files
+from kinetrace.sources.lines import escape_name, read_lines, unescape_name, with_line_numbers, write_files
 from kinetrace.storage import checkpointed, stored
 
 
@@ -30,13 +29,8 @@ def label_and_read_back(lines: DataFrame, output_folder: str) -> DataFrame:
     """
     path = F.concat_ws("/", escape_name("folder"), escape_name("file_name"))
     written = write_labelled_copies(lines, F.col("folder"), path, output_folder)
-    listed_path = F.concat_ws("/", F.substring_index("folder", "/", -1), "file_name")
+    copy_path = unescape_name(F.concat_ws("/", F.substring_index("folder", "/", -1), "file_name"))
     copies = read_lines(lines.sparkSession, output_folder, suffix=CSV_SUFFIX, subfolders=True)
-    numbered = with_running(
-        copies.select(unescape_name(listed_path).alias("path"), "line_id", "line_text"),
-        ["path"],
-        ["line_id"],
-        line_no=row_count(),
-    )
+    numbered = with_line_numbers(copies.select(copy_path.alias("path"), "line_id", "line_text"), ["path"])
     traced = stored(written.drop("line_text").join(numbered.drop("line_id"), ["path", "line_no"]), "copies")
     return parse_exports(traced).withColumnRenamed("line_id", "sample_id")

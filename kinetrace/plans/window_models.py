@@ -17,7 +17,7 @@ from kinetrace.plans.preparation import feature_table
 from kinetrace.schema import ACTIVITIES, WINDOW_FEATURES
 from kinetrace.session import local_table, map_concurrently
 from kinetrace.sources.checkpoints import Checkpoints
-from kinetrace.sources.headed import read_features, write_features
+from kinetrace.sources.headed import read_features, write_features, write_predictions
 from kinetrace.storage import checkpointed
 
 VALIDATION_SHARE = 0.3
@@ -52,7 +52,7 @@ def compare_models(
 
     predictions = reduce(DataFrame.union, map_concurrently(train.sparkSession, predictions_of, methods))
     result = evaluate(predictions, ["model", "role"], "activity", "prediction")
-    write_features(result.predictions.where("role = 'test'"), output_folder, ["prediction"], ["model", "source_file"])
+    write_predictions(result.predictions.where("role = 'test'"), output_folder)
     return result
 
 

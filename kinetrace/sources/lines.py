@@ -6,7 +6,7 @@ alike. ``line_id`` is unique and rises within a file.
 
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import groupby
 from operator import itemgetter
 
@@ -16,6 +16,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kinetrace.operators.groups import row_count, with_running
 from kinetrace.storage import make_folder, scratch_path
 
 
@@ -33,6 +34,11 @@ def with_line_ids(lines: DataFrame) -> DataFrame:
     return lines.withColumn("line_id", F.monotonically_increasing_id())
 
 
+def with_line_numbers(lines: DataFrame, file_key: Sequence[str]) -> DataFrame:
+    """Add ``line_no``, which counts each file's lines from 1."""
+    return with_running(lines, file_key, ["line_id"], line_no=row_count())
+
+
 def read_lines(spark: SparkSession, *paths: str, suffix: str = "", subfolders: bool = False) -> DataFrame:
     """The lines of single files, or of the files in folders, whose names end in ``suffix``."""
     text = spark.read.text(list(paths), pathGlobFilter=f"*{suffix}", recursiveFileLookup=subfolders)

@@ -10,7 +10,7 @@ from kinetrace.storage import hadoop_path
 _WRITTEN_BY_SPARK = "{part-*,*=*,_*,.*.crc,.spark-staging-*}"
 
 # Standard CSV: quotes are doubled rather than escaped, and cells keep their white space.
-_CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
@@ -29,7 +29,7 @@ def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
 
 def write_csv(rows: DataFrame, folder: str, apart: Sequence[str] = ()) -> None:
     """Replace ``folder`` by headed CSV, with a subfolder per value of the ``apart`` columns."""
-    replacing(rows, folder).partitionBy(*apart).options(**_CSV_OPTIONS).csv(folder)
+    replacing(rows, folder).partitionBy(*apart).options(**CSV_OPTIONS).csv(folder)
 
 
 def write_table(rows: DataFrame, folder: str, apart: Sequence[str] = ()) -> DataFrame:
