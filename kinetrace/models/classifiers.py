@@ -34,11 +34,13 @@ class Forest:
     """Gini trees that try the square root of the feature count per split.
 
     Unlimited trees grow with the training data, and every scoring task receives a copy of the model.
-    ``max_depth`` keeps it to at most 2,047 nodes per tree by default.
+    ``max_depth`` keeps it to at most 2,047 nodes per tree by default. Splits fall between ``bins``
+    quantiles of a feature; MLlib's own 32 are too coarse to find a narrow gap between two classes.
     """
 
     trees: int = 100
     max_depth: int = 10
+    bins: int = 64
     seed: int = 42
     least_rows_per_task: int = 1000
 
@@ -47,6 +49,8 @@ class Forest:
             featuresCol="_features",
             numTrees=self.trees,
             maxDepth=self.max_depth,
+            maxBins=self.bins,
+            cacheNodeIds=True,
             impurity="gini",
             featureSubsetStrategy="sqrt",
             seed=self.seed,
@@ -57,24 +61,28 @@ class Forest:
 
 @dataclass(frozen=True)
 class Perceptron:
-    """Fitted by L-BFGS. MLlib's hidden units are sigmoids, which need standardized inputs."""
+    """A perceptron fitted by L-BFGS.
+
+    MLlib's has sigmoid units and no weight penalty. So its inputs are centred, though not rescaled,
+    which would blow small noisy features up, and the limit on ``iterations`` keeps it from overfitting.
+    """
 
     hidden: Sequence[int] = (14, 3)
-    iterations: int = 100
+    iterations: int = 50
     tolerance: float = 1e-4
     seed: int = 42
     least_rows_per_task: int = 20_000
 
     def estimators(self, features: int, classes: int) -> list[Estimator]:
         perceptron = MultilayerPerceptronClassifier(
-            featuresCol="_standardized",
+            featuresCol="_centred",
             layers=[features, *self.hidden, classes],
             maxIter=self.iterations,
             tol=self.tolerance,
             seed=self.seed,
             **_MODEL_COLUMNS,
         )
-        return [StandardScaler(inputCol="_features", outputCol="_standardized", withMean=True), perceptron]
+        return [StandardScaler(inputCol="_features", outputCol="_centred", withMean=True, withStd=False), perceptron]
 
 
 def _with_inputs(rows: DataFrame, features: Sequence[str]) -> DataFrame:

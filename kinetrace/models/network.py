@@ -135,6 +135,11 @@ class Pass:
             signal = self._activate(layer, self._spread(layer, signal))
         return np.tanh(self._convolve("dec3", signal) + self.weights["dec3.bias"][:, None, None]).swapaxes(0, 1)
 
+    def losses(self, normalized_frames: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """Each frame's loss without latent noise."""
+        mu, logvar = self.encode(normalized_frames)
+        return squared_error(self.decode(mu), targets) + divergence(mu, logvar)
+
     def train(self, normalized_frames: np.ndarray, targets: np.ndarray, noise: np.ndarray) -> float:
         """The batch's mean squared error plus its mean divergence. Fills ``gradients`` for that loss."""
         mu, logvar = self.encode(normalized_frames)

@@ -21,7 +21,8 @@ def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_by_recording(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training windows with 30 percent of the recordings held out, so none lands on both sides."""
-    windows = table(spark, data_dir, "feature_rows", "train").select("row_id", recording_of_segment().alias("recording"))
+    train = table(spark, data_dir, "feature_rows", "train")
+    windows = train.select("row_id", recording_of_segment().alias("recording"))
     held_out = splits.group_is_held_out(windows, "recording", VALIDATION_SHARE, SPLIT_SEED)
     return windows.withColumn("role", F.when(held_out, "validation").otherwise("train"))
 

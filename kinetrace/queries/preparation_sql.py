@@ -20,6 +20,12 @@ PREPARE_FEATURES_FROM_CSV = window_features_of(
     FROM ({SCAN_SENSOR_CSV}) JOIN recording_lines USING (line_id))"""
 )
 
+CLEAN_SAMPLES_BEFORE_SMOOTHING = f"""{WITH_PREPARATION}
+SELECT sample_id, {SEGMENT_NAME} AS filename, segment_time AS time_s, {each("@", AXES)}, latitude, longitude, speed,
+    {ACTIVITY} AS activity, sampling_interval, window_index, gf_magnitude, {each("@", MAGNITUDES)}, distance
+FROM featured
+"""
+
 SESSIONIZE = f"""{WITH_PREPARATION}
 SELECT sample_id, recording, segment, {SEGMENT_NAME} AS filename, sampling_interval, segment_time FROM timed
 """
