@@ -22,6 +22,8 @@ MAX_CUTS = 32_768
 SAMPLES_PER_BLOCK = 32
 BLOCK = "_block"
 
+# A lookup with more keys than this is joined under salts instead of being broadcast.
+MAX_BROADCAST_KEYS = 200_000
 SALTS = 4096
 IDS_PER_SALT = 65_536
 
@@ -132,7 +134,7 @@ class Blocks:
         return Window.partitionBy(*self.keys).orderBy(BLOCK)
 
     def subgroups(self, *more_keys: str) -> "Blocks":
-        """Finer groups of rows that are already assigned; their windows need no further shuffle."""
+        """The same blocks, for finer groups of rows that are already assigned."""
         return replace(self, keys=[*self.keys, *more_keys])
 
     def assign(self, rows: DataFrame) -> DataFrame:
@@ -146,6 +148,10 @@ class Blocks:
             rows = rows.withColumn(BLOCK, F.expr(f"{BLOCK} + if({passed}, {2**bit}, 0)"))
         return rows.drop("_cuts", "_place")
 
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Partition assigned rows by block. A window alone would accept rows that are partitioned by group."""
+        return rows if self.cuts is None else rows.repartition(*self.partition)
+
     def release(self, rows: DataFrame) -> DataFrame:
         """Remove the marks of ``assign``."""
         return rows if self.cuts is None else rows.drop(BLOCK, "_group")
@@ -161,7 +167,7 @@ class Blocks:
     def accumulate(self, rows: DataFrame, **folds: Fold) -> DataFrame:
         """Add one column per fold to assigned rows."""
         in_block = self.within_block
-        result = rows.withColumns(
+        result = self.spread(rows).withColumns(
             {name: fold.aggregate(fold.value).over(in_block.rowsBetween(*fold.frame)) for name, fold in folds.items()}
         )
         if self.cuts is None:
@@ -191,6 +197,24 @@ def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **f
     return blocks.release(blocks.accumulate(blocks.assign(rows), **folds))
 
 
+def _salted(rows: DataFrame, row_id: str) -> DataFrame:
+    """Add ``_salt`` by ranges of ids, so that a small group gets one or two salts and a large one many."""
+    return rows.withColumn("_salt", F.expr(f"pmod(hash({row_id} div {IDS_PER_SALT}), {SALTS})"))
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], row_id: str, how: str) -> DataFrame:
+    """Join a stored ``lookup`` with one row per non-null key, never bringing a hot key's rows together.
+
+    The lookup is counted, and broadcast if it is small. Otherwise each of its rows is repeated for the
+    salts that its key has in ``rows``.
+    """
+    if lookup.count() <= MAX_BROADCAST_KEYS:
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    salted = _salted(rows, row_id)
+    per_salt = salted.select(*keys, "_salt").distinct().join(lookup, list(keys))
+    return salted.join(per_salt, [*keys, "_salt"], how).drop("_salt")
+
+
 def with_group_summary(
     rows: DataFrame,
     keys: Sequence[str],
@@ -201,11 +225,10 @@ def with_group_summary(
     """Add aggregates of each row's whole group, where order plays no part. Keys must not be null.
 
     The summaries are stored first, so Spark sees their true size and broadcasts them only if they
-    are small; the rows are then not shuffled at all. Otherwise the join is salted by ranges of the
-    unique ``row_id``: small groups keep one or two salts while a large one meets its summary in many
-    tasks. ``finish`` derives further columns from the aggregates once per summary, not once per row.
+    are small; the rows are then not shuffled at all. Otherwise the salt lets a large group meet its
+    summary in many tasks. ``finish`` derives further columns once per summary, not once per row.
     """
-    salted = rows.withColumn("_salt", F.expr(f"pmod(hash({row_id} div {IDS_PER_SALT}), {SALTS})"))
+    salted = _salted(rows, row_id)
     all_salts = Window.partitionBy(*keys)
     summary = (
         salted.groupBy(*keys, "_salt")

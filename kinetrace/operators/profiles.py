@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinetrace.functions.names import activity_from_name, recording_of_segment
@@ -42,15 +42,15 @@ def axis_statistics(samples: DataFrame) -> DataFrame:
     return column_statistics(readings_in_motion(samples), AXES, "axis", by=["activity"]).drop("n_missing")
 
 
-def approx_axis_quantiles(
-    samples: DataFrame, percents: Sequence[int] = PERCENTS, rank_error: float = 0.001
-) -> DataFrame:
-    """Estimated percentiles of each raw measurement per activity, from mergeable fixed-size summaries."""
+def approx_axis_quantiles(samples: DataFrame, percents: Sequence[int] = PERCENTS, sketch_size: int = 8192) -> DataFrame:
+    """Percentiles of each raw measurement per activity, from KLL sketches; by default off by about 0.0004 in rank."""
     shares = f"array({', '.join(f'{percent / 100}d' for percent in percents)})"
-    summaries = [
-        F.expr(f"struct('{name}', count({name}), percentile_approx({name}, {shares}, {round(1 / rank_error)}))")
-        for name in (*AXES, "speed", "gf_magnitude")
-    ]
+
+    def summary(name: str) -> Column:
+        estimates = f"kll_sketch_get_quantile_double(kll_sketch_agg_double({name}, {sketch_size}), {shares})"
+        return F.expr(f"struct('{name}', count({name}), if(count({name}) > 0, {estimates}, null))")
+
+    summaries = map(summary, (*AXES, "speed", "gf_magnitude"))
     return (
         readings_in_motion(samples)
         .withColumn("gf_magnitude", raw_magnitude())

@@ -63,7 +63,8 @@ def sessionize(moving: DataFrame, gap_s: float = GAP_S) -> DataFrame:
     in_order = blocks.within_block
     so_far = in_order.rowsBetween(*UP_TO_ROW)
     opens = is_gap("time_s - _previous", gap_s)
-    rows = assigned.withColumn("_previous", F.lag("time_s").over(in_order)).withColumns(
+    stepped = blocks.spread(assigned).withColumn("_previous", F.lag("time_s").over(in_order))
+    rows = stepped.withColumns(
         {
             "_gaps": F.count_if(opens).over(so_far),
             "_start": F.max(F.when(opens, F.col("time_s"))).over(so_far),

@@ -95,7 +95,7 @@ def model_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_frame_autoencoder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labelled frame's latent code and loss under an autoencoder trained on the train split."""
     labelled = sequence_models.training_frames(_cleaned(spark, data_dir))
-    training = sequence_models.fit_autoencoder(labelled, Checkpoints(spark, scratch_path(spark, "models")))
+    training = sequence_models.fit_autoencoder(labelled, scratch_path(spark, "autoencoder"))
     scored = embedding.score_frames(labelled, training.weights)
     return scored.select(*FRAME_KEY, "label", "split", *embedding.code_columns(LATENT_SIZE), "mse", "kl")
 
@@ -103,12 +103,12 @@ def fit_frame_autoencoder(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_autoencoder_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loss history of a training that stops half-way and then goes on from its checkpoint alone."""
     labelled = sequence_models.training_frames(_cleaned(spark, data_dir))
-    checkpoints = Checkpoints(spark, scratch_path(spark, "models"))
-    settings = replace(DEFAULT_SETTINGS, score_train_every=1)
-    sequence_models.fit_autoencoder(labelled, checkpoints, settings, resumable=True, until_epoch=settings.epochs // 2)
-    resumed = sequence_models.fit_autoencoder(labelled, checkpoints, settings, resumable=True)
-    n_train = F.lit(resumed.n_train).cast("bigint").alias("n_train")
-    return resumed.history().select("epoch_no", "attempt", n_train, "learning_rate", "train_loss", "test_loss")
+    folder, settings = scratch_path(spark, "autoencoder"), replace(DEFAULT_SETTINGS, score_train_every=1)
+    sequence_models.fit_autoencoder(labelled, folder, settings, resumable=True, until_epoch=settings.epochs // 2)
+    resumed = sequence_models.fit_autoencoder(labelled, folder, settings, resumable=True)
+    losses = [f"{split}_loss_after as {split}_loss" for split in ("train", "test")]
+    n_train = f"bigint({resumed.n_train}) as n_train"
+    return resumed.history().selectExpr("epoch_no", "attempt", n_train, "learning_rate", *losses)
 
 
 def _frame_predictions(result: Evaluation) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinetrace.operators.groups import row_count, with_running
+from kinetrace.session import parallelism
 from kinetrace.storage import make_folder, scratch_path
 
 
@@ -108,7 +109,7 @@ def write_files(lines: DataFrame, folder: str) -> int:
         lines.select("path", "line_no", "line_text")
         .sortWithinPartitions("path", "line_no")
         .mapInPandas(write_runs, "path string, line_no bigint, pack string, offset bigint, size bigint")
-        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "path")
+        .repartition(parallelism(spark), "path")
         .sortWithinPartitions("path", "line_no")
         .mapInArrow(join_runs, "path string")
         .count()

@@ -90,7 +90,7 @@ class WindowTable(KeyedTable):
         return moving_samples(stream).select("recording", *TIME_ORDER, *AXES, "speed")
 
     def replacements(self, batch: DataFrame, touched: DataFrame, batch_no: int) -> DataFrame:
-        kept = assign_windows(self.with_history(batch, touched, batch_no), self.rules)
+        kept = assign_windows(self.with_history(batch, "sample_id", touched, batch_no), self.rules)
         return raw_window_means(kept) if self.scale is None else window_features(kept, self.scale)
 
     def upsert(self, samples: DataFrame, load_no: int) -> None:

@@ -91,7 +91,7 @@ def test_sequence_workflow(spark, tmp_path, caplog):
     assert "3 train frames don't fill whole batches" in caplog.text
     assert "split test, n_frames 3" in caplog.text
     assert len(pd.read_parquet(tmp_path / "out" / "autoencoder_history")) == 3
-    assert SequenceModel.load(Checkpoints(spark, str(tmp_path / "out" / "models"))).head.weight.shape == (3, 4)
+    assert SequenceModel.load(Checkpoints(spark, str(tmp_path / "out"))).head.weight.shape == (3, 4)
 
 
 def test_audit_and_ingest(spark, tmp_path):

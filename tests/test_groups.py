@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from kinetrace.operators import groups
 from kinetrace.operators.groups import BEFORE_ROW, UP_TO_ROW, WHOLE_GROUP, Blocks
 from kinetrace.operators.medians import median, rank_rows, rank_tallies
-from tests.support import assert_same_rows, session_settings
+from tests.support import assert_same_rows, plan_of, session_settings
 
 
 @pytest.fixture
@@ -54,6 +54,23 @@ def test_group_summary_reaches_every_row_under_all_salts(spark, skewed):
         assert_same_rows(summarized.select(expected.columns), expected)
 
 
+@pytest.mark.parametrize("how", ["left", "semi", "anti"])
+@pytest.mark.parametrize("most_broadcast", [1000, 3], ids=["broadcast", "salted"])
+def test_a_lookup_is_broadcast_only_if_small(spark, skewed, monkeypatch, how, most_broadcast):
+    monkeypatch.setattr(groups, "MAX_BROADCAST_KEYS", most_broadcast)
+    lookup = spark.range(40).selectExpr("if(id = 0, 'hot', string(id * 3)) as key", "id as found")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        joined = groups.join_lookup(skewed, lookup, ["key"], "id * 10000", how)
+        assert ("BroadcastHashJoin" in plan_of(joined)) == (most_broadcast == 1000)
+        assert_same_rows(joined, skewed.join(lookup, "key", how))
+
+
+def test_rows_that_arrive_partitioned_by_group_are_still_spread(spark, skewed):
+    with session_settings(spark, {"spark.kinetrace.blockRows": 100, "spark.sql.adaptive.enabled": "false"}):
+        numbered = groups.with_running(skewed.repartition("key"), ["key"], ["id"], n=groups.row_count())
+        assert numbered.where("key = 'hot'").select(F.spark_partition_id()).distinct().count() > 1
+
+
 @pytest.mark.parametrize("tallied", [False, True])
 def test_medians_are_exact(skewed, any_block_size, tallied):
     ranked = rank_tallies(skewed, ["key"], "value") if tallied else rank_rows(skewed, ["key"], "value", "id")

@@ -112,7 +112,8 @@ def test_reported_losses_are_those_of_the_averaged_model(spark):
         kl = -0.5 * np.sum(1 + logvar - mu**2 - np.exp(logvar))
         losses[row["split"]].append(np.mean((brute_force.decode(weights, mu) - row["values"]) ** 2) + kl)
     last = finished.history().tail(1)[0]
-    assert (last.train_loss, last.test_loss) == pytest.approx([np.mean(part) for part in losses.values()], rel=1e-4)
+    for split, values in losses.items():
+        assert last[f"{split}_loss_after"] == pytest.approx(np.mean(values), rel=1e-4)
 
 
 def test_many_shards_per_task_and_a_deep_sum_learn_the_same(spark, monkeypatch):
@@ -135,9 +136,9 @@ def test_test_frames_do_not_affect_the_weights(spark):
 @pytest.mark.parametrize("n_train", [0, 1])
 def test_without_a_whole_batch_nothing_is_learned(spark, n_train):
     history = Training(small_frames(spark, n_train), replace(SMALL, epochs=2)).run().history().collect()
-    assert [row.batch_loss for row in history] == [None, None]
-    assert history[0].train_loss == history[1].train_loss
-    assert (history[0].train_loss is None) == (n_train == 0)
+    assert [row.train_loss for row in history] == [None, None]
+    assert history[0].train_loss_after == history[1].train_loss_after
+    assert (history[0].train_loss_after is None) == (n_train == 0)
 
 
 def test_a_head_fitted_on_one_class_is_finite_and_certain(spark):
