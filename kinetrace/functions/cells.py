@@ -43,7 +43,7 @@ def quote_cell(text: Column) -> Column:
 def append_cell(line: str, text: Column) -> Column:
     """The line, minimally quoted, with one more cell. An empty line becomes that cell alone."""
     requoted = F.array_join(F.transform(split_cells(line), quote_cell), ",")
-    cells = F.when(F.contains(line, F.lit('"')), requoted).otherwise(F.nullif(line, F.lit("")))
+    cells = F.when(F.col(line).rlike('["\r\n]'), requoted).otherwise(F.nullif(line, F.lit("")))
     return F.concat_ws(",", cells, quote_cell(text))
 
 

@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 
 from kinetrace.schema import ACTIVITIES
 
+# Names that file systems refuse, and those that Spark skips, can't list or takes for compressed files.
+_UNUSABLE_NAME = r"^\z|^[_.]|[/:\p{Cntrl}]|(?i)\.(gz|gzip|bz2|lz4|snappy|deflate|zst|zstd|_COPYING_)\z"
+_MOST_NAME_BYTES = 240
+
 
 def recording_name(file_name: str = "file_name") -> Column:
     """The file name less its last extension. A name without a dot stays whole.
@@ -48,3 +52,15 @@ def class_code(activity: Column | str = "activity") -> Column:
 def class_name(code: Column | str) -> Column:
     """The inverse of ``class_code``."""
     return F.get(F.lit(list(ACTIVITIES)), code)
+
+
+def storable_name(name: str) -> Column:
+    """A name from the data as a file or folder name: itself if it can be one, else its hash as a ``.csv`` name."""
+    escaped_bytes = F.octet_length(name) + 2 * F.regexp_count(name, F.lit(r"[\p{Punct}&&[^-_.,()]]"))
+    unusable = F.col(name).rlike(_UNUSABLE_NAME) | (escaped_bytes > _MOST_NAME_BYTES)
+    return F.when(unusable, F.concat(F.sha2(name, 256), F.lit(".csv"))).otherwise(F.col(name))
+
+
+def name_on_disk(listed_name: Column | str) -> Column:
+    """A file's real name, from the percent-escaped one that Spark's listing reports."""
+    return F.url_decode(F.replace(listed_name, F.lit("+"), F.lit("%2B")))

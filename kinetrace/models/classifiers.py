@@ -15,7 +15,7 @@ from kinetrace.session import parallelism
 from kinetrace.sources.checkpoints import Checkpoints
 from kinetrace.storage import checkpointed
 
-MAX_CLASSES = 100
+MAX_CLASSES = 1000
 
 # Stands for a missing feature. It lies below every reading, so that one split can set such rows apart.
 MISSING = -1e9
@@ -151,7 +151,8 @@ def fit(
     classes = list(classes) or sorted(sizes)
 
     code = F.array_position(F.lit(classes), F.col(label)).cast("double") - 1
-    known_classes = {"ml_attr": {"type": "nominal", "num_vals": len(classes)}}
+    # Spark 4.1 can't send a two-class forest to tasks once the session has used an Observation, so declare three.
+    known_classes = {"ml_attr": {"type": "nominal", "num_vals": max(3, len(classes))}}
     examples = labelled.select(*features, code.alias("_class", metadata=known_classes))
 
     # Fitting makes many passes and combines one summary per task in each, so use each core once.

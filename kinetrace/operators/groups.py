@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from kinetrace.functions.draws import uniform
@@ -78,16 +78,10 @@ def _sample_places(
     """
     per_block = min(SAMPLES_PER_BLOCK, block_rows)
     most = MAX_CUTS * per_block
-    drawn = Observation()
-    sample = (
-        rows.where(uniform(0, *order) < per_block / block_rows)
-        .select(F.xxhash64(*keys).alias("_group"), *order)
-        .observe(drawn, F.count("*").alias("rows"))
-        .limit(most)
-        .toArrow()
-    )
+    drawn = rows.where(uniform(0, *order) < per_block / block_rows).select(F.xxhash64(*keys).alias("_group"), *order)
+    sample = drawn.limit(most).toArrow()
     if sample.num_rows == most:
-        return _sample_places(rows, keys, order, block_rows * max(2, 2 * drawn.get["rows"] // most))
+        return _sample_places(rows, keys, order, 2 * max(block_rows, rows.count() // MAX_CUTS))
     return sample.to_pandas().sort_values(sample.column_names).set_index("_group"), per_block
 
 

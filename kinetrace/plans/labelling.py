@@ -1,16 +1,23 @@
 """Labelling: copy hand-sorted CSV exports with a label column appended."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kinetrace.functions.names import name_on_disk, storable_name
+from kinetrace.schema import FILE_KEY
 from kinetrace.sources.headed import CSV_SUFFIX, label_lines, parse_exports
-from kinetrace.sources.lines import escape_name, read_lines, unescape_name, with_line_numbers, write_files
+from kinetrace.sources.lines import hide_line_breaks, read_lines, restore_line_breaks, with_line_numbers, write_files
 from kinetrace.storage import checkpointed, stored
 
 
-def write_labelled_copies(lines: DataFrame, label: Column, path: Column, output_folder: str) -> DataFrame:
-    """Write each ``.csv`` file's labelled lines to its ``path`` in ``output_folder``, and return them."""
-    labelled = checkpointed(label_lines(lines, label)).withColumn("path", path)
+def _labelled_by_folder(lines: DataFrame) -> DataFrame:
+    path = F.concat_ws("/", *map(storable_name, FILE_KEY))
+    return checkpointed(label_lines(lines, F.col("folder")).withColumn("path", path))
+
+
+def label_sorted_folders(lines: DataFrame, output_folder: str) -> DataFrame:
+    """Label each ``.csv`` file with its folder's name, copy it to a like subfolder, and return its lines."""
+    labelled = _labelled_by_folder(lines)
     write_files(labelled, output_folder)
     return labelled
 
@@ -18,19 +25,19 @@ def write_labelled_copies(lines: DataFrame, label: Column, path: Column, output_
 def label_folder(spark: SparkSession, input_folder: str, output_folder: str, label: str) -> int:
     """Copy every ``.csv`` file under its own name, with ``label`` on each row; return how many there were."""
     labelled = label_lines(read_lines(spark, input_folder, suffix=CSV_SUFFIX), F.lit(label))
-    return write_files(labelled.withColumn("path", unescape_name("file_name")), output_folder)
+    return write_files(labelled.withColumn("path", name_on_disk("file_name")), output_folder)
 
 
 def label_and_read_back(lines: DataFrame, output_folder: str) -> DataFrame:
-    """Label each file with its folder's name, and parse the written copies into labelled samples.
+    """Like ``label_sorted_folders``, but parse the written copies into labelled samples.
 
     ``sample_id`` is the id of the source line. A line that is too short or too long for its header
     gets its label in the wrong column, which shows as a ``label`` that differs from ``folder``.
     """
-    path = F.concat_ws("/", escape_name("folder"), escape_name("file_name"))
-    written = write_labelled_copies(lines, F.col("folder"), path, output_folder)
-    copy_path = unescape_name(F.concat_ws("/", F.substring_index("folder", "/", -1), "file_name"))
+    written = _labelled_by_folder(lines)
+    write_files(hide_line_breaks(written, "line_text"), output_folder)
     copies = read_lines(lines.sparkSession, output_folder, suffix=CSV_SUFFIX, subfolders=True)
-    numbered = with_line_numbers(copies.select(copy_path.alias("path"), "line_id", "line_text"), ["path"])
+    path = name_on_disk(F.concat_ws("/", F.substring_index("folder", "/", -1), "file_name")).alias("path")
+    numbered = with_line_numbers(copies.select(path, "line_id", "line_text"), ["path"])
     traced = stored(written.drop("line_text").join(numbered.drop("line_id"), ["path", "line_no"]), "copies")
-    return parse_exports(traced).withColumnRenamed("line_id", "sample_id")
+    return parse_exports(restore_line_breaks(traced, "line_text")).withColumnRenamed("line_id", "sample_id")

@@ -1,9 +1,8 @@
 """Reading, checking and labelling the text of recordings, exports and old output folders."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from kinetrace.plans.labelling import write_labelled_copies
+from kinetrace.plans.labelling import label_sorted_folders
 from kinetrace.plans.preparation import audit_recordings
 from kinetrace.queries.tables import table
 from kinetrace.schema import FILE_KEY
@@ -38,6 +37,5 @@ def audit_recording_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every export's lines with its folder's name appended as a label, also written as one copy per file."""
-    lines, path = table(spark, data_dir, "export_lines"), F.concat_ws("/", *FILE_KEY)
-    labelled = write_labelled_copies(lines, F.col("folder"), path, scratch_path(spark, "labelled"))
+    labelled = label_sorted_folders(table(spark, data_dir, "export_lines"), scratch_path(spark, "labelled"))
     return labelled.select(*FILE_KEY, "line_no", "line_text")

@@ -33,12 +33,11 @@ def _kept(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archived recordings restored as files, and each line as read back with the file that it came from."""
-    archived = lines.with_line_numbers(table(spark, data_dir, "recording_lines"), ["file_name"])
-    folder = scratch_path(spark, "recordings")
-    lines.write_files(archived.withColumn("path", lines.escape_name("file_name")), folder)
+    archive, folder = table(spark, data_dir, "recording_lines"), scratch_path(spark, "recordings")
+    lines.restore_files(archive, folder)
     restored = lines.with_line_numbers(lines.read_lines(spark, folder), ["file_name"])
-    name_on_disk = lines.unescape_name("file_name")
-    return restored.select(lines.unescape_name(name_on_disk).alias("file_name"), "line_no", "line_text")
+    restored = lines.restore_line_breaks(restored, "line_text")
+    return lines.with_archived_names(restored.select("file_name", "line_no", "line_text"), archive, "line_no")
 
 
 def sink_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +53,7 @@ def project_output(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sink_feature_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored windows, written as a folder of feature CSV files and read back."""
+    """Stored windows, written as a folder of feature CSV files and read back; empty texts become null."""
     folder = scratch_path(spark, "features")
     headed.write_features(table(spark, data_dir, "feature_rows"), folder)
     return headed.read_features(spark, folder)[headed.FEATURE_LAYOUT]

@@ -20,7 +20,9 @@ SELECT file_name, row_number() OVER (PARTITION BY file_name ORDER BY line_id) AS
 """
 SINK_JSONL = f"SELECT * EXCLUDE (line_id) FROM ({SCAN_JSONL})"
 PROJECT_OUTPUT = f"SELECT filename, {each('avg_@', WINDOW_MEASURES)}, activity FROM {FINITE_FEATURES}"
-SINK_FEATURE_CSV = PROJECT_OUTPUT
+SINK_FEATURE_CSV = f"""
+SELECT * REPLACE (nullif(filename, '') AS filename, nullif(activity, '') AS activity) FROM ({PROJECT_OUTPUT})
+"""
 ADD_CONSTANT_LABEL = f"SELECT line_id, {with_cell('folder')} AS line_text FROM export_lines"
 
 RECORDING_NAME = f"{WITH_PREPARATION} SELECT DISTINCT file_name, recording FROM recordings"

@@ -16,9 +16,13 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinetrace.operators.groups import row_count, with_running
+from kinetrace.functions.names import name_on_disk, storable_name
+from kinetrace.operators.groups import join_lookup, row_count, with_running
 from kinetrace.session import parallelism
-from kinetrace.storage import make_folder, scratch_path
+from kinetrace.storage import checkpointed, make_folder, scratch_path
+
+# Line breaks and the byte order mark, and three code points that Unicode reserves for a program's own use.
+_LINE_HAZARDS, _STAND_INS = "\n\r\ufeff", "\ufdd0\ufdd1\ufdd2"
 
 
 def with_provenance(text: DataFrame) -> DataFrame:
@@ -46,16 +50,21 @@ def read_lines(spark: SparkSession, *paths: str, suffix: str = "", subfolders: b
     return with_line_ids(with_provenance(text))
 
 
-def unescape_name(name: Column | str) -> Column:
-    """Undo percent escapes, as those of ``escape_name`` or those that the listing adds to a real name."""
-    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+def _swap(rows: DataFrame, columns: Sequence[str], old: str, new: str) -> DataFrame:
+    def swapped(name: str) -> Column:
+        return F.when(F.col(name).rlike(f"[{old}]"), F.translate(name, old, new)).otherwise(F.col(name))
+
+    return rows.withColumns({name: swapped(name) for name in columns})
+
+
+def hide_line_breaks(rows: DataFrame, *columns: str) -> DataFrame:
+    """Swap what wouldn't survive within one line of a file for stand-ins, so that a row stays one line."""
+    return _swap(rows, columns, _LINE_HAZARDS, _STAND_INS)
 
 
-def escape_name(name: Column | str) -> Column:
-    """Any text as a file name that Spark will list: it skips or refuses names with these patterns."""
-    for pattern, escape in (("%", "%25"), ("/", "%2F"), (":", "%3A"), ("^_", "%5F"), (r"^\.", "%2E")):
-        name = F.regexp_replace(name, pattern, escape)
-    return name
+def restore_line_breaks(rows: DataFrame, *columns: str) -> DataFrame:
+    """The inverse of ``hide_line_breaks``."""
+    return _swap(rows, columns, _STAND_INS, _LINE_HAZARDS)
 
 
 def _open_folder(location: str) -> tuple[fs.FileSystem, str]:
@@ -114,3 +123,18 @@ def write_files(lines: DataFrame, folder: str) -> int:
         .mapInArrow(join_runs, "path string")
         .count()
     )
+
+
+def restore_files(archive: DataFrame, folder: str, subfolder: Column | None = None) -> None:
+    """Write an archive's lines back into files, under the ``storable_name`` of each ``file_name``."""
+    name = storable_name("file_name")
+    path = name if subfolder is None else F.concat_ws("/", subfolder, name)
+    numbered = with_line_numbers(archive, ["file_name"])
+    write_files(hide_line_breaks(numbered, "line_text").withColumn("path", path), folder)
+
+
+def with_archived_names(rows: DataFrame, archive: DataFrame, row_id: str) -> DataFrame:
+    """Give rows that were read from restored files the ``file_name`` that the archive has for them."""
+    names = archive.select("file_name").distinct().withColumn("on_disk", storable_name("file_name"))
+    located = rows.withColumn("on_disk", name_on_disk("file_name")).drop("file_name")
+    return join_lookup(located, checkpointed(names), ["on_disk"], row_id, "inner").select(rows.columns)

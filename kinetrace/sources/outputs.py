@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter
 
+from kinetrace.functions.names import storable_name
 from kinetrace.storage import hadoop_path
 
 # Everything that a finished or stopped Spark write leaves at the top of its folder.
@@ -13,10 +14,11 @@ _WRITTEN_BY_SPARK = "{part-*,*=*,_*,.*.crc,.spark-staging-*}"
 CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
+def replacing(rows: DataFrame, folder: str, apart: Sequence[str] = ()) -> DataFrameWriter:
     """A writer in overwrite mode, provided that ``folder`` holds nothing but an earlier output.
 
-    So a mistyped argument can't cost a folder of recordings.
+    So a mistyped argument can't cost a folder of recordings. Each value of the text columns ``apart``
+    gets a subfolder, under its ``storable_name``.
     """
     spark = rows.sparkSession
     file_system, path = hadoop_path(spark, folder)
@@ -24,15 +26,15 @@ def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
         outputs = file_system.listStatus(path, spark._jvm.org.apache.hadoop.fs.GlobFilter(_WRITTEN_BY_SPARK))
         if len(outputs) < len(file_system.listStatus(path)):
             raise FileExistsError(f"{folder} holds files that no job wrote, so it won't be replaced")
-    return rows.write.mode("overwrite")
+    return rows.withColumns({name: storable_name(name) for name in apart}).write.mode("overwrite").partitionBy(*apart)
 
 
 def write_csv(rows: DataFrame, folder: str, apart: Sequence[str] = ()) -> None:
     """Replace ``folder`` by headed CSV, with a subfolder per value of the ``apart`` columns."""
-    replacing(rows, folder).partitionBy(*apart).options(**CSV_OPTIONS).csv(folder)
+    replacing(rows, folder, apart).options(**CSV_OPTIONS).csv(folder)
 
 
 def write_table(rows: DataFrame, folder: str, apart: Sequence[str] = ()) -> DataFrame:
     """Replace ``folder`` by a Parquet table, and return the rows as read back from it."""
-    replacing(rows, folder).partitionBy(*apart).parquet(folder)
+    replacing(rows, folder, apart).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(rows.columns)

@@ -2,6 +2,8 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from kinetrace.models.classifiers import Classifier, Forest, Perceptron, fit
 from kinetrace.queries import classifiers, live, steps
@@ -59,6 +61,13 @@ def test_one_class_is_enough_but_none_is_not(separable, method):
         fit(method, separable.where("activity is null"), ["speed"], "activity")
 
 
+@pytest.mark.parametrize("method", [Forest(trees=3), Perceptron(iterations=5)], ids=["forest", "perceptron"])
+def test_two_classes_in_a_session_that_observes_metrics(separable, method):
+    separable.observe(Observation(), F.count("*")).count()
+    classifier = fit(method, separable.where("activity != 'run'"), ["speed"], "activity")
+    assert set(tuples(classifier.predict(separable), "prediction")) <= {("skate",), ("walk",)}
+
+
 def test_models_are_compared_on_one_exact_split(spark, data_dir, windows):
     rows = classifiers.compare_models(spark, data_dir).toPandas()
     labelled = windows.query("folder == 'train'").activity.count()

@@ -36,8 +36,15 @@ HOT_KEYS = {
 }
 
 
+def odd_text(text, draw):
+    """Made-up damage to a name or a line."""
+    before = ["", " ", "_", ".", "../", "\ufeff", "a:b", "é😀%2", "x" * 3000, "\0", "\n", '"', "[*]{?}=#\\"]
+    after = [" ", "\n", "\r", "\t", "\u00a0", "\u2028", ".gz", "'", ",", "_7"]
+    return ["", text.upper(), *(part + text for part in before), *(text + part for part in after)][draw % 25]
+
+
 def spoil(table, hot_key, never_null, random):
-    """Add a hot key, nulls, NaN and infinities, and shuffle. Rows that share an id stay copies."""
+    """Add a hot key, odd texts, nulls, NaN and infinities, and shuffle. Rows that share an id stay copies."""
     ids, row_of_id = np.unique(table.column(0).to_numpy(), return_inverse=True)
     columns = table.to_pydict()
     for field in list(table.schema)[1:]:
@@ -51,6 +58,8 @@ def spoil(table, hot_key, never_null, random):
         for row, draw in enumerate(random.integers(300, size=len(ids))[row_of_id]):
             if draw < len(stand_ins):
                 columns[field.name][row] = stand_ins[draw]
+            elif draw >= 290 and isinstance(columns[field.name][row], str):
+                columns[field.name][row] = odd_text(columns[field.name][row], row_of_id[row])
     return pa.table(columns, table.schema).take(random.permutation(len(table)))
 
 
