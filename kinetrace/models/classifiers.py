@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinetrace.functions.numeric import all_finite, finite_test
-from kinetrace.session import parallelism
+from kinetrace.session import parallelism, task_count
 from kinetrace.sources.checkpoints import Checkpoints
 from kinetrace.storage import checkpointed
 
@@ -117,7 +117,9 @@ class Classifier:
 
     def predict(self, rows: DataFrame, name: str = "prediction", probabilities: bool = False) -> DataFrame:
         """Add the most probable class as ``name``, the earliest on ties, and optionally each ``p_<class>``."""
-        scored = self.model.transform(_with_inputs(rows, self.features))
+        # Scoring costs far more per row than a shuffle, and the rows may come from a few small files.
+        spread = rows.repartition(parallelism(rows.sparkSession))
+        scored = self.model.transform(_with_inputs(spread, self.features))
         shares = vector_to_array(F.col("_probabilities"))
         per_class = [shares[code].alias(f"p_{label}") for code, label in enumerate(self.classes) if probabilities]
         return scored.select(*rows.columns, *per_class, F.col("_prediction").alias(name))
@@ -154,9 +156,7 @@ def fit(
     # Spark 4.1 can't send a two-class forest to tasks once the session has used an Observation, so declare three.
     known_classes = {"ml_attr": {"type": "nominal", "num_vals": max(3, len(classes))}}
     examples = labelled.select(*features, code.alias("_class", metadata=known_classes))
-
-    # Fitting makes many passes and combines one summary per task in each, so use each core once.
-    tasks = max(2, min(parallelism(rows.sparkSession), sum(sizes.values()) // method.least_rows_per_task))
+    tasks = task_count(rows.sparkSession, sum(sizes.values()), method.least_rows_per_task)
     stages = [
         _assembler(features),
         *method.estimators(len(features), len(classes)),

@@ -56,15 +56,14 @@ class CleaningRules:
 DEFAULT_RULES = CleaningRules()
 
 
-def assign_windows(moving: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+def assign_windows(sessionized: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """The sessionized samples that the rules keep, each with its ``window_index``, in raw units."""
-    kept = sessionize(moving, rules.gap_s).where(rules.keeps())
-    return kept.withColumn("window_index", rules.windows_in("segment_time")).drop("segment_duration")
+    return sessionized.where(rules.keeps()).withColumn("window_index", rules.windows_in("segment_time"))
 
 
 def kept_samples(samples: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """``assign_windows`` for raw samples."""
-    return assign_windows(moving_samples(samples), rules)
+    return assign_windows(sessionize(moving_samples(samples), rules.gap_s), rules)
 
 
 def within_magnitude_band(kept: DataFrame, lowest: float = 6, highest: float = 8) -> DataFrame:

@@ -14,6 +14,8 @@ from kinetrace.storage import checkpointed
 
 GAP_S = 1.0
 
+_EDGE_COLUMNS = ("_time_before", "_gaps_before", "_start_before", "_end_after")
+
 
 def null_non_finite(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Replace NaN and the infinities by null in ``columns``."""
@@ -54,7 +56,7 @@ def sessionize(moving: DataFrame, gap_s: float = GAP_S) -> DataFrame:
     """Cut each recording's moving samples into segments wherever time steps by more than ``gap_s``.
 
     Adds ``sampling_interval`` (time since the recording's previous sample), ``segment`` (from 0),
-    ``segment_time`` (since the segment's first sample) and ``segment_duration``. The rows are
+    ``segment_start`` and ``segment_end``, and the columns of ``with_segment_clock``. The rows are
     shuffled and sorted once. A long recording is processed in blocks, each of which is told about
     the segments that reach across its edges.
     """
@@ -77,17 +79,21 @@ def sessionize(moving: DataFrame, gap_s: float = GAP_S) -> DataFrame:
         rows = rows.withColumns(dict.fromkeys(_EDGE_COLUMNS, F.lit(None)))
     else:
         rows = blocks.attach(rows, _block_edges(blocks, assigned, gap_s))
-    start = "coalesce(_start, _start_before, _block_start)"
-    return rows.selectExpr(
+    bounded = rows.selectExpr(
         *moving.columns,
         "time_s - coalesce(_previous, _time_before) as sampling_interval",
         "_gaps + coalesce(_gaps_before, 0) as segment",
-        f"time_s - {start} as segment_time",
-        f"coalesce(_end, _end_after, _block_end) - {start} as segment_duration",
+        "coalesce(_start, _start_before, _block_start) as segment_start",
+        "coalesce(_end, _end_after, _block_end) as segment_end",
     )
+    return with_segment_clock(bounded)
 
 
-_EDGE_COLUMNS = ("_time_before", "_gaps_before", "_start_before", "_end_after")
+def with_segment_clock(rows: DataFrame) -> DataFrame:
+    """Set ``segment_time``, the time since the segment's start, and ``segment_duration``."""
+    return rows.withColumns(
+        {"segment_time": F.expr("time_s - segment_start"), "segment_duration": F.expr("segment_end - segment_start")}
+    )
 
 
 def _block_edges(blocks: Blocks, assigned: DataFrame, gap_s: float) -> DataFrame:

@@ -43,6 +43,11 @@ def parallelism(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def task_count(spark: SparkSession, n_rows: int, least_rows: int, most_rows: int = 1_000_000) -> int:
+    """Tasks for an iterative fit, which combines one summary per task in every pass: one per core, within limits."""
+    return max(2, min(parallelism(spark), n_rows // least_rows), n_rows // most_rows)
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """A few rows as a DataFrame that Spark evaluates without starting Python workers."""
     schema = StructType.fromDDL(ddl)

@@ -41,8 +41,13 @@ class Versions:
         file_system.create(marker).close()
         return f"{self.folder}/{name}"
 
-    def read(self, versions: Iterable[int] | None = None) -> DataFrame | None:
-        """The Parquet rows of some or all complete versions together; None if there are none."""
+    def write_rows(self, rows: DataFrame, version: int | None = None) -> DataFrame:
+        """``write`` for a Parquet table. Returns that version's rows as stored."""
+        return self.spark.read.schema(rows.schema).parquet(self.write(rows.write.parquet, version))
+
+    def read(self, versions: Iterable[int] | None = None) -> DataFrame:
+        """The Parquet rows of some or all complete versions together."""
         finished = self.finished()
-        paths = [finished[version] for version in (finished if versions is None else versions)]
-        return self.spark.read.parquet(*paths) if paths else None
+        if not finished:
+            raise FileNotFoundError(f"nothing has been written to {self.folder} yet")
+        return self.spark.read.parquet(*(finished[version] for version in versions or finished))

@@ -8,10 +8,18 @@ from pyspark.sql import functions as F
 from kinetrace.operators.cleaning import DEFAULT_RULES, CleaningRules, assign_windows
 from kinetrace.operators.features import raw_window_means, window_features
 from kinetrace.operators.profiles import axis_statistics
-from kinetrace.operators.segments import SPAN_FACTS, merge_spans, movement_spans, moving_samples
+from kinetrace.operators.segments import (
+    SPAN_FACTS,
+    merge_spans,
+    movement_spans,
+    moving_samples,
+    sessionize,
+    with_segment_clock,
+)
 from kinetrace.schema import AXES, READINGS, TIME_ORDER
 from kinetrace.sources.lines import with_line_ids, with_provenance
 from kinetrace.sources.recordings import numbered_readings
+from kinetrace.storage import checkpointed
 from kinetrace.streaming.tables import KeyedTable, LiveTable
 
 
@@ -41,8 +49,9 @@ class AxisStatisticsTable(LiveTable):
     def rows_to_store(self, batch: DataFrame, batch_no: int) -> DataFrame:
         return batch
 
-    def read(self) -> DataFrame | None:
-        return self._rows.read(list(self._rows.finished())[-1:])
+    def read(self) -> DataFrame:
+        versions = self._versions("rows")
+        return versions.read(list(versions.finished())[-1:])
 
 
 @dataclass(frozen=True)
@@ -57,12 +66,14 @@ class SegmentTable(KeyedTable):
         return moving_samples(stream).select("recording", *TIME_ORDER, "speed")
 
     def replacements(self, batch: DataFrame, touched: DataFrame, batch_no: int) -> DataFrame:
-        spans, known = movement_spans(batch, self.rules.gap_s, SPAN_FACTS), self.rows_of(touched)
-        return merge_spans(spans if known is None else spans.union(known.select(spans.columns)), self.rules.gap_s)
+        spans = movement_spans(batch, self.rules.gap_s, SPAN_FACTS)
+        if self.has_batches():
+            spans = spans.union(self.keyed_rows().join(touched, "recording", "semi").select(spans.columns))
+        return merge_spans(spans, self.rules.gap_s)
 
-    def summary(self) -> DataFrame:
+    def read(self) -> DataFrame:
         """The current segments, with their mean speed and whether they are long enough to give a window."""
-        return self.read().select(
+        return self.keyed_rows().select(
             "first_sample_id",
             "recording",
             "start_s",
@@ -77,21 +88,57 @@ class SegmentTable(KeyedTable):
 class WindowTable(KeyedTable):
     """The window means of raw samples: in raw units, or as model features on a saved ``scale``.
 
-    One late sample can join two segments and so shift every later window of its recording. A batch
-    therefore redoes the recordings that it touches from their stored moving samples.
+    One late sample can join two segments and so shift every later window of its recording, but never
+    an earlier one. A batch therefore redoes each recording that it touches from the last window that
+    ends before its earliest new sample. If uploads come in order, a long recording is never read again.
     """
 
     scale: DataFrame | None = None
     rules: CleaningRules = DEFAULT_RULES
 
     key = ("recording",)
+    touch_facts = ("min(time_s) as earliest_s", "max(time_s) as latest_s")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return moving_samples(stream).select("recording", *TIME_ORDER, *AXES, "speed")
 
     def replacements(self, batch: DataFrame, touched: DataFrame, batch_no: int) -> DataFrame:
-        kept = assign_windows(self.with_history(batch, "sample_id", touched, batch_no), self.rules)
-        return raw_window_means(kept) if self.scale is None else window_features(kept, self.scale)
+        # A recording without a settled window is redone from an imagined one before all of its samples.
+        from_the_start = touched.selectExpr(
+            "recording",
+            "double('-inf') as last_s",
+            "0L as segment",
+            "-1L as window_index",
+            "double(null) as segment_start",
+        )
+        if not self.has_batches():
+            return self._windows_after(from_the_start, batch, batch_no)
+        settled = (
+            self.keyed_rows()
+            .join(touched, "recording")
+            .where(self.rules.windows_in("(earliest_s - segment_start)") > F.col("window_index"))
+            .drop("earliest_s", "latest_s")
+        )
+        anchors = from_the_start.union(settled.select(from_the_start.columns))
+        return settled.unionByName(self._windows_after(anchors, batch, batch_no))
+
+    def _windows_after(self, anchors: DataFrame, batch: DataFrame, batch_no: int) -> DataFrame:
+        """The windows that follow each recording's last anchor, whose segment the first samples continue."""
+        last = anchors.groupBy("recording").agg(F.max(F.struct(*anchors.columns[1:])).alias("anchor"))
+        history = self.with_history(batch, "sample_id", checkpointed(last), batch_no, "latest_s >= anchor.last_s")
+        continued = sessionize(history.where("time_s >= anchor.last_s"), self.rules.gap_s).withColumns(
+            {
+                "segment": F.expr("anchor.segment + segment"),
+                "segment_start": F.expr("coalesce(if(segment = 0, anchor.segment_start, null), segment_start)"),
+            }
+        )
+        kept = assign_windows(with_segment_clock(continued), self.rules)
+        kept = kept.where("segment > anchor.segment or window_index > anchor.window_index")
+        place = [F.max("time_s").alias("last_s"), F.max("segment_start").alias("segment_start")]
+        return raw_window_means(kept, *place) if self.scale is None else window_features(kept, self.scale, *place)
+
+    def read(self) -> DataFrame:
+        return self.keyed_rows().drop("last_s", "segment_start")
 
     def upsert(self, samples: DataFrame, load_no: int) -> None:
         """Take in a load of raw samples without a stream. A load that was applied before changes nothing."""

@@ -1,3 +1,4 @@
+import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -50,7 +51,7 @@ def late_uploads(spark):
 def test_a_late_sample_joins_two_segments(spark, tmp_path, late_uploads, any_block_size):
     table = SegmentTable(spark, str(tmp_path))
     replay_rows(*late_uploads, table)
-    found = tuples(table.summary(), "first_sample_id", "recording", "start_s", "end_s", "n_rows")
+    found = tuples(table.read(), "first_sample_id", "recording", "start_s", "end_s", "n_rows")
     assert found == [(0, "walk", 0, 6.5, 13), (12, "walk", 15, 17.5, 6), (18, "run", 0, 2.5, 6)]
 
 
@@ -61,7 +62,7 @@ def test_each_load_leaves_the_windows_of_one_run_over_everything(
     monkeypatch.setattr(tables, "VERSIONS_PER_SNAPSHOT", versions_per_snapshot)
     samples, load = late_uploads
     table = WindowTable(spark, str(tmp_path), rules=TWO_SECONDS)
-    assert table.read() is None
+    assert not table.has_batches()
     for load_no in range(4):
         table.upsert(samples.where(load == load_no), load_no)
         table.upsert(samples.where(load == 0), 0)
@@ -69,6 +70,30 @@ def test_each_load_leaves_the_windows_of_one_run_over_everything(
     assert ("walk", 2) not in tuples(table.read(), "recording", "segment")
 
 
+def test_windows_stay_right_when_some_uploads_are_late(spark, tmp_path, any_block_size):
+    random = np.random.default_rng(3)
+    times = np.cumsum(random.choice([0, 0.1, 0.25, 0.5, 0.95, 3], size=(8, 150), p=[0.1, 0.2, 0.3, 0.3, 0.08, 0.02]), 1)
+    rows = [
+        {"file_name": f"walk {recording}.csv", "time_s": time, "ax": random.normal(), "speed": random.random()}
+        for (recording, _), time in np.ndenumerate(times)
+    ]
+    samples, table = raw_samples(spark, rows), WindowTable(spark, str(tmp_path), rules=TWO_SECONDS)
+    load = F.expr("sample_id % 150 div 40 + if(pmod(hash(sample_id), 200) < sample_id / 50, sample_id % 3, 0)")
+    for load_no in range(6):
+        table.upsert(samples.where(load == load_no), load_no)
+        assert_same_rows(table.read(), raw_window_means(kept_samples(samples.where(load <= load_no), TWO_SECONDS)))
+
+
+def test_uploads_in_order_leave_old_samples_unread(spark, tmp_path):
+    samples = raw_samples(spark, [{"time_s": step / 2} for step in range(60)])
+    table = WindowTable(spark, str(tmp_path), rules=TWO_SECONDS)
+    for load_no in range(2):
+        table.upsert(samples.where(f"sample_id div 20 = {load_no}"), load_no)
+    third = table.rows_to_store(table.prepare(samples.where("sample_id >= 40")), 2)
+    assert {int(path.split("/inputs/")[1][:10]) for path in third.inputFiles() if "/inputs/" in path} == {1, 2}
+    assert tuples(third, "window_index") == [(index,) for index in range(14)]
+
+
 def test_a_load_that_was_skipped_cannot_follow_later_ones(spark, tmp_path, late_uploads):
     table = WindowTable(spark, str(tmp_path))
     table.upsert(late_uploads[0], 5)
@@ -118,8 +143,8 @@ def test_frames_may_span_batches(spark, tmp_path, any_block_size):
     load = F.expr("if(filename = 'a', floor(time_s / 8), if(time_s < 3, 0, if(time_s < 5, 1, 3)))")
     table = FramePredictionTable(spark, str(tmp_path), model, framing)
     replay_rows(samples, load, table)
-    assert table.predictions().count() == 6
-    assert_same_rows(table.predictions(), model.classify(cut_frames(samples, framing)))
+    assert table.read().count() == 6
+    assert_same_rows(table.read(), model.classify(cut_frames(samples, framing)))
 
 
 @pytest.mark.parametrize("kind", [AxisStatisticsTable, SegmentTable, WindowTable])
