@@ -58,6 +58,12 @@ def classify_sequences(spark: SparkSession, args: argparse.Namespace) -> None:
     sequence_models.classify_sample_folder(spark, args.samples, args.output, settings, args.resumable)
 
 
+def classify_frames(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Apply the model that classify-sequences saved to another folder of cleaned samples."""
+    frames = sequence_models.predict_with_saved(spark, args.model, args.samples, args.output)
+    frames.groupBy("prediction").count().show()
+
+
 def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add the recording files that have landed in a folder to a sample table, each exactly once."""
     writer = SampleTable(spark, args.table).follow(arriving_lines(spark, args.inbox))
@@ -89,6 +95,7 @@ def _arguments() -> argparse.ArgumentParser:
     learning.add_argument("--epochs", type=int, default=DEFAULT_SETTINGS.epochs)
     learning.add_argument("--normalized-target", action="store_true", help="reconstruct normalized frames")
     learning.add_argument("--resumable", action="store_true", help="save progress, and continue from any that exists")
+    command(classify_frames, "model", "samples", "output")
     command(ingest, "inbox", "table").add_argument("--keep-watching", action="store_true", help="wait for more files")
     return arguments
 

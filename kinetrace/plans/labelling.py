@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from kinetrace.functions.names import name_on_disk, storable_name
 from kinetrace.schema import FILE_KEY
 from kinetrace.sources.headed import CSV_SUFFIX, label_lines, parse_exports
-from kinetrace.sources.lines import hide_line_breaks, read_lines, restore_line_breaks, with_line_numbers, write_files
+from kinetrace.sources.lines import hide_line_breaks, read_lines, restore_line_breaks, with_line_numbers
+from kinetrace.sources.named_files import write_files
 from kinetrace.storage import checkpointed, stored
 
 
@@ -16,7 +17,7 @@ def _labelled_by_folder(lines: DataFrame) -> DataFrame:
 
 
 def label_sorted_folders(lines: DataFrame, output_folder: str) -> DataFrame:
-    """Label each ``.csv`` file with its folder's name, copy it to a like subfolder, and return its lines."""
+    """Label each ``.csv`` file with its folder's name, copy it to a subfolder of that name, return its lines."""
     labelled = _labelled_by_folder(lines)
     write_files(labelled, output_folder)
     return labelled

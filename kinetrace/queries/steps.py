@@ -12,7 +12,7 @@ from kinetrace.operators.cleaning import DEFAULT_RULES
 from kinetrace.plans import preparation, sample_models, window_models
 from kinetrace.queries.tables import table
 from kinetrace.schema import AXES, CHANNELS, FRAME_KEY, MAGNITUDES, READINGS, SEGMENT_KEY, WINDOW_FEATURES
-from kinetrace.sources import headed, json_samples, lines
+from kinetrace.sources import headed, json_samples, lines, named_files
 from kinetrace.storage import checkpointed, scratch_path
 
 
@@ -34,10 +34,10 @@ def _kept(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archived recordings restored as files, and each line as read back with the file that it came from."""
     archive, folder = table(spark, data_dir, "recording_lines"), scratch_path(spark, "recordings")
-    lines.restore_files(archive, folder)
+    named_files.restore_files(archive, folder)
     restored = lines.with_line_numbers(lines.read_lines(spark, folder), ["file_name"])
     restored = lines.restore_line_breaks(restored, "line_text")
-    return lines.with_archived_names(restored.select("file_name", "line_no", "line_text"), archive, "line_no")
+    return named_files.with_archived_names(restored.select("file_name", "line_no", "line_text"), archive, "line_no")
 
 
 def sink_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,8 @@ DEFAULT_SETTINGS = {
     "smoothingRows": 524_288,
 }
 
+_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def session_builder(name: str = "kinetrace") -> SparkSession.Builder:
     """A builder with settings that suit these jobs. The library works with any other session too."""
@@ -30,6 +32,10 @@ def session_builder(name: str = "kinetrace") -> SparkSession.Builder:
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.ui.explainMode", "simple")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.streaming.stateStore.providerClass", _STATE_ON_DISK)
+        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     )
 
 

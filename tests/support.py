@@ -1,5 +1,6 @@
 """Builders of small inputs, and comparisons of results."""
 
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -24,6 +25,12 @@ def session_settings(spark, settings):
             spark.conf.unset(name)
 
 
+def run_side_by_side(spark, data_dir, queries):
+    """Each query's finished future of an Arrow table. One small query alone would leave most cores idle."""
+    with ThreadPoolExecutor(6) as pool:
+        return {query: pool.submit(lambda run: run(spark, data_dir).toArrow(), query) for query in queries}
+
+
 def run_sql(data_dir, sql) -> pa.Table:
     with duckdb.connect() as database:
         for path in Path(data_dir).glob("*.parquet"):

@@ -11,7 +11,7 @@ from kinetrace.queries.inspection_sql import DROP_INCOMPLETE_ROWS
 from kinetrace.queries.preparation_sql import window_features_of
 from kinetrace.schema import ACTIVITIES, PROBABILITIES, SAMPLE_FEATURES, WINDOW_FEATURES
 from kinetrace.sources.checkpoints import Checkpoints
-from tests.support import assert_same_rows, run_sql, stored_table, tuples
+from tests.support import assert_same_rows, run_side_by_side, run_sql, stored_table, tuples
 
 LABEL_BY_PREFIX = {"wal": "walking", "run": "running", "ska": "skating"}
 
@@ -21,6 +21,29 @@ def windows(data_dir):
     return stored_table(data_dir, "feature_rows").dropna(subset=list(WINDOW_FEATURES))
 
 
+@pytest.fixture(scope="module")
+def result_of(spark, data_dir):
+    fitting_queries = [
+        classifiers.cross_validate_by_recording,
+        classifiers.compare_models,
+        classifiers.recordings_to_window_predictions,
+        classifiers.fit_window_forest,
+        classifiers.fit_window_mlp,
+        classifiers.feature_importance,
+        classifiers.label_unnamed_recordings,
+        classifiers.classify_raw_samples,
+        classifiers.label_and_classify_exports,
+        classifiers.validate_sample_forest_by_file,
+        live.stream_predict_samples,
+        steps.fit_sample_forest,
+        steps.attach_predictions,
+        steps.predict_activity,
+        steps.sink_predictions,
+    ]
+    results = run_side_by_side(spark, data_dir, fitting_queries)
+    return lambda query: results[query].result()
+
+
 @pytest.fixture
 def separable(spark):
     """Speed tells the classes apart. The other columns are noise or constant, and some labels are missing."""
@@ -68,8 +91,8 @@ def test_two_classes_in_a_session_that_observes_metrics(separable, method):
     assert set(tuples(classifier.predict(separable), "prediction")) <= {("skate",), ("walk",)}
 
 
-def test_models_are_compared_on_one_exact_split(spark, data_dir, windows):
-    rows = classifiers.compare_models(spark, data_dir).toPandas()
+def test_models_are_compared_on_one_exact_split(result_of, windows):
+    rows = result_of(classifiers.compare_models).to_pandas()
     labelled = windows.query("folder == 'train'").activity.count()
     assert rows.groupby("row_id").role.agg(["nunique", "size"]).drop_duplicates().values.tolist() == [[1, 2]]
     for model, least in (("forest", 0.8), ("mlp", 0.7)):
@@ -83,8 +106,8 @@ def test_models_are_compared_on_one_exact_split(spark, data_dir, windows):
 
 
 @pytest.mark.parametrize(("query", "least"), [(classifiers.fit_window_forest, 0.8), (classifiers.fit_window_mlp, 0.7)])
-def test_saved_window_models_recognize_the_test_folder(spark, data_dir, windows, query, least):
-    rows = query(spark, data_dir).toPandas()
+def test_saved_window_models_recognize_the_test_folder(result_of, windows, query, least):
+    rows = result_of(query).to_pandas()
     assert sorted(rows.row_id) == sorted(windows.query("folder == 'test'").row_id)
     shares = rows[list(PROBABILITIES)].to_numpy()
     np.testing.assert_allclose(shares.sum(axis=1), 1)
@@ -92,8 +115,8 @@ def test_saved_window_models_recognize_the_test_folder(spark, data_dir, windows,
     assert rows.dropna().eval("activity == prediction").mean() >= least
 
 
-def test_cross_validation_keeps_recordings_together(spark, data_dir, windows):
-    rows = classifiers.cross_validate_by_recording(spark, data_dir).toPandas()
+def test_cross_validation_keeps_recordings_together(result_of, windows):
+    rows = result_of(classifiers.cross_validate_by_recording).to_pandas()
     assert sorted(rows.row_id) == sorted(windows.query("folder == 'train'").dropna().row_id)
     recordings = rows[["recording", "fold"]].drop_duplicates()
     assert recordings.recording.is_unique
@@ -103,8 +126,8 @@ def test_cross_validation_keeps_recordings_together(spark, data_dir, windows):
     np.testing.assert_allclose(rows.fold_accuracy, correct.groupby(rows.fold).transform("mean"))
 
 
-def test_features_that_separate_the_activities_matter_more(spark, data_dir, windows):
-    ranked = classifiers.feature_importance(spark, data_dir).toPandas().set_index("feature").sort_values("place")
+def test_features_that_separate_the_activities_matter_more(result_of, windows):
+    ranked = result_of(classifiers.feature_importance).to_pandas().set_index("feature").sort_values("place")
     train = windows.query("folder == 'train'").dropna()
     features = train[list(WINDOW_FEATURES)]
     separation = (features.groupby(train.activity).transform("mean").var() / features.var()).sort_values()
@@ -114,15 +137,15 @@ def test_features_that_separate_the_activities_matter_more(spark, data_dir, wind
     assert set(ranked.n_train) == {len(train)}
 
 
-def test_unnamed_recordings_get_the_activity_that_a_person_reads_in_their_names(spark, data_dir, windows):
-    votes = classifiers.label_unnamed_recordings(spark, data_dir).toPandas()
+def test_unnamed_recordings_get_the_activity_that_a_person_reads_in_their_names(result_of, windows):
+    votes = result_of(classifiers.label_unnamed_recordings).to_pandas()
     assert votes.n_windows.sum() == votes.eval("n_walk + n_run + n_skate").sum() == windows.activity.isna().sum()
     hinted = votes[votes.recording.str[:3].str.lower().isin(LABEL_BY_PREFIX)]
     assert (hinted.recording.str[:3].str.lower() == hinted.prediction.str[:3]).mean() >= 0.7
 
 
-def test_the_window_workflow_prepares_each_folder_apart(spark, data_dir):
-    rows = classifiers.recordings_to_window_predictions(spark, data_dir)
+def test_the_window_workflow_prepares_each_folder_apart(spark, result_of, data_dir):
+    rows = spark.createDataFrame(result_of(classifiers.recordings_to_window_predictions))
     columns = ["filename", "window_index", "activity", "avg_speed", "avg_a_mag"]
     complete = " AND ".join(f"{name} IS NOT NULL" for name in WINDOW_FEATURES)
     for folder, has_role in (("train", "activity IS NOT NULL"), ("test", "true")):
@@ -133,8 +156,8 @@ def test_the_window_workflow_prepares_each_folder_apart(spark, data_dir):
     assert validation.eval("activity == prediction").mean() >= 0.8
 
 
-def test_raw_samples_are_cleaned_split_and_recognized(spark, data_dir):
-    rows = classifiers.classify_raw_samples(spark, data_dir).toPandas()
+def test_raw_samples_are_cleaned_split_and_recognized(result_of, data_dir):
+    rows = result_of(classifiers.classify_raw_samples).to_pandas()
     cleaned = run_sql(data_dir, DROP_INCOMPLETE_ROWS).to_pandas()
     assert sorted(rows.sample_id) == sorted(cleaned[cleaned.label.notna() | (cleaned.folder == "new")].sample_id)
     holdout = rows[rows.role == "holdout"]
@@ -143,8 +166,8 @@ def test_raw_samples_are_cleaned_split_and_recognized(spark, data_dir):
     assert rows.accuracy[0] >= 0.85
 
 
-def test_exports_are_labelled_read_back_and_recognized(spark, data_dir):
-    rows = classifiers.label_and_classify_exports(spark, data_dir).toPandas()
+def test_exports_are_labelled_read_back_and_recognized(result_of, data_dir):
+    rows = result_of(classifiers.label_and_classify_exports).to_pandas()
     sources = stored_table(data_dir, "export_lines").set_index("line_id").loc[rows.line_id]
     assert rows.line_id.is_unique
     assert rows.label.tolist() == sources.folder.tolist()
@@ -153,8 +176,8 @@ def test_exports_are_labelled_read_back_and_recognized(spark, data_dir):
     assert holdout.eval("label == label_predict").mean() >= 0.8
 
 
-def test_whole_files_are_held_out(spark, data_dir):
-    rows = classifiers.validate_sample_forest_by_file(spark, data_dir).toPandas()
+def test_whole_files_are_held_out(result_of):
+    rows = result_of(classifiers.validate_sample_forest_by_file).to_pandas()
     files = rows[["file_name", "role"]].drop_duplicates()
     assert files.file_name.is_unique
     assert (files.role == "holdout").sum() == math.ceil(len(files) / 5)
@@ -164,16 +187,17 @@ def test_whole_files_are_held_out(spark, data_dir):
 
 
 @pytest.mark.parametrize("query", [steps.fit_sample_forest, live.stream_predict_samples])
-def test_new_samples_get_the_label_that_their_file_names_suggest(spark, data_dir, query):
+def test_new_samples_get_the_label_that_their_file_names_suggest(result_of, data_dir, query):
     new = stored_table(data_dir, "labelled_samples").query("folder == 'new'")
-    rows = new.merge(query(spark, data_dir).toPandas(), validate="one_to_one")
+    rows = new.merge(result_of(query).to_pandas(), validate="one_to_one")
     if query is live.stream_predict_samples:
         assert rows.label_predict.isna().tolist() == new[list(SAMPLE_FEATURES)].isna().any(axis=1).tolist()
     rows["hint"] = rows.file_name.str[:3].str.lower().map(LABEL_BY_PREFIX)
     assert rows.dropna(subset=["hint", "label_predict"]).eval("hint == label_predict").mean() >= 0.65
 
 
-def test_written_predictions_stay_with_their_rows(spark, data_dir):
-    written = steps.sink_predictions(spark, data_dir).drop("model")
-    assert_same_rows(written, steps.attach_predictions(spark, data_dir).select(written.columns))
-    assert tuples(written.groupBy("activity", "prediction").count()) == tuples(steps.predict_activity(spark, data_dir))
+def test_written_predictions_stay_with_their_rows(result_of):
+    written = result_of(steps.sink_predictions).drop_columns("model")
+    assert_same_rows(written, result_of(steps.attach_predictions).select(written.column_names))
+    counted = written.group_by(["activity", "prediction"]).aggregate([([], "count_all")])
+    assert_same_rows(counted.rename_columns({"count_all": "n_windows"}), result_of(steps.predict_activity))

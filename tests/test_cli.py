@@ -8,8 +8,6 @@ import pandas as pd
 import pytest
 
 from kinetrace.cli import main
-from kinetrace.plans.sequence_models import SequenceModel
-from kinetrace.sources.checkpoints import Checkpoints
 from kinetrace.streaming.recordings import SampleTable
 
 HEADER = "time,gFx,gFy,gFz,ax,ay,az,wx,wy,wz,Latitude,Longitude,Speed (m/s)"
@@ -79,7 +77,7 @@ def test_single_sample_workflow(tmp_path):
     assert (predicted.label_predict == "to skate").mean() > 0.9
 
 
-def test_sequence_workflow(spark, tmp_path, caplog):
+def test_sequence_workflow(tmp_path, caplog):
     run("prepare", write_recordings(tmp_path / "raw", 1), "--json")
     lines = [line for part in (tmp_path / "raw-oput_60s").glob("*.json") for line in part.read_text().splitlines()]
     assert len(lines) == 3 * 1199
@@ -91,7 +89,10 @@ def test_sequence_workflow(spark, tmp_path, caplog):
     assert "3 train frames don't fill whole batches" in caplog.text
     assert "split test, n_frames 3" in caplog.text
     assert len(pd.read_parquet(tmp_path / "out" / "autoencoder_history")) == 3
-    assert SequenceModel.load(Checkpoints(spark, str(tmp_path / "out"))).head.weight.shape == (3, 4)
+    run("classify-frames", tmp_path / "out", tmp_path / "raw-oput_60s", tmp_path / "frames")
+    frames = pd.read_parquet(tmp_path / "frames")
+    assert len(frames) == 6
+    assert (frames.filename.str[:3] == frames.prediction.str[:3]).sum() >= 3
 
 
 def test_audit_and_ingest(spark, tmp_path):

@@ -9,12 +9,13 @@ from kinetrace.models.network import Pass, normalized, random_weights
 from kinetrace.models.training import Training, TrainingSettings
 from kinetrace.operators.frames import Framing
 from kinetrace.plans import experiments
+from kinetrace.plans.sequence_models import SequenceModel
 from kinetrace.queries import live, sequences, training_logs
 from kinetrace.schema import ACTIVITIES, AXES, CHANNELS, PROBABILITIES
 from kinetrace.session import local_table
 from kinetrace.sources.versions import Versions
 from tests import brute_force
-from tests.support import cleaned_samples, stored_table
+from tests.support import cleaned_samples, stored_table, tuples
 
 SMALL = TrainingSettings(Framing(CHANNELS[:3], 16), latent_size=2, epochs=40, batch_size=2, score_train_every=1)
 
@@ -88,6 +89,12 @@ def test_saved_classifier_matches_the_plain_statement(spark, data_dir, saved_wei
         assert row.prediction == ACTIVITIES[shares.argmax()]
 
 
+def test_classifying_from_a_latent_draw_is_optional_and_repeatable(spark):
+    model, frames = SequenceModel(SMALL.initial_weights(), Head(np.eye(3, 2), np.zeros(3))), small_frames(spark, 4)
+    plain, drawn, again = (tuples(model.classify(frames, seed)) for seed in (None, 1, 1))
+    assert plain != drawn == again
+
+
 def test_a_resumed_training_equals_an_uninterrupted_one(spark, tmp_path):
     frames, progress = small_frames(spark, 21), Versions(spark, str(tmp_path))
     uninterrupted = Training(frames, SMALL).run()
@@ -123,7 +130,7 @@ def test_many_shards_per_task_and_a_deep_sum_learn_the_same(spark, monkeypatch):
     monkeypatch.setattr(training, "FAN_IN", 2)
     monkeypatch.setattr(training, "parallelism", lambda spark: 5)
     deep = Training(frames, settings).run()
-    assert deep.shards.count == 23
+    assert (deep.shards.count, deep.shards.tasks) == (24, 5)
     for name, tensor in flat.weights.items():
         np.testing.assert_allclose(deep.weights[name], tensor, atol=1e-4)
 

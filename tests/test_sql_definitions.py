@@ -11,7 +11,8 @@ import pyarrow.parquet as pq
 import pytest
 
 import kinetrace.queries
-from tests.support import assert_same_rows, run_sql, session_settings
+from kinetrace.operators import groups
+from tests.support import assert_same_rows, run_side_by_side, run_sql, session_settings
 
 
 def defined_queries():
@@ -73,19 +74,35 @@ def hostile_dir(data_dir, tmp_path_factory):
     return str(folder)
 
 
-@pytest.mark.parametrize(("query", "sql"), list(defined_queries()))
-def test_query_matches_its_sql(spark, data_dir, query, sql):
-    expected = run_sql(data_dir, sql)
-    assert expected.num_rows > 0
-    assert_same_rows(query(spark, data_dir), expected)
+def selected_queries(request):
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    return [test.callspec.params["query"] for test in tests]
 
 
-@pytest.mark.parametrize(("query", "sql"), list(defined_queries()))
-def test_query_matches_its_sql_when_run_as_on_huge_skewed_tables(spark, hostile_dir, query, sql):
+@pytest.fixture(scope="module")
+def ordinary_results(request, spark, data_dir):
+    return run_side_by_side(spark, data_dir, selected_queries(request))
+
+
+@pytest.fixture(scope="module")
+def hostile_results(request, spark, hostile_dir):
     as_if_huge = {
         "spark.kinetrace.blockRows": 97,
         "spark.sql.autoBroadcastJoinThreshold": -1,
         "spark.sql.files.maxPartitionBytes": 100_000,
     }
-    with session_settings(spark, as_if_huge):
-        assert_same_rows(query(spark, hostile_dir), run_sql(hostile_dir, sql))
+    with session_settings(spark, as_if_huge), pytest.MonkeyPatch.context() as patch:
+        patch.setattr(groups, "MAX_BROADCAST_KEYS", 0)
+        return run_side_by_side(spark, hostile_dir, selected_queries(request))
+
+
+@pytest.mark.parametrize(("query", "sql"), list(defined_queries()))
+def test_query_matches_its_sql(ordinary_results, data_dir, query, sql):
+    expected = run_sql(data_dir, sql)
+    assert expected.num_rows > 0
+    assert_same_rows(ordinary_results[query].result(), expected)
+
+
+@pytest.mark.parametrize(("query", "sql"), list(defined_queries()))
+def test_query_matches_its_sql_when_run_as_on_huge_skewed_tables(hostile_results, hostile_dir, query, sql):
+    assert_same_rows(hostile_results[query].result(), run_sql(hostile_dir, sql))
