@@ -122,7 +122,8 @@ def activity_totals(kept: DataFrame) -> DataFrame:
     recordings = _roll_up(segments, ["recording"], "n_segments", ["n_windows", *sums])
     activity = activity_from_name().alias("activity")
     activities = _roll_up(recordings, [activity], "n_recordings", ["n_segments", "n_windows", *sums])
-    return activities.withColumn("window_share", F.col("n_windows") / F.sum("n_windows").over(Window.partitionBy()))
+    all_four_rows = Window.partitionBy()
+    return activities.withColumn("window_share", F.col("n_windows") / F.sum("n_windows").over(all_four_rows))
 
 
 def window_length_sweep(

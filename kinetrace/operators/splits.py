@@ -93,6 +93,7 @@ def shuffle(rows: DataFrame, identity: Sequence[str], seed: int, n_rows: int, pe
     bucket = [*per, "_bucket"]
     drawn = rows.withColumn("_draw", random_bits(seed, *per, *identity))
     drawn = drawn.withColumn("_bucket", F.shiftright("_draw", 64 - bits))
+    # This window sees one row per bucket, never the rows themselves.
     up_to_bucket = Window.partitionBy(*per).orderBy("_bucket").rowsBetween(*UP_TO_ROW)
     sizes = drawn.groupBy(*bucket).count()
     offsets = sizes.select(*bucket, (F.sum("count").over(up_to_bucket) - F.col("count")).alias("_offset"))

@@ -18,6 +18,7 @@ from kinetrace.schema import ACTIVITIES, WINDOW_FEATURES
 from kinetrace.session import local_table, map_concurrently
 from kinetrace.sources.checkpoints import Checkpoints
 from kinetrace.sources.headed import read_features, write_features, write_predictions
+from kinetrace.sources.outputs import check_replaceable
 from kinetrace.storage import checkpointed
 
 VALIDATION_SHARE = 0.3
@@ -60,6 +61,7 @@ def compare_feature_folders(spark: SparkSession, train_folder: str, test_folder:
     """``compare_models`` for two folders of feature CSV files."""
     if not train_folder or not test_folder:
         raise ValueError("both a training folder and a test folder are needed")
+    check_replaceable(spark, output_folder)
     train, test = (checkpointed(read_features(spark, folder)) for folder in (train_folder, test_folder))
     return compare_models(train, test, output_folder)
 

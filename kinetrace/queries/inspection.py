@@ -32,7 +32,7 @@ def time_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sampling_rate_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each recording's sampling rate and stalls, to judge the gap thresholds and the smoothing span."""
+    """Each recording's sampling rate and stalls, to check the gap thresholds and the smoothing span."""
     return quality.sampling_rate_profile(table(spark, data_dir, "sensor_samples"))
 
 

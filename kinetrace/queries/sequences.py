@@ -74,7 +74,7 @@ def reconstruct_frames(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconstruction_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved autoencoder's loss on every frame, to judge the model and to find unusual frames."""
+    """The saved autoencoder's loss on every frame, to evaluate the model and to find unusual frames."""
     weights = _saved_weights(spark, data_dir, *ENCODER_LAYERS, *DECODER_LAYERS)
     return embedding.score_frames(_frame_values(spark, data_dir), weights).drop("mu", "logvar")
 

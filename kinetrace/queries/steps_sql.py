@@ -69,7 +69,7 @@ ASSEMBLE_FEATURES = f"""
 SELECT row_id, unnest(range(14))::INTEGER AS place, unnest([{each("avg_@", WINDOW_MEASURES)}]) AS value
 FROM feature_rows WHERE {each("isfinite(avg_@)", WINDOW_MEASURES, " AND ")}
 """
-ACCURACY = f"{WITH_DECISIONS} SELECT run_id, split, avg(correct) AS accuracy FROM judged GROUP BY ALL"
+ACCURACY = f"{WITH_DECISIONS} SELECT run_id, split, avg(correct) AS accuracy FROM decided GROUP BY ALL"
 CROSS_ENTROPY = f"""{WITH_DECISIONS}
-SELECT run_id, epoch_no, split, batch_no, avg(entropy) AS loss FROM judged GROUP BY ALL
+SELECT run_id, epoch_no, split, batch_no, avg(entropy) AS loss FROM decided GROUP BY ALL
 """

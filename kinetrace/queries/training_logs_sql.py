@@ -18,7 +18,7 @@ decisions AS (
         CASE WHEN label BETWEEN 0 AND 2 THEN (predicted = label)::DOUBLE END AS correct
     FROM shifted
 ),
-judged AS (SELECT * FROM outputs LEFT JOIN decisions USING (output_id))
+decided AS (SELECT * FROM outputs LEFT JOIN decisions USING (output_id))
 """
 
 LATENT_KL = f"""{WITH_DECISIONS},
@@ -42,12 +42,12 @@ FROM decisions
 EPOCH_METRICS = f"""{WITH_DECISIONS}
 SELECT run_id, epoch_no, split, count(*) AS n_frames, count(DISTINCT batch_no) AS n_batches,
     count(entropy) AS n_scored, avg(entropy) AS loss, avg(correct) AS accuracy
-FROM judged GROUP BY ALL
+FROM decided GROUP BY ALL
 """
 
 CONFUSION_MATRIX = f"""{WITH_DECISIONS},
 used AS (
-    SELECT * FROM judged WHERE split = 'test' AND entropy IS NOT NULL
+    SELECT * FROM decided WHERE split = 'test' AND entropy IS NOT NULL
     QUALIFY epoch_no = max(epoch_no) OVER (PARTITION BY run_id)
 )
 SELECT run_id, epoch_no, (cell // 3)::INTEGER AS label, (cell % 3)::INTEGER AS prediction,

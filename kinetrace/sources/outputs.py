@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from kinetrace.functions.names import storable_name
 from kinetrace.storage import hadoop_path
@@ -14,18 +14,21 @@ _WRITTEN_BY_SPARK = "{part-*,*=*,_*,.*.crc,.spark-staging-*}"
 CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def replacing(rows: DataFrame, folder: str, apart: Sequence[str] = ()) -> DataFrameWriter:
-    """A writer in overwrite mode, provided that ``folder`` holds nothing but an earlier output.
-
-    So a mistyped argument can't cost a folder of recordings. Each value of the text columns ``apart``
-    gets a subfolder, under its ``storable_name``.
-    """
-    spark = rows.sparkSession
+def check_replaceable(spark: SparkSession, folder: str) -> None:
+    """Refuse a folder that holds anything but an earlier output, so a mistyped argument can't cost recordings."""
     file_system, path = hadoop_path(spark, folder)
     if file_system.exists(path):
         outputs = file_system.listStatus(path, spark._jvm.org.apache.hadoop.fs.GlobFilter(_WRITTEN_BY_SPARK))
         if len(outputs) < len(file_system.listStatus(path)):
             raise FileExistsError(f"{folder} holds files that no job wrote, so it won't be replaced")
+
+
+def replacing(rows: DataFrame, folder: str, apart: Sequence[str] = ()) -> DataFrameWriter:
+    """A writer that replaces an earlier output in ``folder``.
+
+    Each value of the text columns ``apart`` gets a subfolder, under its ``storable_name``.
+    """
+    check_replaceable(rows.sparkSession, folder)
     return rows.withColumns({name: storable_name(name) for name in apart}).write.mode("overwrite").partitionBy(*apart)
 
 

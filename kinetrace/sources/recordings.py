@@ -14,6 +14,7 @@ LINE_CLASSES = ("blank", "header", "short", "long", "bad_cell", "good")
 DAMAGED = ("short", "long", "bad_cell")
 
 _BY_POSITION = {name: str(index) for index, name in enumerate(READINGS)}
+_PLAIN_LINE = "^" + ",".join([r"-?[0-9]{1,20}+\.?[0-9]*+"] * len(READINGS)) + r"\z"
 
 
 def _is_blank() -> Column:
@@ -50,15 +51,18 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     """Add each line's ``reason``, the first of ``LINE_CLASSES`` that fits, and flag a header's ``wrong_layout``.
 
     A header has the wrong layout if the position isn't where a positional read will look for it.
+    ``line_text`` is kept for unusual lines only.
     """
     width = len(READINGS)
-    parsed = with_numbers(
-        with_cells(with_group_summary(lines, ["file_name"], "line_id", {"first_line": lowest("line_id")})), _BY_POSITION
-    )
-    is_header = F.expr("line_id = first_line") & F.col("line_text").startswith(file_spelling("time_s"))
+    located = with_group_summary(lines, ["file_name"], "line_id", {"first_line": lowest("line_id")})
+    # Most lines are plain numbers throughout. One pattern clears them, and only the others are taken apart.
+    unusual_text = F.when(~F.col("line_text").rlike(_PLAIN_LINE), F.col("line_text"))
+    parsed = with_numbers(with_cells(located.withColumn("line_text", unusual_text)), _BY_POSITION)
+    is_header = F.expr(f"line_id = first_line and startswith(line_text, '{file_spelling('time_s')}') is true")
     unreadable = [f"({name} is null and trim(get(cells, {index})) != '')" for name, index in _BY_POSITION.items()]
     reason = (
-        F.when(_is_blank(), "blank")
+        F.when(F.isnull("line_text"), "good")
+        .when(_is_blank(), "blank")
         .when(is_header, "header")
         .when(F.size("cells") < width, "short")
         .when(F.expr(f"array_join(slice(cells, {width + 1}, size(cells)), '') != ''"), "long")

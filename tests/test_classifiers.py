@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kinetrace.models.classifiers import Classifier, Forest, Perceptron, fit
 from kinetrace.queries import classifiers, live, steps
+from kinetrace.queries.classifiers_sql import USABLE_LABELLED_EXPORTS
 from kinetrace.queries.inspection_sql import DROP_INCOMPLETE_ROWS
 from kinetrace.queries.preparation_sql import window_features_of
 from kinetrace.schema import ACTIVITIES, PROBABILITIES, SAMPLE_FEATURES, WINDOW_FEATURES
@@ -168,9 +169,8 @@ def test_raw_samples_are_cleaned_split_and_recognized(result_of, data_dir):
 
 def test_exports_are_labelled_read_back_and_recognized(result_of, data_dir):
     rows = result_of(classifiers.label_and_classify_exports).to_pandas()
-    sources = stored_table(data_dir, "export_lines").set_index("line_id").loc[rows.line_id]
-    assert rows.line_id.is_unique
-    assert rows.label.tolist() == sources.folder.tolist()
+    expected = run_sql(data_dir, USABLE_LABELLED_EXPORTS).to_pandas()
+    assert sorted(rows[["line_id", "label"]].values.tolist()) == sorted(expected.values.tolist())
     holdout = rows[rows.role == "holdout"]
     assert len(holdout) == math.ceil(len(rows) / 5)
     assert holdout.eval("label == label_predict").mean() >= 0.8

@@ -10,7 +10,7 @@ from kinetrace.operators.scaling import scaling_statistics, standardize
 from kinetrace.operators.segments import moving_samples, sessionize
 from kinetrace.plans.preparation import feature_table
 from kinetrace.session import local_table
-from tests.support import plan_of, raw_samples, table_of, tuples
+from tests.support import cleaned_samples, plan_of, raw_samples, table_of, tuples
 
 TWO_SECONDS = CleaningRules(window_s=2)
 
@@ -131,6 +131,11 @@ def test_a_zero_makes_its_column_required_in_its_own_file_only(spark):
     assert tuples(quality.drop_rows_with_zeros(labelled, ["a", "b"]), "sample_id") == [(1,), (2,), (3,)]
 
 
+def test_both_zeros_are_the_same_time(spark, any_block_size):
+    rows = cleaned_samples(spark, [{"time_s": time} for time in (0.0, -0.0, math.nan) * 6] + [{"time_s": 1e-300}])
+    assert tuples(quality.duplicate_rows(rows), "copies", "copies_in_segment") == [(12, 12)] * 12
+
+
 def test_cleaning_is_one_pruned_scan_and_one_shuffle_without_python(spark, data_dir):
     kept = kept_samples(spark.read.parquet(f"{data_dir}/sensor_samples.parquet"))
     plan = plan_of(kept.groupBy("recording", "segment", "window_index").agg(F.avg("speed")))

@@ -36,7 +36,7 @@ def write_recordings(folder, seed, activities=tuple(SPEEDS)):
 
 
 def read_csv_folder(folder):
-    return pd.concat(part for part in map(pd.read_csv, folder.rglob("part-*.csv")) if len(part))
+    return pd.concat(part for part in map(pd.read_csv, sorted(folder.rglob("part-*.csv"))) if len(part))
 
 
 def test_window_workflow(tmp_path, caplog):
@@ -72,7 +72,7 @@ def test_single_sample_workflow(tmp_path):
     new = write_recordings(tmp_path / "new", 2) / "skate 2.csv"
     run("classify-samples", tmp_path / "labelled", new, tmp_path / "predicted")
     predicted = read_csv_folder(tmp_path / "predicted")
-    assert len(predicted) == 1300
+    assert predicted.time.tolist() == [step / 10 for step in range(1300)]
     assert set(HEADER.split(",")) < set(predicted.columns)
     assert (predicted.label_predict == "to skate").mean() > 0.9
 
