@@ -4,6 +4,7 @@ Logger files are damaged in ways that Spark's CSV reader hides or gets wrong: it
 line from empty cells, binds all files to one header, and takes ``1d`` or ``0x1p3`` for numbers.
 """
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +18,7 @@ _CELL_AFTER_COMMA = f',((?:"{_INSIDE_QUOTES}"?)?[^,]*+)'
 _QUOTED_AND_REST = f'(?s)^"({_INSIDE_QUOTES})"?(.*)'
 
 # What a cast to double accepts beyond decimals: type suffixes, hexadecimal and surrounding control characters.
-_MISLEADING = r"[dDfFxX\\x00-\\x1f]"
+_MISLEADING = r"[dDfFxX\x00-\x1f]"
 
 
 def split_cells(line: str) -> Column:
@@ -47,6 +48,12 @@ def append_cell(line: str, text: Column) -> Column:
     return F.concat_ws(",", cells, quote_cell(text))
 
 
+def is_unreadable(cell: Column) -> Column:
+    """Whether a cell holds more than spaces, and yet ``with_numbers`` finds no number in it."""
+    is_number = ~cell.rlike(_MISLEADING) & (F.abs(cell.try_cast("double")) < math.inf).eqNullSafe(True)
+    return (F.trim(cell) != "") & ~is_number
+
+
 def with_cells(lines: DataFrame) -> DataFrame:
     """Add ``cells``, the cells of ``line_text``."""
     return lines.withColumn("cells", split_cells("line_text"))
@@ -58,15 +65,8 @@ def with_numbers(lines: DataFrame, places: Mapping[str, str]) -> DataFrame:
     The value is the cell's finite ASCII decimal, spaces around it allowed, or else null. Most lines hold
     no character that could mislead a cast, and their cells then need no check of their own.
     """
-
-    def number(place: str) -> Column:
-        cell = f"get(cells, {place})"
-        is_decimal = f"{cell} != '' and (_plain or {cell} not rlike '{_MISLEADING}')"
-        return F.expr(f"if({is_decimal}, try_cast({cell} as double), null)")
-
-    return (
-        lines.withColumn("_plain", F.expr(f"line_text not rlike '{_MISLEADING}'"))
-        .withColumns({name: number(place) for name, place in places.items()})
-        .withColumns({name: finite(name) for name in places})
-        .drop("_plain")
-    )
+    screened = F.transform("cells", lambda cell: F.when(~cell.rlike(_MISLEADING), cell))
+    numerals = F.when(F.col("line_text").rlike(_MISLEADING), screened).otherwise(F.col("cells"))
+    numbers = {name: F.expr(f"try_cast(nullif(get(_numerals, {at}), '') as double)") for name, at in places.items()}
+    parsed = lines.withColumn("_numerals", numerals).withColumns(numbers).drop("_numerals")
+    return parsed.withColumns({name: finite(name) for name in places})

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinetrace.functions.cells import with_cells, with_numbers
+from kinetrace.functions.cells import is_unreadable, with_cells, with_numbers
 from kinetrace.functions.names import activity_from_name, recording_name
 from kinetrace.operators.groups import lowest, row_count, with_group_summary, with_running
 from kinetrace.schema import READINGS, file_spelling
@@ -57,16 +57,15 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     located = with_group_summary(lines, ["file_name"], "line_id", {"first_line": lowest("line_id")})
     # Most lines are plain numbers throughout. One pattern clears them, and only the others are taken apart.
     unusual_text = F.when(~F.col("line_text").rlike(_PLAIN_LINE), F.col("line_text"))
-    parsed = with_numbers(with_cells(located.withColumn("line_text", unusual_text)), _BY_POSITION)
+    parsed = with_cells(located.withColumn("line_text", unusual_text))
     is_header = F.expr(f"line_id = first_line and startswith(line_text, '{file_spelling('time_s')}') is true")
-    unreadable = [f"({name} is null and trim(get(cells, {index})) != '')" for name, index in _BY_POSITION.items()]
     reason = (
         F.when(F.isnull("line_text"), "good")
         .when(_is_blank(), "blank")
         .when(is_header, "header")
         .when(F.size("cells") < width, "short")
         .when(F.expr(f"array_join(slice(cells, {width + 1}, size(cells)), '') != ''"), "long")
-        .when(F.expr(" or ".join(unreadable)), "bad_cell")
+        .when(F.exists("cells", is_unreadable), "bad_cell")
         .otherwise("good")
     )
     in_place = F.get("cells", READINGS.index("latitude")).eqNullSafe(file_spelling("latitude"))
