@@ -7,7 +7,7 @@ from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
-from kinetrace.models.training import DEFAULT_SETTINGS
+from kinetrace.models.settings import DEFAULT_SETTINGS
 from kinetrace.operators.cleaning import DEFAULT_RULES, CleaningRules, kept_samples
 from kinetrace.plans import labelling, preparation, sample_models, sequence_models, window_models
 from kinetrace.session import session_builder

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kinetrace.functions.vectors import array_sum, index_of_largest, normalize_channels
 from kinetrace.models import embedding
 from kinetrace.models.network import DECODER_LAYERS, ENCODER_LAYERS, Weights, tensor_names
-from kinetrace.models.training import DEFAULT_SETTINGS
+from kinetrace.models.settings import DEFAULT_SETTINGS
 from kinetrace.operators import frames, splits
 from kinetrace.operators.metrics import class_probabilities
 from kinetrace.plans import experiments, sequence_models

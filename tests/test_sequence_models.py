@@ -3,10 +3,11 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from kinetrace.models import training
+from kinetrace.models import shards
 from kinetrace.models.head import Head
 from kinetrace.models.network import Pass, normalized, random_weights
-from kinetrace.models.training import Training, TrainingSettings
+from kinetrace.models.settings import TrainingSettings
+from kinetrace.models.training import Training
 from kinetrace.operators.frames import Framing
 from kinetrace.plans import experiments
 from kinetrace.plans.sequence_models import SequenceModel
@@ -124,11 +125,11 @@ def test_reported_losses_are_those_of_the_averaged_model(spark):
 
 
 def test_many_shards_per_task_and_a_deep_sum_learn_the_same(spark, monkeypatch):
-    monkeypatch.setattr(training, "LOCAL_STEPS", 2)
+    monkeypatch.setattr(shards, "LOCAL_STEPS", 2)
     frames, settings = small_frames(spark, 90), replace(SMALL, epochs=3)
     flat = Training(frames, settings).run()
-    monkeypatch.setattr(training, "FAN_IN", 2)
-    monkeypatch.setattr(training, "parallelism", lambda spark: 5)
+    monkeypatch.setattr(shards, "FAN_IN", 2)
+    monkeypatch.setattr(shards, "parallelism", lambda spark: 5)
     deep = Training(frames, settings).run()
     assert (deep.shards.count, deep.shards.tasks) == (24, 5)
     for name, tensor in flat.weights.items():
