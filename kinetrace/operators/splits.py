@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kinetrace.functions.draws import random_bits
+from kinetrace.functions.draws import random_bits, uniform
 from kinetrace.operators.groups import UP_TO_ROW
 
 # Draws are counted by this many bits at a time, which bounds what is collected or numbered in one place.
@@ -84,6 +84,12 @@ def group_fold(rows: DataFrame, group: str, folds: int, seed: int) -> Column:
     return random_part(groups, [group], seed, lambda n: [-(-n * fold // folds) for fold in range(1, folds)])
 
 
+def bounded_sample(rows: DataFrame, identity: Sequence[str], most: int, seed: int, n_rows: int) -> DataFrame:
+    """All of the ``n_rows`` rows or, if there are more, a random ``most`` of them; in a repeatable order."""
+    draw = uniform(seed, *identity)
+    return rows.where(draw * n_rows < 2 * most + 100).orderBy(draw).limit(most)
+
+
 def shuffle(rows: DataFrame, identity: Sequence[str], seed: int, n_rows: int, per: Sequence[str] = ()) -> DataFrame:
     """Add ``shuffle_pos``, a uniform permutation from 0 within each group of ``per``.
 
