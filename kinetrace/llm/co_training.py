@@ -20,8 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinetrace.llm.arrays import sigmoid
-from kinetrace.llm.documents import binary_labels, labelled_sample
+from kinetrace.llm.documents import binary_labels
 from kinetrace.llm.quality_views import N_FEATURES, VIEWS, feature_matrix, views_of
+from kinetrace.operators.splits import bounded_sample
 from kinetrace.storage import stored
 
 _NEWTON_STEPS = 30
@@ -129,8 +130,9 @@ def _views(docs: DataFrame, metadata_columns: Sequence[str]) -> DataFrame:
 
 def _co_train(views: DataFrame, labels: DataFrame, settings: CoTraining) -> QualityModel:
     views = stored(views.join(binary_labels(labels, "quality"), "doc_id", "left"), "labelled-views")
-    sample = labelled_sample(views.where("label is not null"), settings.max_labelled, settings.seed)
-    labelled, pool = _Examples.of(sample.toArrow()), views.where("label is null")
+    known, pool = views.where("label is not null"), views.where("label is null")
+    sample = bounded_sample(known, ["doc_id"], settings.max_labelled, settings.seed, known.count())
+    labelled = _Examples.of(sample.toArrow())
 
     received = dict.fromkeys(VIEWS, _Examples(labelled.features[:0], labelled.labels[:0]))
     good_share = (labelled.labels.sum() + 1) / (len(labelled.labels) + 2)

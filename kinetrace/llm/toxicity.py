@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from kinetrace.functions.draws import random_bits
 from kinetrace.llm.arrays import Sieve, sigmoid
 from kinetrace.llm.batches import Columns, map_texts
-from kinetrace.llm.documents import binary_labels, id_and_text, labelled_sample, with_ids
+from kinetrace.llm.documents import binary_labels, id_and_text, with_ids
 from kinetrace.llm.ftrl import BIAS, Features, Ftrl, distinct_pairs
+from kinetrace.operators.splits import bounded_sample
 from kinetrace.storage import stored
 
 
@@ -68,7 +69,8 @@ def fit_toxicity_model(
     docs: DataFrame, labels: DataFrame, settings: ToxicityTraining = ToxicityTraining()
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` gives a ``toxic`` of 0 or 1."""
-    chosen = stored(labelled_sample(binary_labels(labels, "toxic"), settings.max_labelled, settings.seed), "labels")
+    known = binary_labels(labels, "toxic").join(docs.select("doc_id"), "doc_id", "left_semi")
+    chosen = stored(bounded_sample(known, ["doc_id"], settings.max_labelled, settings.seed, known.count()), "labels")
     examples = stored(with_ids(id_and_text(docs), chosen).join(chosen, "doc_id"), "toxicity-examples")
     n_bytes = examples.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_shards = max(1, math.ceil(n_bytes / settings.shard_bytes))
