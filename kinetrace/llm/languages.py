@@ -65,10 +65,10 @@ class LanguageModel:
         words = plain_words(texts.take(with_letters))
         marginals, owners = self.tagger.marginals(words), owners_of(words.bounds)
         shares = np.array([np.bincount(owners, column, len(texts)) for column in marginals.T]) / np.maximum(1, words.counts)
-        names = pa.array([*self.languages, UNDETERMINED])
+        names, determined = pa.array([*self.languages, UNDETERMINED]), (words.counts > 0) & bool(self.languages)
         return {
-            "lang_pred": names.take(np.where(words.counts > 0, shares.argmax(axis=0), len(self.languages))),
-            "score": np.minimum(shares.max(axis=0), 1.0),
+            "lang_pred": names.take(np.where(determined, shares.argmax(axis=0), len(self.languages))),
+            "score": np.minimum(shares.max(axis=0), 1.0) * determined,
             "spans": _spans(words, owners, marginals.argmax(axis=1), names),
         }
 
@@ -87,11 +87,11 @@ def fit_language_model(docs: DataFrame, settings: LanguageTraining = LanguageTra
     """Learn from the ``text`` and ``lang`` of a bounded sample of ``docs``."""
     runs = _draw_runs(docs, settings).toArrow().sort_by([("lang", "ascending"), ("run", "ascending")])
     labels = runs["lang"].combine_chunks().dictionary_encode()
-    languages = labels.dictionary.to_pylist() or [UNDETERMINED]
+    languages = labels.dictionary.to_pylist()
     tagger = train_tagger(
         plain_words(runs["run"].combine_chunks()),
         labels.indices.to_numpy(),
-        len(languages),
+        max(1, len(languages)),
         epochs=settings.epochs,
         rate=settings.rate,
         switch_share=settings.switch_share,
