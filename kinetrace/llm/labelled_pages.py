@@ -51,7 +51,7 @@ class _Author:
     def prose(self, name: str, most_words: int) -> str:
         """Furniture that reads like text. Where no markup gives it away it is short, as nothing else would."""
         if not (self.marks_article or self.marks_furniture):
-            return self.part(name, f"<p>{self.words(1, 8)}</p>{self.links(2)}")
+            return self.part(name, "".join(self.random.sample([f"<p>{self.words(1, 8)}</p>", self.links(2)], 2)))
         return self.part(name, "".join(f"<p>{self.words(1, most_words)}</p>" for _ in range(self.random.randint(1, 2))))
 
     def main(self, tag: str, least: int, most: int, linked: float = 0.2) -> str:
