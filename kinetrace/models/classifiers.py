@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinetrace.functions.numeric import all_finite, finite_test
-from kinetrace.session import parallelism, task_count
+from kinetrace.operators.splits import bounded_sample
+from kinetrace.session import spread_if_small, task_count
 from kinetrace.sources.checkpoints import Checkpoints
 from kinetrace.storage import checkpointed
 
@@ -33,13 +34,16 @@ _MODEL_COLUMNS = {
 class Forest:
     """Gini trees that try the square root of the feature count per split.
 
-    Unlimited trees grow with the training data, and every scoring task receives a copy of the model.
-    ``max_depth`` keeps it to at most 2,047 nodes per tree by default. Splits fall between ``bins``
-    quantiles of a feature; MLlib's own 32 are too coarse to find a narrow gap between two classes.
+    Trees grow until their leaves are pure or reach MLlib's limit of 30 levels. They would grow with the
+    data, and every scoring task receives a copy, so they learn from a seeded sample of at most ``max_rows``
+    labelled rows. Splits fall between ``bins`` quantiles of a feature; MLlib's own 32 are too coarse to
+    find a narrow gap between two classes.
     """
 
     trees: int = 100
-    max_depth: int = 10
+    max_depth: int = 30
+    max_rows: int = 500_000
+    features_per_split: str = "sqrt"
     bins: int = 64
     seed: int = 42
     least_rows_per_task: int = 1000
@@ -52,7 +56,7 @@ class Forest:
             maxBins=self.bins,
             cacheNodeIds=True,
             impurity="gini",
-            featureSubsetStrategy="sqrt",
+            featureSubsetStrategy=self.features_per_split,
             seed=self.seed,
             **_MODEL_COLUMNS,
         )
@@ -63,12 +67,13 @@ class Forest:
 class Perceptron:
     """A perceptron fitted by L-BFGS.
 
-    MLlib's has sigmoid units and no weight penalty. So its inputs are centred, though not rescaled,
-    which would blow small noisy features up, and the limit on ``iterations`` keeps it from overfitting.
+    MLlib's has sigmoid units, which saturate far from zero, so the inputs are centred. It learns from a
+    seeded sample of at most ``max_rows`` labelled rows.
     """
 
     hidden: Sequence[int] = (14, 3)
-    iterations: int = 50
+    iterations: int = 200
+    max_rows: int = 2_000_000
     tolerance: float = 1e-4
     seed: int = 42
     least_rows_per_task: int = 20_000
@@ -117,9 +122,7 @@ class Classifier:
 
     def predict(self, rows: DataFrame, name: str = "prediction", probabilities: bool = False) -> DataFrame:
         """Add the most probable class as ``name``, the earliest on ties, and optionally each ``p_<class>``."""
-        # Scoring costs far more per row than a shuffle, and the rows may come from a few small files.
-        spread = rows.repartition(parallelism(rows.sparkSession))
-        scored = self.model.transform(_with_inputs(spread, self.features))
+        scored = self.model.transform(_with_inputs(spread_if_small(rows), self.features))
         shares = vector_to_array(F.col("_probabilities"))
         per_class = [shares[code].alias(f"p_{label}") for code, label in enumerate(self.classes) if probabilities]
         return scored.select(*rows.columns, *per_class, F.col("_prediction").alias(name))
@@ -155,8 +158,10 @@ def fit(
     code = F.array_position(F.lit(classes), F.col(label)).cast("double") - 1
     # Spark 4.1 can't send a two-class forest to tasks once the session has used an Observation, so declare three.
     known_classes = {"ml_attr": {"type": "nominal", "num_vals": max(3, len(classes))}}
-    examples = labelled.select(*features, code.alias("_class", metadata=known_classes))
-    tasks = task_count(rows.sparkSession, sum(sizes.values()), method.least_rows_per_task)
+    n_rows = sum(sizes.values())
+    sample = bounded_sample(labelled, labelled.columns, method.max_rows, method.seed, n_rows)
+    examples = sample.select(*features, code.alias("_class", metadata=known_classes))
+    tasks = task_count(rows.sparkSession, min(n_rows, method.max_rows), method.least_rows_per_task)
     stages = [
         _assembler(features),
         *method.estimators(len(features), len(classes)),

@@ -21,6 +21,9 @@ DEFAULT_SETTINGS = {
     "smoothingRows": 524_288,
 }
 
+# By default Spark divides files into splits of at least this size.
+_LEAST_SPLIT_BYTES = 4 << 20
+
 _STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -49,6 +52,13 @@ def parallelism(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def spread_if_small(rows: DataFrame) -> DataFrame:
+    """Deal the rows to all cores if Spark's estimate of their size shows that a scan would leave some idle."""
+    cores = parallelism(rows.sparkSession)
+    estimated_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return rows.repartition(cores) if estimated_bytes < cores * _LEAST_SPLIT_BYTES else rows
+
+
 def task_count(spark: SparkSession, n_rows: int, least_rows: int, most_rows: int = 1_000_000) -> int:
     """Tasks for an iterative fit, which combines one summary per task in every pass: one per core, within limits."""
     return max(2, min(parallelism(spark), n_rows // least_rows), n_rows // most_rows)

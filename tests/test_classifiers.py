@@ -12,7 +12,7 @@ from kinetrace.queries.inspection_sql import DROP_INCOMPLETE_ROWS
 from kinetrace.queries.preparation_sql import window_features_of
 from kinetrace.schema import ACTIVITIES, PROBABILITIES, SAMPLE_FEATURES, WINDOW_FEATURES
 from kinetrace.sources.checkpoints import Checkpoints
-from tests.support import assert_same_rows, run_side_by_side, run_sql, stored_table, tuples
+from tests.support import assert_same_rows, plan_of, run_side_by_side, run_sql, stored_table, tuples
 
 LABEL_BY_PREFIX = {"wal": "walking", "run": "running", "ska": "skating"}
 
@@ -70,6 +70,30 @@ def test_a_reloaded_classifier_answers_as_the_fitted_one(spark, separable, tmp_p
     assert loaded.predict(unseen).where("prediction != activity").count() <= 5
 
 
+def test_trees_grow_as_deep_as_the_labels_need(spark):
+    bits = [f"bit_{place}" for place in range(12)]
+    columns = [f"double(getbit(id, {place})) as {name}" for place, name in enumerate(bits)]
+    # Only a test of all twelve bits tells the row without any from those with one.
+    patterns = spark.range(1 << 12).where("bit_count(id) <= 1")
+    rows = patterns.selectExpr(*columns, "if(id = 0, 'run', 'walk') as activity")
+    repeated = rows.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(5))))
+    classifier = fit(Forest(trees=1, features_per_split="all"), repeated, bits, "activity")
+    assert classifier.model.stages[1].trees[0].depth == 12
+    assert classifier.predict(rows).where("prediction != activity").count() == 0
+
+
+def test_a_forest_learns_from_a_bounded_sample_but_predicts_every_row(separable):
+    classifier = fit(Forest(trees=1, max_rows=20), separable, ["noise"], "activity")
+    assert 1 < classifier.model.stages[1].trees[0].numNodes < 2 * 20
+    assert classifier.predict(separable).where("prediction is not null").count() == 300
+
+
+def test_only_a_small_table_is_shuffled_for_scoring(spark, separable):
+    classifier = fit(Forest(trees=1), separable, ["speed"], "activity")
+    assert "Exchange" in plan_of(classifier.predict(separable))
+    assert "Exchange" not in plan_of(classifier.predict(spark.range(10**9).selectExpr("double(id) as speed")))
+
+
 def test_a_forest_learns_from_missing_features_too(separable):
     rows = separable.selectExpr("if(activity = 'run', if(id < 150, double('nan'), null), speed) as speed", "activity")
     classifier = fit(Forest(trees=5), rows, ["speed"], "activity")
