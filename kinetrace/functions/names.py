@@ -1,7 +1,7 @@
 """What file and segment names say: recording, activity and class code."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +12,10 @@ from kinetrace.schema import ACTIVITIES
 _UNUSABLE_NAME = r"^\z|^[_.]|[/:\p{Cntrl}]|(?i)\.(gz|gzip|bz2|lz4|snappy|deflate|zst|zstd|_COPYING_)\z"
 _MOST_NAME_BYTES = 240
 
+# What no file can be called.
+_IMPOSSIBLE_NAME = r"^\.{0,2}\z|[/\x00]"
+_LONGEST_NAME_BYTES = 255
+
 
 def recording_name(file_name: str = "file_name") -> Column:
     """The file name less its last extension. A name without a dot stays whole.
@@ -28,6 +32,12 @@ def activity_from_name(name: Column | str = "recording", words: Sequence[str] =
     return F.regexp_substr(name, F.lit("|".join(map(re.escape, words))))
 
 
+def activity_by_vocabulary(vocabulary: Mapping[str, str], name: str = "recording") -> Column:
+    """The activity that the name's leftmost word of ``vocabulary`` stands for; of two there, the longer counts."""
+    meanings = F.create_map(*(F.lit(text) for pair in vocabulary.items() for text in pair))
+    return F.try_element_at(meanings, activity_from_name(name, sorted(vocabulary, key=len, reverse=True)))
+
+
 def names_several_activities(name: str = "recording", words: Sequence[str] = ACTIVITIES) -> Column:
     """Whether at least two different ``words`` occur in the name."""
     return sum(F.contains(name, F.lit(word)).cast("int") for word in words) > 1
@@ -54,11 +64,21 @@ def class_name(code: Column | str) -> Column:
     return F.get(F.lit(list(ACTIVITIES)), code)
 
 
+def hashed_name(name: str) -> Column:
+    """A stand-in for a name that can't be used as it is."""
+    return F.concat(F.sha2(name, 256), F.lit(".csv"))
+
+
+def is_impossible_name(name: str) -> Column:
+    """Whether no file system has such a name: it is empty, too long, a mere dot or two, or holds a slash."""
+    return F.col(name).rlike(_IMPOSSIBLE_NAME) | (F.octet_length(name) > _LONGEST_NAME_BYTES)
+
+
 def storable_name(name: str) -> Column:
-    """A name from the data as a file or folder name: itself if it can be one, else its hash as a ``.csv`` name."""
+    """A name from the data as one that Spark can write and read: itself, or else its ``hashed_name``."""
     escaped_bytes = F.octet_length(name) + 2 * F.regexp_count(name, F.lit(r"[\p{Punct}&&[^-_.,()]]"))
     unusable = F.col(name).rlike(_UNUSABLE_NAME) | (escaped_bytes > _MOST_NAME_BYTES)
-    return F.when(unusable, F.concat(F.sha2(name, 256), F.lit(".csv"))).otherwise(F.col(name))
+    return F.when(unusable, hashed_name(name)).otherwise(F.col(name))
 
 
 def name_on_disk(listed_name: Column | str) -> Column:

@@ -1,19 +1,30 @@
 """Labelling: copy hand-sorted CSV exports with a label column appended."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinetrace.functions.names import name_on_disk, storable_name
+from kinetrace.functions.names import hashed_name, is_impossible_name
 from kinetrace.schema import FILE_KEY
-from kinetrace.sources.headed import CSV_SUFFIX, label_lines, parse_exports
-from kinetrace.sources.lines import hide_line_breaks, read_lines, restore_line_breaks, with_line_numbers
-from kinetrace.sources.named_files import write_files
+from kinetrace.sources.headed import CSV_SUFFIX, LABEL_HEADER, append_column, label_lines, parse_exports
+from kinetrace.sources.lines import hide_line_breaks, restore_line_breaks
+from kinetrace.sources.named_files import read_files, write_files
 from kinetrace.storage import checkpointed, stored
 
+log = logging.getLogger(__name__)
+
+MOST_NAMES_LOGGED = 20
+
 
 def _labelled_by_folder(lines: DataFrame) -> DataFrame:
-    path = F.concat_ws("/", *map(storable_name, FILE_KEY))
-    return checkpointed(label_lines(lines, F.col("folder")).withColumn("path", path))
+    """The labelled lines with the ``path`` of their copy. Only a name that no file can have is replaced."""
+    parts = [F.when(is_impossible_name(name), hashed_name(name)).otherwise(F.col(name)) for name in FILE_KEY]
+    labelled = checkpointed(label_lines(lines, F.col("folder")).withColumn("path", F.concat_ws("/", *parts)))
+    renamed = labelled.where("line_no = 1").where(F.col("path") != F.concat_ws("/", *FILE_KEY))
+    for folder, file_name, path in renamed.select(*FILE_KEY, "path").take(MOST_NAMES_LOGGED):
+        log.warning("no file can be called %.300r in %.300r; its copy is %s", file_name, folder, path)
+    return labelled
 
 
 def label_sorted_folders(lines: DataFrame, output_folder: str) -> DataFrame:
@@ -25,8 +36,8 @@ def label_sorted_folders(lines: DataFrame, output_folder: str) -> DataFrame:
 
 def label_folder(spark: SparkSession, input_folder: str, output_folder: str, label: str) -> int:
     """Copy every ``.csv`` file under its own name, with ``label`` on each row; return how many there were."""
-    labelled = label_lines(read_lines(spark, input_folder, suffix=CSV_SUFFIX), F.lit(label))
-    return write_files(labelled.withColumn("path", name_on_disk("file_name")), output_folder)
+    lines = read_files(spark, input_folder, CSV_SUFFIX)
+    return write_files(append_column(lines, LABEL_HEADER, F.lit(label)), output_folder)
 
 
 def label_and_read_back(lines: DataFrame, output_folder: str) -> DataFrame:
@@ -37,8 +48,6 @@ def label_and_read_back(lines: DataFrame, output_folder: str) -> DataFrame:
     """
     written = _labelled_by_folder(lines)
     write_files(hide_line_breaks(written, "line_text"), output_folder)
-    copies = read_lines(lines.sparkSession, output_folder, suffix=CSV_SUFFIX, subfolders=True)
-    path = name_on_disk(F.concat_ws("/", F.substring_index("folder", "/", -1), "file_name")).alias("path")
-    numbered = with_line_numbers(copies.select(path, "line_id", "line_text"), ["path"])
-    traced = stored(written.drop("line_text").join(numbered.drop("line_id"), ["path", "line_no"]), "copies")
+    copies = read_files(lines.sparkSession, output_folder, CSV_SUFFIX, subfolders=True)
+    traced = stored(written.drop("line_text").join(copies, ["path", "line_no"]), "copies")
     return parse_exports(restore_line_breaks(traced, "line_text")).withColumnRenamed("line_id", "sample_id")

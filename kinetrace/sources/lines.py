@@ -4,29 +4,52 @@ All parsers take such a table, so they serve folders of files, streams of files
 alike. ``line_id`` is unique and rises within a file.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinetrace.operators.groups import row_count, with_running
+from kinetrace.operators.groups import BEFORE_ROW, join_lookup, row_count, total, with_running
+from kinetrace.storage import hadoop_path, stored
 
 # Line breaks and the byte order mark, and three code points that Unicode reserves for a program's own use.
 _LINE_HAZARDS, _STAND_INS = "\n\r\ufeff", "\ufdd0\ufdd1\ufdd2"
 
 
 def with_provenance(text: DataFrame) -> DataFrame:
-    """Tag the rows of a text scan with their folder and file, as listed: a space reads ``%20``."""
+    """Tag the rows of a text scan with their folder and file, as listed: a space reads ``%20``.
+
+    Until ``with_line_ids``, ``line_id`` only names the split of the file that the line was read from.
+    """
     return text.selectExpr(
         "left(_metadata.file_path, length(_metadata.file_path) - length(_metadata.file_name) - 1) as folder",
         "_metadata.file_name as file_name",
         "value as line_text",
+        "struct(_metadata.file_path as path, _metadata.file_block_start as start) as line_id",
+    )
+
+
+def with_line_ids(scanned: DataFrame) -> DataFrame:
+    """Store freshly scanned rows, and set ``line_id`` to their place in the order of paths and of lines.
+
+    Spark's own numbers follow its division of the files, which changes with the cores at hand. They are
+    drawn once, as the rows are stored, and each split's are then shifted to follow the split before it.
+    """
+    numbered = scanned.withColumns(
+        {"_path": F.col("line_id.path"), "_start": F.col("line_id.start"), "line_id": F.monotonically_increasing_id()}
     )
+    rows, split = stored(numbered, "lines"), ["_path", "_start"]
+    splits = rows.groupBy(*split).agg(F.min("line_id").alias("first"), F.count("*").alias("n"), F.lit(0).alias("one"))
+    placed = with_running(stored(splits, "splits"), ["one"], split, before=total("n").over(BEFORE_ROW))
+    shifts = placed.selectExpr(*split, "coalesce(before, 0) - first as _shift")
+    shifted = join_lookup(rows, shifts, split, "line_id", "inner").withColumn("line_id", F.expr("line_id + _shift"))
+    return shifted.select(scanned.columns)
 
 
-def with_line_ids(lines: DataFrame) -> DataFrame:
-    """Identify freshly scanned lines. Spark reads a file's splits in order, so the ids rise within it."""
-    return lines.withColumn("line_id", F.monotonically_increasing_id())
+def folder_within(spark: SparkSession, root: str) -> Column:
+    """The listed ``folder`` of a line relative to ``root``; empty for the files directly in it."""
+    listed_root = hadoop_path(spark, root)[1].toUri().getRawPath()
+    return F.regexp_replace("folder", rf"^[^/]*(?://[^/]*)?(?:/[^/]*){{0,{listed_root.count('/')}}}/?", "")
 
 
 def with_line_numbers(lines: DataFrame, file_key: Sequence[str]) -> DataFrame:
@@ -34,10 +57,19 @@ def with_line_numbers(lines: DataFrame, file_key: Sequence[str]) -> DataFrame:
     return with_running(lines, file_key, ["line_id"], line_no=row_count())
 
 
-def read_lines(spark: SparkSession, *paths: str, suffix: str = "", subfolders: bool = False) -> DataFrame:
-    """The lines of single files, or of the files in folders, whose names end in ``suffix``."""
+def read_lines(
+    spark: SparkSession,
+    *paths: str,
+    suffix: str = "",
+    subfolders: bool = False,
+    parse: Callable[[DataFrame], DataFrame] = lambda lines: lines,
+) -> DataFrame:
+    """The lines of single files, or of the files in folders, whose names end in ``suffix``; read once and stored.
+
+    ``parse`` may filter and rework the lines one by one before they are stored. It must pass ``line_id`` on.
+    """
     text = spark.read.text(list(paths), pathGlobFilter=f"*{suffix}", recursiveFileLookup=subfolders)
-    return with_line_ids(with_provenance(text))
+    return with_line_ids(parse(with_provenance(text)))
 
 
 def _swap(rows: DataFrame, columns: Sequence[str], old: str, new: str) -> DataFrame:

@@ -1,6 +1,7 @@
-"""Writing tables of lines as files under their own names."""
+"""Files under their own names, which Spark's writers don't keep and its readers don't always accept."""
 
 import posixpath
+import re
 import uuid
 from collections.abc import Iterator
 from itertools import groupby
@@ -9,14 +10,17 @@ from operator import itemgetter
 import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinetrace.functions.names import name_on_disk, storable_name
 from kinetrace.operators.groups import join_lookup
-from kinetrace.session import parallelism
-from kinetrace.sources.lines import hide_line_breaks, with_line_numbers
-from kinetrace.storage import checkpointed, make_folder, scratch_path
+from kinetrace.session import local_table, parallelism
+from kinetrace.sources.lines import folder_within, hide_line_breaks, read_lines, with_line_numbers
+from kinetrace.storage import checkpointed, hadoop_path, make_folder, scratch_path
+
+# Spark's readers skip whatever starts with an underscore or a dot, and can't open a path with a colon.
+_HIDDEN_FROM_SPARK = r"(^|/)[_.]|:"
 
 
 def _open_folder(location: str) -> tuple[fs.FileSystem, str]:
@@ -27,6 +31,46 @@ def _open_folder(location: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")
 
 
+def read_files(spark: SparkSession, folder: str, suffix: str, subfolders: bool = False) -> DataFrame:
+    """The lines (``path, line_no, line_text``) of every file whose name ends in ``suffix``, whatever it starts with.
+
+    ``path`` is the file's real name, relative to ``folder``. Tasks first copy the files that Spark wouldn't
+    read to scratch space, under numbers.
+    """
+
+    def with_path(lines: DataFrame) -> DataFrame:
+        path = name_on_disk(F.concat_ws("/", F.nullif(folder_within(spark, folder), F.lit("")), "file_name"))
+        return lines.select(path.alias("path"), "line_id", "line_text").where(~F.col("path").rlike(_HIDDEN_FROM_SPARK))
+
+    lines = read_lines(spark, folder, suffix=suffix, subfolders=subfolders, parse=with_path)
+    source = hadoop_path(spark, folder)[1].toString()
+    files, root = _open_folder(source)
+    listed = files.get_file_info(fs.FileSelector(root, recursive=subfolders))
+    paths = [posixpath.relpath(entry.path, root) for entry in listed if entry.is_file and entry.path.endswith(suffix)]
+    if hidden := [path for path in paths if re.search(_HIDDEN_FROM_SPARK, path)]:
+        lines = lines.unionByName(_read_through_copies(spark, source, hidden))
+    return with_line_numbers(lines, ["path"]).drop("line_id")
+
+
+def _read_through_copies(spark: SparkSession, source: str, paths: list[str]) -> DataFrame:
+    staging = make_folder(spark, scratch_path(spark, "renamed"))
+    numbered = [(str(number), path) for number, path in enumerate(paths)]
+    names = local_table(spark, numbered, "file_name string, path string")
+
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (originals, source_root), (copies, root) = _open_folder(source), _open_folder(staging)
+        for batch in batches:
+            for name, path in zip(*batch.to_pydict().values(), strict=True):
+                draft = f"{root}/.draft-{uuid.uuid4().hex}"
+                fs.copy_files(f"{source_root}/{path}", draft, originals, copies)
+                copies.move(draft, f"{root}/{name}")
+            yield batch
+
+    copied = checkpointed(names.repartition(parallelism(spark)).mapInArrow(copy, names.schema))
+    lines = join_lookup(read_lines(spark, staging), copied, ["file_name"], "line_id", "inner")
+    return lines.drop("folder", "file_name")
+
+
 def write_files(lines: DataFrame, folder: str) -> int:
     """Write lines (``path, line_no, line_text``) into files under their own names; return how many.
 

@@ -26,9 +26,9 @@ def parse_readings(lines: DataFrame) -> DataFrame:
     return with_numbers(with_cells(lines.where(~_is_blank())), _BY_POSITION).drop("line_text", "cells")
 
 
-def numbered_readings(lines: DataFrame, within: str) -> DataFrame:
-    """``parse_readings``, with ``row_index`` counting from 1 for each value of the column ``within``."""
-    return parse_readings(with_running(lines.where(~_is_blank()), [within], ["line_id"], row_index=row_count()))
+def numbered_readings(lines: DataFrame, *within: str) -> DataFrame:
+    """``parse_readings``, with ``row_index`` counting from 1 for each value of the columns ``within``."""
+    return parse_readings(with_running(lines.where(~_is_blank()), within, ["line_id"], row_index=row_count()))
 
 
 def scan_recordings(lines: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def as_samples(lines: DataFrame) -> DataFrame:
 
 def read_recordings(spark: SparkSession, folder: str) -> DataFrame:
     """The raw samples of every file in ``folder``."""
-    return as_samples(read_lines(spark, folder))
+    return read_lines(spark, folder, parse=parse_readings).withColumnRenamed("line_id", "sample_id")
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
