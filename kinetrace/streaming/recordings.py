@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinetrace.operators.cleaning import DEFAULT_RULES, CleaningRules, assign_windows
@@ -16,16 +16,17 @@ from kinetrace.operators.segments import (
     sessionize,
     with_segment_clock,
 )
-from kinetrace.schema import AXES, READINGS, TIME_ORDER
-from kinetrace.sources.lines import with_line_ids, with_provenance
+from kinetrace.schema import AXES, FILE_KEY, READINGS, TIME_ORDER
+from kinetrace.sources.lines import folder_within, with_line_ids, with_provenance
 from kinetrace.sources.recordings import numbered_readings
 from kinetrace.storage import checkpointed
 from kinetrace.streaming.tables import KeyedTable, LiveTable
 
 
 def arriving_lines(spark: SparkSession, inbox: str) -> DataFrame:
-    """The lines of the files that land, whole, anywhere under ``inbox``, as a stream."""
-    return with_provenance(spark.readStream.text(inbox, recursiveFileLookup=True))
+    """The lines of the files that land, whole, anywhere under ``inbox``, as a stream; ``folder`` is relative to it."""
+    lines = with_provenance(spark.readStream.text(inbox, recursiveFileLookup=True))
+    return lines.withColumn("folder", folder_within(spark, inbox))
 
 
 @dataclass(frozen=True)
@@ -33,7 +34,7 @@ class SampleTable(LiveTable):
     """The typed samples of ``arriving_lines``, numbered within their file."""
 
     def rows_to_store(self, batch: DataFrame, batch_no: int) -> DataFrame:
-        return numbered_readings(with_line_ids(batch), "file_name").select("file_name", "row_index", *READINGS)
+        return numbered_readings(with_line_ids(batch), *FILE_KEY).select(*FILE_KEY, "row_index", *READINGS)
 
 
 @dataclass(frozen=True)
@@ -68,7 +69,7 @@ class SegmentTable(KeyedTable):
     def replacements(self, batch: DataFrame, touched: DataFrame, batch_no: int) -> DataFrame:
         spans = movement_spans(batch, self.rules.gap_s, SPAN_FACTS)
         if self.has_batches():
-            spans = spans.union(self.keyed_rows().join(touched, "recording", "semi").select(spans.columns))
+            spans = spans.union(self.rows_of(touched).select(spans.columns))
         return merge_spans(spans, self.rules.gap_s)
 
     def read(self) -> DataFrame:
@@ -90,7 +91,8 @@ class WindowTable(KeyedTable):
 
     One late sample can join two segments and so shift every later window of its recording, but never
     an earlier one. A batch therefore redoes each recording that it touches from the last window that
-    ends before its earliest new sample. If uploads come in order, a long recording is never read again.
+    ends before its earliest new sample. If uploads come in order, old samples are never read again
+    and old windows never written again.
     """
 
     scale: DataFrame | None = None
@@ -104,23 +106,19 @@ class WindowTable(KeyedTable):
 
     def replacements(self, batch: DataFrame, touched: DataFrame, batch_no: int) -> DataFrame:
         # A recording without a settled window is redone from an imagined one before all of its samples.
-        from_the_start = touched.selectExpr(
+        anchors = touched.selectExpr(
             "recording",
             "double('-inf') as last_s",
             "0L as segment",
             "-1L as window_index",
             "double(null) as segment_start",
         )
-        if not self.has_batches():
-            return self._windows_after(from_the_start, batch, batch_no)
-        settled = (
-            self.keyed_rows()
-            .join(touched, "recording")
-            .where(self.rules.windows_in("(earliest_s - segment_start)") > F.col("window_index"))
-            .drop("earliest_s", "latest_s")
-        )
-        anchors = from_the_start.union(settled.select(from_the_start.columns))
-        return settled.unionByName(self._windows_after(anchors, batch, batch_no))
+        if self.has_batches():
+            anchors = anchors.union(self.rows_of(touched).where(~self.is_outdated()).select(anchors.columns))
+        return self._windows_after(anchors, batch, batch_no)
+
+    def is_outdated(self) -> Column:
+        return self.rules.windows_in("(earliest_s - segment_start)") <= F.col("window_index")
 
     def _windows_after(self, anchors: DataFrame, batch: DataFrame, batch_no: int) -> DataFrame:
         """The windows that follow each recording's last anchor, whose segment the first samples continue."""

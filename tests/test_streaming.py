@@ -15,7 +15,7 @@ from kinetrace.streaming import tables
 from kinetrace.streaming.predictions import EpochMetricsTable, FramePredictionTable
 from kinetrace.streaming.recordings import AxisStatisticsTable, SampleTable, SegmentTable, WindowTable, arriving_lines
 from kinetrace.streaming.replay import replay_rows
-from tests.support import assert_same_rows, cleaned_samples, raw_samples, tuples
+from tests.support import assert_same_rows, cleaned_samples, plan_of, raw_samples, tuples
 
 TWO_SECONDS = CleaningRules(window_s=2)
 
@@ -55,11 +55,11 @@ def test_a_late_sample_joins_two_segments(spark, tmp_path, late_uploads, any_blo
     assert found == [(0, "walk", 0, 6.5, 13), (12, "walk", 15, 17.5, 6), (18, "run", 0, 2.5, 6)]
 
 
-@pytest.mark.parametrize("versions_per_snapshot", [32, 2])
+@pytest.mark.parametrize("versions_per_merge", [32, 2])
 def test_each_load_leaves_the_windows_of_one_run_over_everything(
-    spark, tmp_path, late_uploads, monkeypatch, versions_per_snapshot
+    spark, tmp_path, late_uploads, monkeypatch, versions_per_merge
 ):
-    monkeypatch.setattr(tables, "VERSIONS_PER_SNAPSHOT", versions_per_snapshot)
+    monkeypatch.setattr(tables, "VERSIONS_PER_MERGE", versions_per_merge)
     samples, load = late_uploads
     table = WindowTable(spark, str(tmp_path), rules=TWO_SECONDS)
     assert not table.has_batches()
@@ -70,7 +70,8 @@ def test_each_load_leaves_the_windows_of_one_run_over_everything(
     assert ("walk", 2) not in tuples(table.read(), "recording", "segment")
 
 
-def test_windows_stay_right_when_some_uploads_are_late(spark, tmp_path, any_block_size):
+def test_windows_stay_right_when_some_uploads_are_late(spark, tmp_path, monkeypatch, any_block_size):
+    monkeypatch.setattr(tables, "VERSIONS_PER_MERGE", 2)
     random = np.random.default_rng(3)
     times = np.cumsum(random.choice([0, 0.1, 0.25, 0.5, 0.95, 3], size=(8, 150), p=[0.1, 0.2, 0.3, 0.3, 0.08, 0.02]), 1)
     rows = [
@@ -91,7 +92,19 @@ def test_uploads_in_order_leave_old_samples_unread(spark, tmp_path):
         table.upsert(samples.where(f"sample_id div 20 = {load_no}"), load_no)
     third = table.rows_to_store(table.prepare(samples.where("sample_id >= 40")), 2)
     assert {int(path.split("/inputs/")[1][:10]) for path in third.inputFiles() if "/inputs/" in path} == {1, 2}
-    assert tuples(third, "window_index") == [(index,) for index in range(14)]
+    assert tuples(third, "window_index") == [(index,) for index in range(9, 14)]
+
+
+def test_a_load_writes_only_the_windows_that_it_changes(spark, tmp_path):
+    samples = raw_samples(spark, [{"time_s": step / 2} for step in range(200)])
+    table = WindowTable(spark, str(tmp_path), rules=TWO_SECONDS)
+    for load_no in range(10):
+        table.upsert(samples.where(f"sample_id div 20 = {load_no}"), load_no)
+    written = Versions(spark, f"{tmp_path}/rows")
+    assert written.read([1]).count() == written.read([9]).count() == 5
+    assert tuples(table.read(), "window_index") == [(index,) for index in range(49)]
+    assert {int(path.split("/rows/")[1][:10]) for path in table.read().inputFiles() if "/rows/" in path} == {7, 8, 9}
+    assert "EqualTo(_bucket," in plan_of(table.rows_of(local_table(spark, [("walk",)], "recording string")))
 
 
 def test_a_load_that_was_skipped_cannot_follow_later_ones(spark, tmp_path, late_uploads):
@@ -115,6 +128,17 @@ def test_files_are_ingested_exactly_once_across_a_stop(spark, tmp_path, monkeypa
     assert tuples(table.read(), "file_name", "row_index", "time_s") == expected
 
 
+@pytest.mark.parametrize("batches", [1, 2])
+def test_equal_names_in_different_subfolders_stay_apart(spark, tmp_path, batches):
+    inbox, table = tmp_path / "in box", SampleTable(spark, str(tmp_path / "table"))
+    for folder in ("a", "b/c"):
+        (inbox / folder).mkdir(parents=True)
+        (inbox / folder / "walk.csv").write_text("1\n2\n")
+        if batches == 2 or folder != "a":
+            catch_up(table, arriving_lines(spark, str(inbox)))
+    assert tuples(table.read(), "folder", "row_index") == [("a", 1), ("a", 2), ("b/c", 1), ("b/c", 2)]
+
+
 @pytest.mark.parametrize("after_commit", [False, True])
 def test_rows_sent_again_count_once_across_a_stop(spark, tmp_path, monkeypatch, after_commit):
     ddl = "output_id bigint, run_id bigint, epoch_no int, split string, batch_no int, label int, logits array<float>"
