@@ -2,6 +2,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from kinetrace.models import shards
 from kinetrace.models.head import Head
@@ -16,9 +17,11 @@ from kinetrace.schema import ACTIVITIES, AXES, CHANNELS, PROBABILITIES
 from kinetrace.session import local_table
 from kinetrace.sources.versions import Versions
 from tests import brute_force
-from tests.support import cleaned_samples, stored_table, tuples
+from tests.support import cleaned_samples, run_side_by_side, stored_table, tuples
 
-SMALL = TrainingSettings(Framing(CHANNELS[:3], 16), latent_size=2, epochs=40, batch_size=2, score_train_every=1)
+SMALL = TrainingSettings(
+    Framing(CHANNELS[:3], 16), latent_size=2, epochs=40, batch_size=2, shard_frames=8, score_train_every=1
+)
 
 
 @pytest.fixture(scope="module")
@@ -125,8 +128,7 @@ def test_reported_losses_are_those_of_the_averaged_model(spark):
 
 
 def test_many_shards_per_task_and_a_deep_sum_learn_the_same(spark, monkeypatch):
-    monkeypatch.setattr(shards, "LOCAL_STEPS", 2)
-    frames, settings = small_frames(spark, 90), replace(SMALL, epochs=3)
+    frames, settings = small_frames(spark, 96), replace(SMALL, epochs=3, shard_frames=4)
     flat = Training(frames, settings).run()
     monkeypatch.setattr(shards, "FAN_IN", 2)
     monkeypatch.setattr(shards, "parallelism", lambda spark: 5)
@@ -136,6 +138,31 @@ def test_many_shards_per_task_and_a_deep_sum_learn_the_same(spark, monkeypatch):
         np.testing.assert_allclose(deep.weights[name], tensor, atol=1e-4)
 
 
+@pytest.mark.parametrize(("interval", "expected"), [(1, [1, 2, 3, 4, 5]), (2, [2, 3, 4, 5])])
+def test_averagings_and_pauses_do_not_depend_on_the_size_of_the_table(spark, monkeypatch, interval, expected):
+    train, averaged_after = shards.Shards.train, []
+
+    def recorded(dealt, state, epochs, settings):
+        averaged_after.append(epochs.stop)
+        return train(dealt, state, epochs, settings)
+
+    monkeypatch.setattr(shards.Shards, "train", recorded)
+    for n_train in (4, 400):
+        training = Training(small_frames(spark, n_train), replace(SMALL, epochs=5, epochs_per_averaging=interval))
+        assert len(training.run(until_epoch=3).epochs_done) == 3
+        training.run()
+    assert averaged_after == expected * 2
+
+
+def test_steps_without_a_finite_gradient_are_counted_and_reported(spark, caplog):
+    spoiled = "if(frame_index = 0, transform(values, steps -> transform(steps, step -> float('nan'))), values)"
+    frames = small_frames(spark, 6).withColumn("values", F.expr(spoiled))
+    training = Training(frames, replace(SMALL, epochs=2)).run()
+    assert tuples(training.history(), "epoch_no", "skipped_steps") == [(0, 1), (1, 1)]
+    assert "epoch 1 skipped 1 steps" in caplog.text
+    assert np.isfinite(training.weights["enc1.weight"]).all()
+
+
 def test_test_frames_do_not_affect_the_weights(spark):
     few, many = (Training(small_frames(spark, 6, n_test), replace(SMALL, epochs=2)).run() for n_test in (0, 9))
     np.testing.assert_array_equal(few.weights["enc1.weight"], many.weights["enc1.weight"])
@@ -155,6 +182,25 @@ def test_a_head_fitted_on_one_class_is_finite_and_certain(spark):
     assert np.argmax(head.weight @ [0.3, 1] + head.bias) == 1
 
 
+def test_the_learning_curve_scores_the_head_of_every_epoch(spark):
+    random = np.random.default_rng(2)
+    labels, splits = random.integers(3, size=90), np.array(["train", "train", "test"] * 30)
+    codes = random.normal(size=(90, 2)) + 2 * np.eye(3, 2)[labels]
+    ddl = "mu array<double>, label int, split string"
+    rows = local_table(spark, zip(codes.tolist(), labels.tolist(), splits.tolist(), strict=True), ddl)
+    head = Head.fit(rows.where("split = 'train'").union(local_table(spark, [([np.nan, 0.0], 0, "train")], ddl)), 2)
+    curve = head.learning_curve(rows).orderBy("epoch_no").toPandas()
+    assert head.n_unusable == 1
+    assert len(curve) == len(head.epochs) > 2
+    assert curve.train_loss.is_monotonic_decreasing
+    for epoch, then in enumerate(head.epochs):
+        logits = codes @ then.weight.T + then.bias
+        losses = np.log(np.exp(logits).sum(axis=1)) - logits[np.arange(90), labels]
+        for split in ("train", "test"):
+            expected = [figure[splits == split].mean() for figure in (losses, logits.argmax(axis=1) == labels)]
+            assert curve.loc[epoch, [f"{split}_loss", f"{split}_accuracy"]].tolist() == pytest.approx(expected)
+
+
 def test_the_head_reaches_the_least_cross_entropy(spark, data_dir):
     head = training_logs.fit_latent_classifier(spark, data_dir).orderBy("label").toPandas()
     log = stored_table(data_dir, "frame_outputs").drop_duplicates("output_id").dropna(subset=["mu", "label"])
@@ -174,8 +220,20 @@ def test_the_head_reaches_the_least_cross_entropy(spark, data_dir):
     assert losses[0] - min(losses) < 1e-4
 
 
-def test_the_trained_autoencoder_gets_most_of_the_way_to_its_floor(spark, data_dir, stored_frames):
-    rows = sequences.fit_frame_autoencoder(spark, data_dir).toPandas()
+@pytest.fixture(scope="module")
+def trained(spark, data_dir):
+    training_queries = [
+        sequences.recordings_to_frame_predictions,
+        sequences.resume_autoencoder_training,
+        sequences.fit_frame_autoencoder,
+        sequences.classify_sequences,
+    ]
+    results = run_side_by_side(spark, data_dir, training_queries)
+    return lambda query: results[query].result().to_pandas()
+
+
+def test_the_trained_autoencoder_gets_most_of_the_way_to_its_floor(trained, stored_frames):
+    rows = trained(sequences.fit_frame_autoencoder)
     values = np.stack([stored_frames[key] for key in zip(rows.filename, rows.frame_index, strict=True)])
     rows["floor"] = np.mean((values - values.clip(-1, 1)) ** 2, axis=(1, 2))
     rows["all_zero"] = np.mean(values**2, axis=(1, 2))
@@ -186,8 +244,8 @@ def test_the_trained_autoencoder_gets_most_of_the_way_to_its_floor(spark, data_d
     assert means.mse["test"] < means.all_zero["test"]
 
 
-def test_stored_frames_train_on_after_a_stop(spark, data_dir):
-    history = sequences.resume_autoencoder_training(spark, data_dir).orderBy("epoch_no").toPandas()
+def test_stored_frames_train_on_after_a_stop(trained):
+    history = trained(sequences.resume_autoencoder_training).sort_values("epoch_no", ignore_index=True)
     assert history.attempt.tolist() == [1] * 100 + [2] * 100
     np.testing.assert_allclose(history.learning_rate, 1e-5 + 0.00099 * (1 + np.cos(np.pi * np.arange(200) / 400)) / 2)
     assert history.test_loss.dropna().index.tolist() == list(range(0, 200, 10))
@@ -195,8 +253,8 @@ def test_stored_frames_train_on_after_a_stop(spark, data_dir):
 
 
 @pytest.mark.parametrize("query", [sequences.classify_sequences, sequences.recordings_to_frame_predictions])
-def test_the_sequence_model_beats_the_class_shares_on_its_train_frames(spark, data_dir, query):
-    rows = query(spark, data_dir).toPandas()
+def test_the_sequence_model_beats_the_class_shares_on_its_train_frames(trained, query):
+    rows = trained(query)
     shares, train = rows[list(PROBABILITIES)].to_numpy(), rows[rows.split == "train"]
     assert len(train) == 3 * len(rows) // 5
     np.testing.assert_allclose(shares.sum(axis=1), 1)
@@ -222,12 +280,21 @@ def test_the_channel_set_that_carries_the_signal_wins(gaits):
     scores = experiments.compare_channel_sets(gaits, settings=settings).toPandas().set_index(["channel_set", "split"])
     assert scores.n_frames["smoothed"].to_dict() == scores.n_frames["unsmoothed"].to_dict() == {"train": 36, "test": 24}
     assert scores.accuracy["smoothed", "test"] == 1 > scores.accuracy["unsmoothed", "test"]
+    assert scores.accuracy["unsmoothed", "train"] <= scores.majority_share["unsmoothed", "train"] + 0.15
+
+
+def test_tuning_trains_every_setting_in_full_and_on_short_segments_too(gaits):
+    short = gaits.where("filename = 'gait_0' and time_s < 0.1").withColumn("filename", F.lit("short_0"))
+    settings = replace(experiments.EXPERIMENT_SETTINGS, epochs=4)
+    ranking = experiments.tune_sequence_model(gaits.union(short), (8, 16), (2,), (8,), settings)
+    assert tuples(ranking, "frame_length", "epochs", "n_train") == [(8, 4, 9 * 8 + 1), (16, 4, 9 * 4)]
 
 
-def test_tuning_gives_the_best_settings_the_most_epochs(gaits):
+def test_halving_gives_the_best_settings_the_most_epochs(gaits):
     settings = replace(experiments.EXPERIMENT_SETTINGS, epochs=100)
-    ranking = experiments.tune_sequence_model(gaits, (8, 16), (2, 4), (8,), settings).orderBy("place").toPandas()
+    ranking = experiments.tune_sequence_model(gaits, (8, 16), (2, 4), (8,), settings, halving=True)
+    ranking = ranking.orderBy("place").toPandas()
     assert len(ranking.drop_duplicates(["frame_length", "latent_size"])) == 4
-    assert ranking.epochs.tolist() == [100, 40, 20, 20]
+    assert ranking.epochs.tolist() == [100, 30, 10, 10]
     assert ranking.test_accuracy[0] == 1
     assert set(ranking.n_train * ranking.frame_length) == {9 * 64}
