@@ -4,7 +4,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from kinetrace.operators.local_lines import BinnedLines, ExactLines, robust_fit
+from kinetrace.operators.local_lines import SampledLines, ExactLines, robust_fit
 from kinetrace.operators.smoothing import smooth_axes
 from kinetrace.queries import preparation
 from kinetrace.queries.preparation_sql import ASSIGN_WINDOWS, CLEAN_SAMPLES_BEFORE_SMOOTHING
@@ -53,13 +53,13 @@ def test_running_sums_give_the_plain_fit(size, span, seed):
 
 @settings(max_examples=30, deadline=None, derandomize=True, database=None)
 @given(size=st.integers(50, 4000), span=st.integers(50, 2000), seed=st.integers(0, 1000), period=st.floats(2, 400))
-def test_binned_fit_stays_within_a_hundredth_of_the_deviation(size, span, seed, period):
+def test_sampled_fit_stays_within_a_hundredth_of_the_deviation(size, span, seed, period):
     for values in (*awkward_axes(size, seed), np.sin(2 * np.pi * np.arange(size) / period + 1)):
         positions = np.flatnonzero(np.isfinite(values))
         if len(positions):
             present = values[positions]
-            exact, binned = (robust_fit(lines(positions, span), present) for lines in (ExactLines, BinnedLines))
-            assert np.sqrt(np.mean((exact - binned) ** 2)) <= 0.01 * present.std() + 1e-6
+            exact, sampled = (robust_fit(lines(positions, span), present) for lines in (ExactLines, SampledLines))
+            assert np.sqrt(np.mean((exact - sampled) ** 2)) <= 0.01 * present.std() + 1e-6
 
 
 @pytest.mark.parametrize("most_rows", [100_000, 150], ids=["whole segments", "pieces"])
