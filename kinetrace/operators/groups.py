@@ -74,14 +74,16 @@ def _sample_places(
 ) -> tuple[pd.DataFrame, int]:
     """Sorted places of randomly drawn rows, and how many of them stand for one block.
 
-    If the table is too large for blocks of ``block_rows``, it is sampled again for larger ones.
+    If the table is too large for blocks of ``block_rows``, the first scan stops early. One full scan then
+    stores the draws, and those are thinned out so that they stand for larger blocks.
     """
     per_block = min(SAMPLES_PER_BLOCK, block_rows)
     most = MAX_CUTS * per_block
     drawn = rows.where(uniform(0, *order) < per_block / block_rows).select(F.xxhash64(*keys).alias("_group"), *order)
     sample = drawn.limit(most).toArrow()
     if sample.num_rows == most:
-        return _sample_places(rows, keys, order, 2 * max(block_rows, rows.count() // MAX_CUTS))
+        drawn = stored(drawn, "places")
+        sample = drawn.where(uniform(1, *drawn.columns) * drawn.count() < most / 2).limit(most).toArrow()
     return sample.to_pandas().sort_values(sample.column_names).set_index("_group"), per_block
 
 
@@ -127,10 +129,6 @@ class Blocks:
         """The block summaries of one group, in order."""
         return Window.partitionBy(*self.keys).orderBy(BLOCK)
 
-    def subgroups(self, *more_keys: str) -> "Blocks":
-        """The same blocks, for finer groups of rows that are already assigned."""
-        return replace(self, keys=[*self.keys, *more_keys])
-
     def assign(self, rows: DataFrame) -> DataFrame:
         """Mark each row with its block, found by binary search in its group's cuts; null if uncut."""
         if self.cuts is None:

@@ -9,15 +9,7 @@ from pyspark.sql import functions as F
 from kinetrace.functions.names import activity_from_name, names_several_activities
 from kinetrace.functions.numeric import all_finite
 from kinetrace.operators.cleaning import DEFAULT_RULES, CleaningRules
-from kinetrace.operators.groups import (
-    BEFORE_ROW,
-    WHOLE_GROUP,
-    Blocks,
-    highest,
-    row_count,
-    with_group_summary,
-    with_running,
-)
+from kinetrace.operators.groups import BEFORE_ROW, WHOLE_GROUP, highest, row_count, with_group_summary, with_running
 from kinetrace.operators.medians import median, rank_tallies
 from kinetrace.operators.segments import as_recordings, is_moving, moving_samples, null_non_finite, sessionize
 from kinetrace.schema import FILE_KEY, READINGS, WIDE_READINGS
@@ -81,12 +73,9 @@ def time_key_conflicts(samples: DataFrame) -> DataFrame:
 
 def duplicate_rows(cleaned: DataFrame, column: str = "time_s") -> DataFrame:
     """All rows whose finite value in ``column`` recurs, with its ``copies`` overall and in their segment."""
-    rows = cleaned.where(all_finite([column]))
-    blocks = Blocks.plan(rows, [column], ["sample_id"])
-    size = row_count().over(WHOLE_GROUP)
-    assigned = blocks.assign(rows)
-    repeated = blocks.accumulate(assigned, copies=size).where("copies > 1")
-    return blocks.release(blocks.subgroups("filename").accumulate(repeated, copies_in_segment=size))
+    rows, size = cleaned.where(all_finite([column])), row_count().over(WHOLE_GROUP)
+    in_segments = with_running(rows, [column, "filename"], ["sample_id"], copies_in_segment=size)
+    return with_running(in_segments, [column], ["sample_id"], copies=size).where("copies > 1")
 
 
 def sampling_rate_profile(samples: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
