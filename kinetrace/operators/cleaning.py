@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from kinetrace.functions.names import activity_from_name
 from kinetrace.functions.numeric import raw_magnitude, step_distance
+from kinetrace.operators.groups import join_lookup
 from kinetrace.operators.segments import (
     GAP_S,
     as_recordings,
@@ -17,6 +18,7 @@ from kinetrace.operators.segments import (
     sessionize,
 )
 from kinetrace.schema import SEGMENT_KEY, WINDOW_KEY
+from kinetrace.storage import checkpointed
 
 
 @dataclass(frozen=True)
@@ -66,6 +68,12 @@ def kept_samples(samples: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Da
     return assign_windows(sessionize(moving_samples(samples), rules.gap_s), rules)
 
 
+def keep_segments(sessionized: DataFrame, keys: DataFrame) -> DataFrame:
+    """The samples of the segments whose ``recording`` and ``segment`` are among ``keys``, which may repeat."""
+    listed = checkpointed(keys.select(*SEGMENT_KEY).dropna().distinct())
+    return join_lookup(sessionized, listed, SEGMENT_KEY, "sample_id", "semi").select(sessionized.columns)
+
+
 def within_magnitude_band(kept: DataFrame, lowest: float = 6, highest: float = 8) -> DataFrame:
     """An optional outlier rule: the samples whose raw ``gf_magnitude`` is in the band, ends included."""
     return kept.withColumn("gf_magnitude", raw_magnitude()).where(F.col("gf_magnitude").between(lowest, highest))

@@ -104,6 +104,13 @@ def frame_steps(frames: DataFrame, matrix: Column | str, channels: Sequence[str]
     return steps.select(*FRAME_KEY, "step", *carried, "cells.*")
 
 
+def frame_cells(frames: DataFrame, framing: Framing = DEFAULT_FRAMING) -> DataFrame:
+    """Flatten each frame channel by channel: a row per ``value``, with its ``cell`` there, ``channel`` and ``step``."""
+    cells = frames.select(*FRAME_KEY, F.posexplode(F.flatten("values")).alias("cell", "value"))
+    place = [f"int(cell div {framing.length}) as channel", f"cell % {framing.length} as step"]
+    return cells.selectExpr(*FRAME_KEY, "cell", *place, "value")
+
+
 def split_frames(frames: DataFrame, train_share: float = TRAIN_SHARE, seed: int = SPLIT_SEED) -> DataFrame:
     """The labelled frames, with ``split`` train for a random ``floor(train_share * n)`` and else test.
 

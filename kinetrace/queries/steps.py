@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinetrace.functions import names, numeric
-from kinetrace.functions.cells import append_cell
 from kinetrace.models.classifiers import with_feature_vector
 from kinetrace.operators import cleaning, features, frames, metrics, profiles, quality, scaling, segments, splits
 from kinetrace.operators.cleaning import DEFAULT_RULES
@@ -60,9 +59,8 @@ def sink_feature_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def add_constant_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every export line with its folder's name as one more cell."""
-    labelled = append_cell("line_text", F.col("folder")).alias("line_text")
-    return table(spark, data_dir, "export_lines").select("line_id", labelled)
+    """Every export line with a ``label``, the name of the folder that its file was sorted into."""
+    return table(spark, data_dir, "export_lines").withColumn("label", F.col("folder"))
 
 
 # Raw samples
@@ -126,8 +124,9 @@ def filter_long_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_listed_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The moving samples of segments that last longer than a window."""
-    return _sessionized(spark, data_dir).where(DEFAULT_RULES.is_long()).select("sample_id", *SEGMENT_KEY)
+    """The moving samples of the segments that ``filter_long_segments`` lists."""
+    kept = cleaning.keep_segments(_sessionized(spark, data_dir), filter_long_segments(spark, data_dir))
+    return kept.select("sample_id", *SEGMENT_KEY)
 
 
 def drop_partial_window(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,8 +165,8 @@ def sensor_magnitudes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def window_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The window features of the training folder alone, on its own scale, without writing them."""
-    return preparation.feature_table(table(spark, data_dir, "sensor_samples", "train"))
+    """The window features of all recordings, without writing them."""
+    return preparation.feature_table(table(spark, data_dir, "sensor_samples"))
 
 
 # Frames
@@ -191,10 +190,8 @@ def activity_ordinal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def frame_layout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of each frame's channel-first matrix, by their first and last values."""
-    matrices = frames.cut_frames(table(spark, data_dir, "cleaned_samples"))
-    channels = matrices.select(*FRAME_KEY, F.posexplode("values").alias("channel", "steps"))
-    return channels.selectExpr(*FRAME_KEY, "channel", "steps[0] as first_step", "element_at(steps, -1) as last_step")
+    """Every cell of every frame, with its place in the channel-first matrix and in the flattened vector."""
+    return frames.frame_cells(frames.cut_frames(table(spark, data_dir, "cleaned_samples")))
 
 
 def frame_split(spark: SparkSession, data_dir: str) -> DataFrame:

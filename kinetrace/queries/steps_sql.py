@@ -3,15 +3,7 @@
 from kinetrace.queries.files_sql import SCAN_JSONL
 from kinetrace.queries.inspection_sql import SEGMENT_CATALOG
 from kinetrace.queries.preparation_sql import window_features_of
-from kinetrace.queries.shared_sql import (
-    ACTIVITY,
-    CLASS_CODE,
-    FINITE_FEATURES,
-    WITH_FRAMES,
-    WITH_PREPARATION,
-    each,
-    with_cell,
-)
+from kinetrace.queries.shared_sql import ACTIVITY, CLASS_CODE, FINITE_FEATURES, WITH_FRAMES, WITH_PREPARATION, each
 from kinetrace.queries.training_logs_sql import WITH_DECISIONS
 from kinetrace.schema import AXES, CHANNELS, MAGNITUDES, READINGS, WINDOW_MEASURES
 
@@ -23,7 +15,7 @@ PROJECT_OUTPUT = f"SELECT filename, {each('avg_@', WINDOW_MEASURES)}, activity F
 SINK_FEATURE_CSV = f"""
 SELECT * REPLACE (nullif(filename, '') AS filename, nullif(activity, '') AS activity) FROM ({PROJECT_OUTPUT})
 """
-ADD_CONSTANT_LABEL = f"SELECT line_id, {with_cell('folder')} AS line_text FROM export_lines"
+ADD_CONSTANT_LABEL = "SELECT *, folder AS label FROM export_lines"
 
 RECORDING_NAME = f"{WITH_PREPARATION} SELECT DISTINCT file_name, recording FROM recordings"
 ACTIVITY_FROM_NAME = f"{WITH_PREPARATION} SELECT DISTINCT file_name, {ACTIVITY} AS activity FROM recordings"
@@ -50,16 +42,14 @@ MEAN_SAMPLING_INTERVAL = f"{WITH_PREPARATION} SELECT count(*) AS n, avg(sampling
 STEP_DISTANCE = f"{WITH_PREPARATION} SELECT sample_id, distance FROM kept"
 CENTER_AXES = f"{WITH_PREPARATION} SELECT sample_id, {each('@ - avg(@) OVER () AS @', AXES)} FROM kept"
 SENSOR_MAGNITUDES = f"{WITH_PREPARATION} SELECT sample_id, {each('@', MAGNITUDES)} FROM featured"
-WINDOW_FEATURES = window_features_of("(SELECT * FROM sensor_samples WHERE folder = 'train')")
+WINDOW_FEATURES = window_features_of("sensor_samples")
 
 SELECT_CHANNELS = f"{WITH_FRAMES} SELECT sample_id, {each('@::FLOAT AS @', CHANNELS)} FROM usable"
 GROUP_LABEL = f"{WITH_FRAMES} SELECT DISTINCT filename, label, n_frames FROM usable"
 ACTIVITY_ORDINAL = f"SELECT filename, activity || ordinal AS plot_name FROM ({SEGMENT_CATALOG}) WHERE ordinal > 0"
 FRAME_LAYOUT = f"""{WITH_FRAMES}
-SELECT filename, frame_index, unnest(range(12))::INTEGER AS channel,
-    unnest([{each("arg_min(@, step)", CHANNELS)}]) AS first_step,
-    unnest([{each("arg_max(@, step)", CHANNELS)}]) AS last_step
-FROM steps GROUP BY filename, frame_index
+SELECT filename, frame_index, channel * 512 + step AS cell, channel, step, value
+FROM (SELECT *, unnest(range(12))::INTEGER AS channel, unnest([{each("@", CHANNELS)}]) AS value FROM steps)
 """
 
 ENCODE_LABELS = f"""

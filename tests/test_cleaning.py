@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from kinetrace.functions import names
 from kinetrace.operators import cleaning, quality
-from kinetrace.operators.cleaning import CleaningRules, kept_samples
+from kinetrace.operators.cleaning import CleaningRules, keep_segments, kept_samples
 from kinetrace.operators.scaling import scaling_statistics, standardize
 from kinetrace.operators.segments import moving_samples, sessionize
 from kinetrace.plans.preparation import feature_table
 from kinetrace.session import local_table
-from tests.support import cleaned_samples, plan_of, raw_samples, table_of, tuples
+from tests.support import cleaned_samples, plan_of, raw_samples, session_settings, table_of, tuples
 
 TWO_SECONDS = CleaningRules(window_s=2)
 
@@ -136,6 +136,33 @@ def test_both_zeros_are_the_same_time(spark, any_block_size):
     assert tuples(quality.duplicate_rows(rows), "copies", "copies_in_segment") == [(12, 12)] * 12
 
 
+def test_what_is_broadcast_for_shared_times_does_not_grow_with_the_segments(spark, monkeypatch):
+    columns = ["id as sample_id", "string(id div 3) as filename", "double(id % 3 div 2) as time_s"]
+    rows = spark.range(6000).selectExpr(*columns)
+    broadcast, sides = F.broadcast, []
+    monkeypatch.setattr(F, "broadcast", lambda side: sides.append(side) or broadcast(side))
+    with session_settings(spark, {"spark.kinetrace.blockRows": 200}):
+        counted = quality.duplicate_rows(rows).groupBy("copies", "copies_in_segment").count()
+        assert tuples(counted) == [(2000, 1, 2000), (4000, 2, 4000)]
+    assert 0 < max(side.count() for side in sides) < 50
+
+
+def test_only_listed_segments_are_kept(spark):
+    rows = [{"file_name": name, "time_s": time} for name in ("walk.csv", "run.csv") for time in (0, 1, 5, 9)]
+    listed = [("walk", 0), ("walk", 0), ("run", 2), ("run", 7), (None, 1)]
+    keys = local_table(spark, listed, "recording string, segment bigint")
+    kept = keep_segments(sessionize(moving_samples(raw_samples(spark, rows))), keys)
+    assert tuples(kept, "sample_id") == [(0,), (1,), (7,)]
+
+
+def test_recordings_that_are_cut_into_blocks_are_still_shuffled_once(spark, data_dir):
+    with session_settings(spark, {"spark.kinetrace.blockRows": 1000}):
+        plan = plan_of(kept_samples(spark.read.parquet(f"{data_dir}/sensor_samples.parquet")).select("ax", "segment"))
+    assert plan.count("REPARTITION_BY_COL") == 1
+    assert plan.count("FileScan") == plan.count("GreaterThan(speed,0.0)") == 2
+    assert plan.count("ax:double") == 1
+
+
 def test_cleaning_is_one_pruned_scan_and_one_shuffle_without_python(spark, data_dir):
     kept = kept_samples(spark.read.parquet(f"{data_dir}/sensor_samples.parquet"))
     plan = plan_of(kept.groupBy("recording", "segment", "window_index").agg(F.avg("speed")))
