@@ -8,8 +8,10 @@ from dataclasses import replace
 from pyspark.sql import SparkSession
 
 from kinetrace.models.settings import DEFAULT_SETTINGS
-from kinetrace.operators.cleaning import DEFAULT_RULES, CleaningRules, kept_samples
+from kinetrace.operators.cleaning import DEFAULT_RULES, CleaningRules
+from kinetrace.operators.quality import drop_incomplete_rows, drop_rows_with_zeros
 from kinetrace.plans import labelling, preparation, sample_models, sequence_models, window_models
+from kinetrace.schema import ACTIVITIES
 from kinetrace.session import session_builder
 from kinetrace.sources.lines import read_lines
 from kinetrace.sources.recordings import read_recordings
@@ -20,14 +22,18 @@ log = logging.getLogger(__name__)
 
 def prepare(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn a folder of raw recordings into window features or cleaned samples."""
-    output = args.output or preparation.default_output_folder(args.recordings, args.window)
-    prepared = preparation.prepare_folder(spark, args.recordings, args.window, args.json, output, args.scale)
-    log.info("wrote %d rows to %s", prepared.count(), output)
+    vocabulary = {word: activity or word for word, _, activity in (entry.partition("=") for entry in args.activities)}
+    options = preparation.Options(vocabulary, args.band, args.span, args.span_fraction)
+    output = preparation.prepare_folder(
+        spark, args.recordings, args.window, args.json, args.output, args.scale, options
+    )
+    log.info("wrote %s", output)
 
 
 def save_scale(spark: SparkSession, args: argparse.Namespace) -> None:
     """Save a folder's scaling statistics, so that other folders can be prepared on the same scale."""
-    kept = kept_samples(read_recordings(spark, args.recordings), CleaningRules(args.window))
+    samples = read_recordings(spark, args.recordings)
+    kept = preparation.Options(band=args.band).usable(samples, CleaningRules(args.window))
     preparation.save_scale(kept, args.output).show()
 
 
@@ -44,12 +50,15 @@ def label(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def compare_models(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fit a forest and a perceptron on a feature folder, and predict the windows of another."""
-    window_models.compare_feature_folders(spark, args.train, args.test, args.output)
+    result = window_models.compare_feature_folders(spark, args.train, args.test, args.output)
+    if args.copies:
+        log.info("wrote %d copies", window_models.copy_with_predictions(result, args.test, args.copies))
 
 
 def classify_samples(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fit a forest on labelled exports, and label the readings of new ones."""
-    sample_models.classify_export_folders(spark, args.train, args.new, args.output)
+    clean = drop_rows_with_zeros if args.drop_zeros else drop_incomplete_rows
+    sample_models.classify_export_folders(spark, args.train, args.new, args.output, clean)
 
 
 def classify_sequences(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -85,12 +94,21 @@ def _arguments() -> argparse.ArgumentParser:
     preparing.add_argument("--json", action="store_true", help="write cleaned samples instead of window features")
     preparing.add_argument("--output", help="by default <recordings>-oput_<window>s")
     preparing.add_argument("--scale", help="a folder written by save-scale")
+    preparing.add_argument(
+        "--activities", nargs="+", default=ACTIVITIES, metavar="WORD[=ACTIVITY]", help="what to look for in file names"
+    )
+    spans = preparing.add_mutually_exclusive_group()
+    spans.add_argument("--span", type=int, help="neighbours per smoothing fit")
+    spans.add_argument("--span-fraction", type=float, help="the same as a share of the segment, or of 10,000 rows")
     for options in (preparing, command(save_scale, "recordings", "output")):
         options.add_argument("--window", type=float, default=DEFAULT_RULES.window_s, help="window length in seconds")
+        options.add_argument("--band", type=float, nargs=2, metavar=("LOW", "HIGH"), help="keep only these g-forces")
     command(audit, "recordings", "quarantine")
     command(label, "exports", "output", "label")
-    command(compare_models, "train", "test", "output")
-    command(classify_samples, "train", "new", "output")
+    comparing = command(compare_models, "train", "test", "output")
+    comparing.add_argument("--copies", help="a folder for each test file, under its own name, with its predictions")
+    labelling_samples = command(classify_samples, "train", "new", "output")
+    labelling_samples.add_argument("--drop-zeros", action="store_true", help="drop every row that holds a zero")
     learning = command(classify_sequences, "samples", "output")
     learning.add_argument("--epochs", type=int, default=DEFAULT_SETTINGS.epochs)
     learning.add_argument("--normalized-target", action="store_true", help="reconstruct normalized frames")

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinetrace.functions.names import recording_of_segment
+from kinetrace.functions.names import name_on_disk, recording_of_segment
 from kinetrace.functions.numeric import all_finite
 from kinetrace.models.classifiers import Classifier, Forest, Perceptron, fit
 from kinetrace.operators.cleaning import DEFAULT_RULES, CleaningRules
@@ -14,10 +14,12 @@ from kinetrace.operators.metrics import predicted_activity
 from kinetrace.operators.splits import group_fold, is_held_out
 from kinetrace.plans.evaluation import Evaluation, evaluate
 from kinetrace.plans.preparation import feature_table
-from kinetrace.schema import ACTIVITIES, WINDOW_FEATURES
+from kinetrace.schema import ACTIVITIES, FILE_KEY, WINDOW_FEATURES
 from kinetrace.session import local_table, map_concurrently
 from kinetrace.sources.checkpoints import Checkpoints
-from kinetrace.sources.headed import read_features, write_features, write_predictions
+from kinetrace.sources.headed import CSV_SUFFIX, append_column, read_features, write_features, write_predictions
+from kinetrace.sources.lines import read_lines, with_line_numbers
+from kinetrace.sources.named_files import write_files
 from kinetrace.sources.outputs import check_replaceable
 from kinetrace.storage import checkpointed
 
@@ -66,6 +68,18 @@ def compare_feature_folders(spark: SparkSession, train_folder: str, test_folder:
     return compare_models(train, test, output_folder)
 
 
+def copy_with_predictions(result: Evaluation, test_folder: str, output_folder: str) -> int:
+    """Copy each test file of ``compare_feature_folders`` to ``<model>/<its name>``; return how many were written.
+
+    A copy keeps every line and column and gains ``prediction``, which is empty where a feature is missing.
+    """
+    lines = with_line_numbers(read_lines(result.predictions.sparkSession, test_folder, suffix=CSV_SUFFIX), FILE_KEY)
+    predicted = result.predictions.where("role = 'test'").selectExpr("model", "row_id as line_id", "prediction")
+    rows = lines.withColumn("model", F.explode(F.lit(list(METHODS)))).join(predicted, ["model", "line_id"], "left")
+    copies = append_column(rows, "prediction", F.coalesce("prediction", F.lit("")))
+    return write_files(copies.withColumn("path", F.concat_ws("/", "model", name_on_disk("file_name"))), output_folder)
+
+
 def predict_from_recordings(
     train: DataFrame, test: DataFrame, output_folder: str, rules: CleaningRules = DEFAULT_RULES
 ) -> Evaluation:

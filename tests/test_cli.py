@@ -8,7 +8,11 @@ import pandas as pd
 import pytest
 
 from kinetrace.cli import main
+from kinetrace.plans.sample_models import classify_export_folders
+from kinetrace.plans.window_models import compare_feature_folders
 from kinetrace.streaming.recordings import SampleTable
+from tests import brute_force
+from tests.support import session_settings, tuples
 
 HEADER = "time,gFx,gFy,gFz,ax,ay,az,wx,wy,wz,Latitude,Longitude,Speed (m/s)"
 FEATURE_HEADER = (
@@ -51,9 +55,15 @@ def test_window_workflow(tmp_path, caplog):
     assert set(read_csv_folder(tmp_path / "train-oput_5s").filename) == set(by_minute.filename)
     run("save-scale", train, tmp_path / "scale", "--window", 5)
     run("prepare", test, "--window", 5, "--scale", tmp_path / "scale")
+    (tmp_path / "test-oput_5s" / "by hand.csv").write_text('filename,Note\nwalk_0,"wet, windy"\n')
+    folders = [tmp_path / name for name in ("train-oput_5s", "test-oput_5s", "predictions")]
     with caplog.at_level(logging.INFO, "kinetrace"):
-        run("compare-models", tmp_path / "train-oput_5s", tmp_path / "test-oput_5s", tmp_path / "predictions")
+        run("compare-models", *folders, "--copies", tmp_path / "copies")
     for model in ("forest", "mlp"):
+        copies = tmp_path / "copies" / model
+        assert (copies / "by hand.csv").read_text() == 'filename,Note,prediction\nwalk_0,"wet, windy",\n'
+        assert read_csv_folder(copies).drop(columns="prediction").equals(read_csv_folder(folders[1]))
+        assert read_csv_folder(copies).eval("prediction == activity").mean() > 0.9
         predictions = read_csv_folder(tmp_path / "predictions" / f"model={model}")
         assert ",".join(predictions.columns) == f"{FEATURE_HEADER},prediction"
         assert len(predictions) == 75
@@ -61,6 +71,31 @@ def test_window_workflow(tmp_path, caplog):
         assert f"model {model}, role validation, n_labelled 23, accuracy" in caplog.text
 
 
+def test_preparation_takes_a_vocabulary_a_band_and_a_span_fraction(tmp_path):
+    raw = write_recordings(tmp_path / "raw", 1, ["walk"])
+    run("prepare", raw, "--json", "--activities", "run", "walk=stroll", "--band", 1, 2, "--span-fraction", 0.05)
+    cleaned = pd.concat(pd.read_json(part, lines=True) for part in (tmp_path / "raw-oput_60s").glob("*.json"))
+    recorded = pd.read_csv(raw / "walk 1.csv").query("0 < time < 120 and 1 <= gFx**2 + gFy**2 + gFz**2 <= 4")
+    assert set(cleaned.activity) == {"stroll"}
+    expected = brute_force.lowess(recorded.ax, int(0.05 * len(recorded)))
+    np.testing.assert_allclose(cleaned.sort_values("time").ax_smoothed, expected, atol=1e-6)
+
+
+def test_folder_jobs_give_the_same_roles_with_any_number_of_partitions(spark, tmp_path):
+    random = np.random.default_rng(0)
+    (tmp_path / "in").mkdir()
+    for file in range(6):
+        rows = pd.DataFrame(random.random((10, 29)), columns=f"{FEATURE_HEADER},{HEADER}".split(","))
+        rows.assign(activity="walk", label="walking").to_csv(tmp_path / "in" / f"{file}.csv", index=False)
+    for job, column in ((compare_feature_folders, "avg_ax"), (classify_export_folders, "ax")):
+        roles = []
+        for partitions in (2, 8):
+            with session_settings(spark, {"spark.sql.files.minPartitionNum": partitions}):
+                result = job(spark, str(tmp_path / "in"), str(tmp_path / "in" / "0.csv"), str(tmp_path / "out"))
+                roles.append(tuples(result.predictions, column, "role"))
+        assert roles[0] == roles[1]
+
+
 def test_comparing_models_needs_both_folders(tmp_path):
     with pytest.raises(SystemExit):
         run("compare-models", tmp_path)
@@ -75,6 +110,9 @@ def test_single_sample_workflow(tmp_path):
     assert predicted.time.tolist() == [step / 10 for step in range(1300)]
     assert set(HEADER.split(",")) < set(predicted.columns)
     assert (predicted.label_predict == "to skate").mean() > 0.9
+    run("classify-samples", tmp_path / "labelled", new, tmp_path / "predicted", "--drop-zeros")
+    without_zeros = pd.read_csv(new).replace(0, None).dropna()
+    assert read_csv_folder(tmp_path / "predicted").time.tolist() == without_zeros.time.tolist()
 
 
 def test_sequence_workflow(tmp_path, caplog):
