@@ -55,14 +55,17 @@ class _Examples:
         return cls(feature_matrix(rows["views"]), rows["label"].to_numpy())
 
 
-def fit_logistic(features: np.ndarray, labels: np.ndarray, weights: np.ndarray, penalty: float, prior=0.0) -> np.ndarray:
+def fit_logistic(
+    features: np.ndarray, labels: np.ndarray, weights: np.ndarray, penalty: float, prior: np.ndarray | float = 0.0
+) -> np.ndarray:
     """Coefficients and, last, the intercept, by damped Newton steps. The ridge ``penalty`` pulls towards ``prior``."""
     design = np.column_stack([features, np.ones(len(features), features.dtype)])
     fitted = np.zeros(design.shape[1]) + prior
 
     def loss(coefficients: np.ndarray) -> float:
         margins = (design @ coefficients.astype(design.dtype)).astype(float)
-        return weights @ (np.logaddexp(0, margins) - labels * margins) + penalty * np.sum((coefficients - prior) ** 2) / 2
+        ridge = penalty * np.sum((coefficients - prior) ** 2) / 2
+        return weights @ (np.logaddexp(0, margins) - labels * margins) + ridge
 
     for _ in range(_NEWTON_STEPS):
         chance = sigmoid((design @ fitted.astype(design.dtype)).astype(float))
@@ -86,7 +89,8 @@ def _probabilities(views: Column, models: dict[str, np.ndarray]) -> Column:
     @F.arrow_udf(", ".join(f"{name} double" for name in models))
     def score(encoded: pa.Array) -> pa.Array:
         features = feature_matrix(encoded)
-        return pa.StructArray.from_arrays([sigmoid(_margins(features, model)) for model in models.values()], list(models))
+        scores = [sigmoid(_margins(features, model)) for model in models.values()]
+        return pa.StructArray.from_arrays(scores, list(models))
 
     return score(views)
 

@@ -43,8 +43,8 @@ def find_leaks(
     n_parts = max(1, math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / index_bytes))
     items = items.where("text != ''").distinct()
     part_of = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts))
-    found = [stored(_search(id_and_text(docs), items.where(part_of == part), matching), "leaks") for part in range(n_parts)]
-    return reduce(DataFrame.union, found)
+    searches = (_search(id_and_text(docs), items.where(part_of == part), matching) for part in range(n_parts))
+    return reduce(DataFrame.union, [stored(search, "leaks") for search in searches])
 
 
 def _search(texts: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:

@@ -159,9 +159,10 @@ def text_blocks(page: str | None) -> list[Block]:
 def block_features(blocks: list[Block]) -> np.ndarray:
     """The ``FEATURES`` of each block of one page. The page's edges count as empty blocks."""
     shallow = [(0, 0.0), *((block.words, block.link_density) for block in blocks), (0, 0.0)]
-    landmark = max((block.landmark for block in blocks if not block.in_furniture and block.link_density < 1), default=0)
+    claims = (block.landmark for block in blocks if not block.in_furniture and block.link_density < 1)
+    best = max(claims, default=0)
     rows = [
-        (*own, *before, *after, block.is_heading, block.in_furniture, block.landmark >= landmark > 0, block.landmark < landmark)
+        (*own, *before, *after, block.is_heading, block.in_furniture, block.landmark >= best > 0, block.landmark < best)
         for block, before, own, after in zip(blocks, shallow, shallow[1:], shallow[2:])
     ]
     return np.array(rows, float).reshape(-1, len(FEATURES))

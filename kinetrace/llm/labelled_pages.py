@@ -24,20 +24,24 @@ _MARKINGS = {
     "article": ("article", "post-body"),
 }
 
+# What may stand between two paragraphs: its tag, and its fewest and most words.
+_INNER_BLOCKS = (("p", 1, 12), ("h2", 1, 8), ("li", 2, 20), ("p", 15, 150))
+
 
 class _Author:
     """Writes one page, and notes which of its blocks are main text."""
 
     def __init__(self, seed: int):
         self.random, self.numbers, self.main_text = random.Random(seed), itertools.count(), []
-        self.marks_article, self.marks_furniture = [(True, True), (True, False), (False, True), (False, False)][seed % 4]
+        self.marks_article, self.marks_furniture = seed % 4 < 2, seed % 2 == 0
 
     def words(self, least: int, most: int) -> str:
         count = round(least * (most / least) ** self.random.random())
         return " ".join(f"w{next(self.numbers)}" for _ in range(count))
 
     def links(self, most_words: int) -> str:
-        return "".join(f'<li><a href="/">{self.words(1, most_words)}</a></li>' for _ in range(self.random.randint(2, 5)))
+        count = self.random.randint(2, 5)
+        return "".join(f'<li><a href="/">{self.words(1, most_words)}</a></li>' for _ in range(count))
 
     def some(self, *parts: str) -> str:
         return "".join(part for part in parts if self.random.random() < 0.6)
@@ -67,7 +71,7 @@ class _Author:
         blocks = [self.main("h1", 1, 14, linked=0)] if self.random.random() < 0.85 else []
         for _ in range(self.random.randint(0, 4)):
             blocks.append(self.main("p", shortest, 400))
-            blocks.append(self.main(*self.random.choice([("p", 1, 12), ("h2", 1, 8), ("li", 2, 20), ("p", 15, 150)]), 0))
+            blocks.append(self.main(*self.random.choice(_INNER_BLOCKS), linked=0))
             if self.marks_furniture and self.random.random() < 0.25:
                 blocks.append(self.prose("advert", 60))
         if not blocks or shortest > 1 or self.random.random() < 0.9:

@@ -64,7 +64,8 @@ class LanguageModel:
         with_letters = pc.if_else(pc.match_substring_regex(texts, r"\p{L}"), np.arange(len(texts)), None)
         words = plain_words(texts.take(with_letters))
         marginals, owners = self.tagger.marginals(words), owners_of(words.bounds)
-        shares = np.array([np.bincount(owners, column, len(texts)) for column in marginals.T]) / np.maximum(1, words.counts)
+        expected_words = np.array([np.bincount(owners, column, len(texts)) for column in marginals.T])
+        shares = expected_words / np.maximum(1, words.counts)
         names, determined = pa.array([*self.languages, UNDETERMINED]), (words.counts > 0) & bool(self.languages)
         return {
             "lang_pred": names.take(np.where(determined, shares.argmax(axis=0), len(self.languages))),
@@ -101,14 +102,14 @@ def fit_language_model(docs: DataFrame, settings: LanguageTraining = LanguageTra
 
 
 def _draw_runs(docs: DataFrame, settings: LanguageTraining) -> DataFrame:
-    labelled = docs.select("doc_id", F.col("text").cast("string"), F.col("lang").cast("string")).where("lang is not null")
+    labelled = docs.selectExpr("doc_id", "string(text) as text", "string(lang) as lang").where("lang is not null")
     sizes = labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"more than {MAX_LANGUAGES} languages")
-    n_docs = F.create_map(*(F.lit(value) for size in sizes for value in size)).cast("map<string, bigint>")[F.col("lang")]
+    n_docs = F.create_map(*(F.lit(value) for size in sizes for value in size)).cast("map<string, bigint>")
     place = F.row_number().over(Window.partitionBy("lang").orderBy(random_bits(settings.seed, "run"), "run"))
     return (
-        labelled.where(uniform(settings.seed, "doc_id") * n_docs < settings.docs_per_language)
+        labelled.where(uniform(settings.seed, "doc_id") * n_docs[F.col("lang")] < settings.docs_per_language)
         .select("lang", F.explode(F.regexp_extract_all("text", F.lit(_RUN), 0)).alias("run"))
         .distinct()
         .withColumn("place", place)

@@ -102,7 +102,7 @@ SENTENCES = {
     "unlicense": "this is free and unencumbered software released",
     "mit_permission": "permission is hereby granted free of charge to any person obtaining a copy of this software",
     "mit_notice": "the above copyright notice and this permission notice.{0,40} shall be included in all copies",
-    "isc_permission": "permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee",
+    "isc_permission": "use copy modify and (?:or )?distribute this software for any purpose with or without fee",
     "bsd_permission": "redistribution and use in source and binary forms with or without modification are permitted",
     "bsd_source": "redistributions of source code must retain the above copyright notice",
     "bsd_binary": "redistributions in binary form must reproduce the above copyright notice",

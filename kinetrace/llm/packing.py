@@ -66,7 +66,8 @@ def token_pieces(
                     rows.append((doc_id, piece, start, end - start, ids[start * width : end * width]))
             yield dict(zip(("doc_id", "piece", "start", "length", "token_ids"), map(list, zip(*rows))))
 
-    return map_batches(id_and_text(docs), cut, "doc_id bigint, piece int, start bigint, length bigint, token_ids binary")
+    columns = "doc_id bigint, piece int, start bigint, length bigint, token_ids binary"
+    return map_batches(id_and_text(docs), cut, columns)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, evolution: Evolution = Evolution()) -> DataFrame:
@@ -91,7 +92,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, evolution: E
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence of packed ``token_pieces``: its ``token_ids``, and each piece's ``doc_ids`` and ``offsets``."""
+    """Per sequence of packed ``token_pieces``: its ``token_ids``, and its pieces' ``doc_ids`` and ``offsets``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "token_ids"))).alias("parts")
     return packed.groupBy("sequence_id").agg(parts).select(
         "sequence_id",

@@ -104,6 +104,8 @@ def judge_by_rules(docs: DataFrame, rules: Sequence[Rule] = RULES) -> tuple[Data
     """Each row's ``text_statistics`` with its ``votes`` and posterior ``quality``, and the fitted model."""
     if not 1 <= len(rules) <= MAX_RULES:
         raise ValueError(f"give from 1 to {MAX_RULES} rules, so that the patterns of votes stay few")
-    voted = stored(text_statistics(docs), "text-statistics").withColumn("votes", F.array(*(rule.vote() for rule in rules)))
-    model = fit_label_model({tuple(votes): count for votes, count in voted.groupBy("votes").count().collect()}, len(rules))
+    votes = F.array(*(rule.vote() for rule in rules))
+    voted = stored(text_statistics(docs), "text-statistics").withColumn("votes", votes)
+    pattern_counts = {tuple(pattern): count for pattern, count in voted.groupBy("votes").count().collect()}
+    model = fit_label_model(pattern_counts, len(rules))
     return voted.withColumn("quality", 1 / (1 + F.exp(-model.log_odds(F.col("votes"))))), model

@@ -17,13 +17,10 @@ from kinetrace.llm.words import hash_grams, spaced_words, utf8_of
 _WORD_BUCKETS, _WORD_LENGTHS, _REPEATED_GRAMS = 192, 16, (1, 2, 4, 8)
 _VALUE_BUCKETS, _LEVELS = 64, 20
 
-# Bytes are counted by kind: each ASCII sign for itself, then lower case, upper case, digits and all the rest.
-_SIGNS = [code for code in range(0x20, 0x7F) if not chr(code).isalnum()]
-_BYTE_KINDS = np.array(
-    [[code == sign for sign in _SIGNS] + [test(bytes([code])) for test in (bytes.islower, bytes.isupper, bytes.isdigit)]
-     + [code < 0x20, code >= 0x7F] for code in range(256)],
-    np.float64,
-)
+# Bytes are counted by kind: each ASCII sign for itself, then a to z, A to Z, digits, controls and the rest.
+_SIGNS = [[code] for code in range(0x20, 0x7F) if not chr(code).isalnum()]
+_CLASSES = [range(0x61, 0x7B), range(0x41, 0x5B), range(0x30, 0x3A), range(0x20), range(0x7F, 0x100)]
+_BYTE_KINDS = np.array([[code in kind for kind in _SIGNS + _CLASSES] for code in range(256)], np.float64)
 
 N_CONTENT = _WORD_BUCKETS + _WORD_LENGTHS + _BYTE_KINDS.shape[1] + len(_REPEATED_GRAMS)
 N_FEATURES = N_CONTENT + _VALUE_BUCKETS + 3 * _LEVELS + 3
@@ -68,24 +65,27 @@ def content_features(texts: pa.Array) -> np.ndarray:
     )
 
 
+def _line_kinds(lines: list[bytes]) -> tuple[int, int, int]:
+    """How many lines are distinct, how many end a sentence, and how many start with a bullet."""
+    finished = sum(line.endswith((b".", b"?", b'"')) for line in lines)
+    return len(set(lines)), finished, sum(line[0] in b"-*#" for line in lines)
+
+
 def metadata_features(texts: pa.Array, values: pa.Array) -> np.ndarray:
     """Hashed metadata ``values``, and the page's size and line layout. No word plays a part."""
     contents, levels = utf8_of(texts), np.eye(_LEVELS)
     pages = [[line for line in map(bytes.strip, content.split(b"\n")) if line] for content in contents]
     n_lines = np.array([len(lines) for lines in pages])
     line_lengths = _level([len(line) for lines in pages for line in lines])
-    line_kinds = [
-        (len(set(lines)), sum(line.endswith((b".", b"?", b'"')) for line in lines), sum(line[0] in b"-*#" for line in lines))
-        for lines in pages
-    ]
     holders = owners_of(bounds_of(values.value_lengths().to_numpy()))
+    buckets = values.flatten().to_numpy() % _VALUE_BUCKETS
     return np.column_stack(
         [
-            _root_shares(_histograms(holders, values.flatten().to_numpy() % _VALUE_BUCKETS, len(texts), _VALUE_BUCKETS)),
+            _root_shares(_histograms(holders, buckets, len(texts), _VALUE_BUCKETS)),
             levels[_level([len(content) for content in contents])],
             levels[_level(n_lines)],
             _root_shares(_histograms(owners_of(bounds_of(n_lines)), line_lengths, len(texts), _LEVELS)),
-            np.array(line_kinds) / np.maximum(1, n_lines)[:, None],
+            np.array([_line_kinds(lines) for lines in pages]) / np.maximum(1, n_lines)[:, None],
         ]
     )
 

@@ -70,7 +70,7 @@ def _with_spans(docs: DataFrame, min_bytes: int, range_bytes: int) -> tuple[Data
         reduce(DataFrame.union, _repeated_places(texts, min_bytes, range_bytes))
         .groupBy("owner", "checksum")
         .agg(F.collect_set(F.struct("start", "end")).alias("places"))
-        .select("owner", "checksum", F.sort_array("places.start").alias("starts"), F.sort_array("places.end").alias("ends"))
+        .withColumns({"starts": F.sort_array("places.start"), "ends": F.sort_array("places.end")})
         .select("owner", "checksum", F.expr(_SPANS).cast(_SPANS_TYPE).alias("spans"))
     )
     return docs.join(spans, (owner == spans["owner"]) & (checksum == spans["checksum"]), "left"), spans["spans"]

@@ -150,7 +150,8 @@ def _merged(batches: Iterator[pa.RecordBatch], anchoring: Anchoring) -> Iterator
         order, prefixes = merge_runs(runs)
         tied = np.maximum(prefixes, np.roll(prefixes, -1)) >= anchoring.key_bytes
         tied_preludes = [preludes[index] for index in order[tied].tolist()]
-        yield _rows(_united(anchoring.repeated_parts(prefixes[tied], tied_preludes, np.concatenate(places)[order[tied]])))
+        tied_places = np.concatenate(places)[order[tied]]
+        yield _rows(_united(anchoring.repeated_parts(prefixes[tied], tied_preludes, tied_places)))
 
 
 def _planes(places: np.ndarray) -> bytes:

@@ -81,7 +81,8 @@ def fit_toxicity_model(
     for number in range(settings.rounds):
         states = shards.applyInArrow(_shard_round(number, keys, z, n, settings), "key bigint, z float, n float")
         means = states.groupBy("key").agg(*((F.sum(name) / n_shards).alias(name) for name in ("z", "n")))
-        state = means.orderBy(F.col("key") != int(BIAS), F.desc(F.abs("z")), "key").limit(settings.max_coordinates).toArrow()
+        by_evidence = means.orderBy(F.col("key") != int(BIAS), F.desc(F.abs("z")), "key")
+        state = by_evidence.limit(settings.max_coordinates).toArrow()
         order = np.argsort(state["key"].to_numpy().view(np.uint64))
         keys, z, n = (column.to_numpy()[order] for column in state.columns)
         keys = keys.view(np.uint64)

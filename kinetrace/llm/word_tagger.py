@@ -84,7 +84,8 @@ class WordFeatures:
         kinds = self.kinds[chosen]
         n_grams = self.gram_bounds[kinds + 1] - self.gram_bounds[kinds]
         places = np.concatenate([np.tile(np.arange(len(kinds)), len(self.fixed)), owners_of(bounds_of(n_grams))])
-        return places, np.concatenate([self.fixed[:, kinds].ravel(), self.grams[ranges(self.gram_bounds[kinds], n_grams)]])
+        grams = self.grams[ranges(self.gram_bounds[kinds], n_grams)]
+        return places, np.concatenate([self.fixed[:, kinds].ravel(), grams])
 
 
 def _buckets(values: np.ndarray, template: int) -> np.ndarray:

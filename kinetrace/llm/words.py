@@ -1,5 +1,6 @@
 """The words of many texts at once, found and hashed by array operations over their UTF-8 bytes."""
 
+import unicodedata
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +16,7 @@ _PUNCTUATION_SEPARATES = bytes(code if code > 127 or bytes([code]).isalnum() els
 
 
 def _fold_two_byte_character(character: str) -> bytes:
-    if not (character.isalnum() or character.isidentifier() or f"a{character}".isidentifier()) or character == "·":
+    if unicodedata.category(character)[0] not in "LMN":
         return b"  "
     lower = character.casefold().encode()
     return lower if len(lower) == 2 else character.encode()

@@ -37,7 +37,7 @@ def repeats(texts, window):
 
 def shingles(text, width=5):
     words = (text or "").encode().lower().split()
-    return {tuple(words[i : i + width]) for i in range(max(len(words) - width + 1, min(len(words), 1)))}
+    return {b" ".join(words[i : i + width]) for i in range(max(len(words) - width + 1, min(len(words), 1)))}
 
 
 def smallest_in_reach(nodes, links):
@@ -61,8 +61,7 @@ def near_duplicate_classes(texts_by_id):
     def similar(one, other):
         return one and not one.isdisjoint(other) and 100 * len(one & other) >= 75 * len(one | other)
 
-    close_in_size = ((a, b) for a, b in combinations(sets, 2) if 3 * len(sets[a]) <= 4 * len(sets[b]) <= 6 * len(sets[a]))
-    roots = smallest_in_reach(sets, [(a, b) for a, b in close_in_size if similar(sets[a], sets[b])])
+    roots = smallest_in_reach(sets, [(a, b) for a, b in combinations(sets, 2) if similar(sets[a], sets[b])])
     return sorted((doc_id, len(sets[doc_id]), root, root == doc_id) for doc_id, root in roots.items())
 
 

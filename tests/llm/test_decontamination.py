@@ -82,4 +82,5 @@ def test_stored_documents(spark, data_dir):
     texts = stored_table(data_dir, "documents").set_index("doc_id").text.map(lambda text: " ".join(words(text)))
     expected = texts.map(lambda text: any(item in text for item in items))
     assert expected.any()
-    assert dict(tuples(queries.benchmark_contamination(spark, data_dir), "doc_id", "contaminated")) == expected.to_dict()
+    found = queries.benchmark_contamination(spark, data_dir)
+    assert dict(tuples(found, "doc_id", "contaminated")) == expected.to_dict()

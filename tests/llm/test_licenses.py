@@ -31,7 +31,7 @@ CASES = [
     (["DISTRIBUTED  under the\nApache Licence, v. 2.0"], ["Apache-2.0"], "permissive"),
     (["// SPDX-License-Identifier: GPL-2.0-or-later"], ["GPL-2.0-or-later"], "copyleft"),
     (["Code released under GPLv3.", "Fonts available under the MIT license."], ["GPL-3.0-only", "MIT"], "copyleft"),
-    (["Shared under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 License."], ["CC-BY-NC-SA-4.0"], "restricted"),
+    (["Shared under Creative Commons Attribution-NonCommercial-ShareAlike 4.0."], ["CC-BY-NC-SA-4.0"], "restricted"),
     (["© 2020 Someone", "All Rights Reserved"], ["LicenseRef-All-Rights-Reserved"], "proprietary"),
     (["This text is placed in the public domain."], ["LicenseRef-Public-Domain"], "public_domain"),
     (["This is not licensed under the MIT License."], [], "none"),

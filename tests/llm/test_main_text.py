@@ -78,7 +78,8 @@ def test_odd_pages(spark, tree):
 
 def test_stored_pages_give_their_articles(spark, data_dir):
     def article(source):
-        return " ".join(html.unescape(re.sub("<[^>]*>", " ", re.search("(?s)<article>.*</article>", source)[0])).split())
+        element = re.search("(?s)<article>.*</article>", source)[0]
+        return " ".join(html.unescape(re.sub("<[^>]*>", " ", element)).split())
 
     pages = stored_table(data_dir, "pages").sort_values("page_id")
     expected = [(*row[:2], text, len(text)) for row, text in zip(pages.values, pages.html.map(article))]

@@ -66,9 +66,9 @@ def test_evolution_improves_on_all_founders():
 
 def test_islands_of_many_shards_pack_every_piece_once_and_repeatably(spark):
     lengths = [*triplets(80).tolist(), *[300] * 200, 1000, 1000, 1]
-    pieces = local_table(spark, [(n, length, "old") for n, length in enumerate(lengths)], "key int, length int, offset string")
-    small = Evolution(shard_pieces=150, epochs=2, children_per_epoch=30)
-    first, again = (tuples(pack_pieces(pieces, 1000, small), "key", "sequence_id", "offset", "length") for _ in range(2))
+    pieces = local_table(spark, enumerate(lengths), "key int, length int").selectExpr("*", "'old' as offset")
+    small, columns = Evolution(shard_pieces=150, epochs=2, children_per_epoch=30), ("sequence_id", "offset", "length")
+    first, again = (tuples(pack_pieces(pieces, 1000, small), "key", *columns) for _ in range(2))
     assert first == again
     assert [row[-1] for row in first] == lengths
     loads = brute_force.sequence_loads([row[1:] for row in first])

@@ -20,7 +20,7 @@ def test_counts_match_their_plain_statement_without_python_or_a_shuffle(spark):
     texts = ["".join(chance.choices(parts[: 4 + n % 11], k=n % 90)) for n in range(400)]
     docs = documents(spark, [*texts, f"{LONG} {LONG[:300]}", *ODD_ROWS], clashing=True)
     counted = text_statistics(docs)
-    expected = [(doc_id, *brute_force.base_statistics(text)) for doc_id, text in docs.select("doc_id", "text").collect()]
+    expected = [(row.doc_id, *brute_force.base_statistics(row.text)) for row in docs.collect()]
     assert Counter(map(tuple, counted.select("doc_id", *BASE).collect())) == Counter(expected)
     assert not any(node in plan_of(counted) for node in ("Python", "Arrow", "Exchange"))
 

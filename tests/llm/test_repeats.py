@@ -60,7 +60,8 @@ def test_a_small_alphabet_gives_repeats_of_every_length(spark, window):
 
 def test_crowded_keys_are_sorted_again_under_longer_ones(spark, monkeypatch):
     chance, notice, plans = random.Random(0), prose(0, 70)[:260], []
-    texts = [f"{prose(n, 25)}{notice[chance.randrange(60) : -chance.randrange(1, 60)]}{prose(-n, 9)}" for n in range(150)]
+    excerpts = [notice[chance.randrange(60) : -chance.randrange(1, 60)] for _ in range(150)]
+    texts = [f"{prose(n, 25)}{excerpt}{prose(-n, 9)}" for n, excerpt in enumerate(excerpts)]
 
     def recorded(*arguments):
         plans.append(suffix_sort.plan_ranges(*arguments))
@@ -74,7 +75,8 @@ def test_crowded_keys_are_sorted_again_under_longer_ones(spark, monkeypatch):
 
 def test_removal_keeps_other_columns_and_whole_characters(spark):
     passage = prose(1, 60)
-    docs = documents(spark, [f"one é{passage}é two", f"three ©{passage}è four", f" {passage}\n", "", None], clashing=True)
+    texts = [f"one é{passage}é two", f"three ©{passage}è four", f" {passage}\n", "", None]
+    docs = documents(spark, texts, clashing=True)
     cut = remove_repeats(docs)
     assert cut.dtypes == docs.dtypes
     expected = [(0, "one  two", "extra"), (1, "three  four", "extra"), (3, "", "extra"), (4, None, "extra")]
