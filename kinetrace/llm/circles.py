@@ -7,20 +7,24 @@ someone, then meet every other block. That last step is quadratic in the straggl
 of bounded size, and it drops nothing.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinetrace.llm.arrays import bounds_of
-from kinetrace.llm.batches import Columns, map_batches, map_texts, text_slices, whole_groups
+from kinetrace.llm.arrays import bounds_of, owners_of
+from kinetrace.llm.batches import Columns, map_batches, text_slices, whole_groups
 from kinetrace.llm.shingles import Similarity, linked_classes, shingle_sets
 from kinetrace.storage import stored
 
+_COMBINED_BYTES = 4 << 20
+
 
 @dataclass(frozen=True)
 class BlockSize:
@@ -51,7 +55,7 @@ def confirm_links(circles: DataFrame, texts: DataFrame, similarity: Similarity,
     divided = plans.where("n_blocks > 1")
     if divided.count():
         members = _with_reach(circles.join(divided, "leader"), links)
-        seats = _straggler_meetings(_able_to_link(stored(members, "divided"), texts, similarity), block)
+        seats = _straggler_meetings(_able_to_link(stored(members, "divided"), texts, similarity, block), block)
         links = links.union(_check_meetings(seats, texts, similarity))
     return links.select("doc_id", "linked_id")
 
@@ -91,33 +95,46 @@ def _with_reach(members: DataFrame, links: DataFrame) -> DataFrame:
     return marked.select("leader", "doc_id", "n_shingles", F.col("reached").isNotNull().alias("reached"))
 
 
-def _able_to_link(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _able_to_link(members: DataFrame, texts: DataFrame, similarity: Similarity, block: BlockSize) -> DataFrame:
     """The members of circles with stragglers, less those with too many shingles that no other member has."""
-
-    def list_shingles(texts: pa.Array) -> Columns:
-        shingles, bounds = shingle_sets(texts, similarity.shingle_words)
-        return {"shingles": pa.ListArray.from_arrays(bounds, shingles.view(np.int64))}
-
     open_circles = (
         members.groupBy("leader")
         .agg(F.min("n_shingles").alias("smallest"), F.every("reached").alias("closed"))
         .where("not closed")
     )
     members = members.join(open_circles, "leader")
-    private = (
-        map_texts(texts.join(members, "doc_id", "left_semi"), list_shingles, "shingles array<bigint>")
-        .select("doc_id", F.explode("shingles").alias("shingle"))
-        .groupBy("shingle")
-        .agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"))
-        .where("holders = 1")
-        .groupBy("doc_id")
-        .agg(F.count("*").alias("n_private"))
-    )
+    n_parts = math.ceil((members.agg(F.sum("n_shingles")).first()[0] or 1) / block.shingles)
+    private = _private_counts(texts.join(members, "doc_id", "left_semi"), similarity.shingle_words, n_parts)
     shared = F.col("n_shingles") - F.coalesce("n_private", F.lit(0))
     able = similarity.is_reached(shared, F.col("n_shingles"), F.greatest(shared, "smallest"))
     return stored(members.join(private, "doc_id", "left").where(able), "able-to-link")
 
 
+def _private_counts(texts: DataFrame, width: int, n_parts: int) -> DataFrame:
+    """Per ``doc_id``, ``n_private``: how many of its shingles no other of these texts has.
+
+    Each slice of texts lists its shingles once, as one array for each part of the hash range.
+    """
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for rows in (rows for batch in batches for rows in text_slices(batch, _COMBINED_BYTES)):
+            shingles, bounds = shingle_sets(rows["text"], width)
+            distinct, first, holders = np.unique(shingles, return_index=True, return_counts=True)
+            parts, starts = np.unique((distinct >> 32) * n_parts >> 32, return_index=True)
+            sole_holders = pa.array(rows["doc_id"].to_numpy()[owners_of(bounds)[first]], mask=holders > 1)
+            lists = [pa.ListArray.from_arrays([*starts, len(first)], v) for v in (distinct.view(np.int64), sole_holders)]
+            yield {"part": parts, "shingles": lists[0], "sole_holders": lists[1]}
+
+    def count(listed: pa.Table) -> pa.Table:
+        _, first, n_lists = np.unique(pc.list_flatten(listed["shingles"]), return_index=True, return_counts=True)
+        holders = pc.list_flatten(listed["sole_holders"]).take(first[n_lists == 1]).drop_null()
+        return pa.table(holders.value_counts().flatten(), ["doc_id", "n"])
+
+    combined = map_batches(texts, combine, "part bigint, shingles array<bigint>, sole_holders array<bigint>")
+    counted = combined.groupBy("part").applyInArrow(count, "doc_id bigint, n bigint")
+    return counted.groupBy("doc_id").agg(F.sum("n").alias("n_private"))
+
+
 def _straggler_meetings(members: DataFrame, block: BlockSize) -> DataFrame:
     """One meeting for each block of stragglers with itself and with every other block of its circle."""
     reached = F.col("reached")
