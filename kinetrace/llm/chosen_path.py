@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from kinetrace.llm.arrays import owners_of
 from kinetrace.llm.batches import Columns, map_batches, whole_groups
-from kinetrace.llm.documents import with_ids
+from kinetrace.llm.documents import summarized, with_ids
 from kinetrace.storage import stored
 
 TOKEN_BYTES = 4
@@ -40,7 +40,7 @@ class Forest:
     seed: int = 1
 
     def multipliers(self) -> np.ndarray:
-        return np.random.default_rng(self.seed).integers(1 << 32, size=self.n_tokens, dtype=np.uint32) | 1
+        return np.random.default_rng(self.seed).integers(1 << 64, size=self.n_tokens, dtype=np.uint64) | 1
 
     def branches(self, threshold: float) -> int:
         """Places that a node selects: enough for a similar pair to share one and a half children."""
@@ -74,8 +74,9 @@ class Forest:
 def find_circles(signatures: DataFrame, threshold: float, forest: Forest) -> DataFrame:
     """``leader``, ``doc_id`` and ``votes``, the number of nodes that put the document under that leader.
 
-    ``signatures`` is a stored table of ``doc_id`` and ``signature``. All trees grow together, a level at a time.
-    A branching node is at most half as large as its parent, so the depth is logarithmic.
+    ``signatures`` is a stored table of ``doc_id``, ``signature`` and ``sketch``, one byte of each token, which can
+    only overstate how well two signatures agree. All trees grow together, a level at a time. A branching node
+    is at most half as large as its parent, so the depth is logarithmic.
     """
     trees = F.explode(F.sequence(F.lit(1), F.lit(forest.n_trees(threshold)))).alias("tree")
     parents = signatures.select("*", trees).withColumns(
@@ -84,17 +85,14 @@ def find_circles(signatures: DataFrame, threshold: float, forest: Forest) -> Dat
     found = []
     while True:
         paths = _children(parents, forest.branches(threshold), forest.n_tokens)
-        nodes = stored(_shared_nodes(paths, forest.leaf_docs), "nodes")
-        members = stored(paths.drop("parent_size").join(nodes, "node"), "node-members")
-        if not found:
-            signatures = stored(with_ids(signatures, members), "gathered-signatures")
-        found.append(members)
-        if nodes.where("fate = 'branch'").count() == 0:
+        found.append(stored(paths.drop("parent_size").join(_shared_nodes(paths, forest.leaf_docs), "node"), "nodes"))
+        branching = found[-1].where("fate = 'branch'")
+        if branching.count() == 0:
             break
-        parents = members.where("fate = 'branch'").join(signatures, "doc_id")
+        parents = branching.join(with_ids(signatures, branching), "doc_id")
 
     members = reduce(DataFrame.union, found)
-    leaves = members.where("fate = 'leaf'").join(signatures, "doc_id").select("node", "doc_id", "signature")
+    leaves = members.where("fate = 'leaf'").join(signatures, "doc_id").select("node", "doc_id", "sketch")
     least_agreement = forest.least_agreement(threshold)
     alike = map_batches(
         leaves.repartition("node").sortWithinPartitions("node", "doc_id"),
@@ -119,16 +117,13 @@ def _shared_nodes(paths: DataFrame, leaf_docs: int) -> DataFrame:
     """The nodes with more than one document, and what becomes of each."""
     size = F.count("*")
     fate = F.when(size <= leaf_docs, "leaf").when(2 * size > F.max("parent_size"), "dense").otherwise("branch")
-    nodes = paths.groupBy("node").agg(size.alias("size"), fate.alias("fate"), F.min("doc_id").alias("leader"))
-    return nodes.where("size > 1")
+    return summarized(paths, "node", size=size, fate=fate, leader=F.min("doc_id")).where("size > 1")
 
 
 def _compare_leaves(batches: Iterator[pa.RecordBatch], least_agreement: int) -> Iterator[Columns]:
     """Compare every two signatures of each leaf, and gather the documents that agreement connects."""
     for batch, bounds in whole_groups(batches, "node"):
-        # One byte of each token is compared, which can only overstate the agreement.
-        tokens = np.frombuffer(b"".join(batch["signature"].to_pylist()), np.uint8)[::TOKEN_BYTES]
-        tokens = np.ascontiguousarray(tokens.reshape(len(batch), -1))
+        tokens = np.frombuffer(b"".join(batch["sketch"].to_pylist()), np.uint8).reshape(len(batch), -1)
         rows, leaf_end = np.arange(len(batch)), bounds[1:][owners_of(bounds)]
         leader = rows.copy()
         for distance in range(1, np.diff(bounds).max()):

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from kinetrace.llm.arrays import bounds_of, owners_of
 from kinetrace.llm.batches import Columns, map_batches, text_slices, whole_groups
+from kinetrace.llm.documents import summarized
 from kinetrace.llm.shingles import Similarity, linked_classes, shingle_sets
 from kinetrace.storage import stored
 
@@ -45,8 +46,8 @@ def confirm_links(circles: DataFrame, texts: DataFrame, similarity: Similarity,
     ``circles`` is a stored table of ``leader``, ``doc_id``, ``votes`` and ``n_shingles``, and ``texts`` one
     of their ``doc_id`` and ``text``.
     """
-    centre = F.max(F.struct("votes", "doc_id"))["doc_id"].alias("centre")
-    plans = stored(circles.groupBy("leader").agg(block.blocks_for(F.lit(True)).alias("n_blocks"), centre), "circles")
+    centre = F.max(F.struct("votes", "doc_id"))["doc_id"]
+    plans = summarized(circles, "leader", n_blocks=block.blocks_for(F.lit(True)), centre=centre)
     own_block = F.array(F.pmod(F.xxhash64("doc_id"), "n_blocks"))
     blocks = F.when(F.col("doc_id") == F.col("centre"), F.sequence(F.lit(0), F.col("n_blocks") - 1)).otherwise(own_block)
     seats = circles.join(plans, "leader").select("leader", "doc_id", F.explode(blocks).alias("meeting"))
@@ -97,12 +98,8 @@ def _with_reach(members: DataFrame, links: DataFrame) -> DataFrame:
 
 def _able_to_link(members: DataFrame, texts: DataFrame, similarity: Similarity, block: BlockSize) -> DataFrame:
     """The members of circles with stragglers, less those with too many shingles that no other member has."""
-    open_circles = (
-        members.groupBy("leader")
-        .agg(F.min("n_shingles").alias("smallest"), F.every("reached").alias("closed"))
-        .where("not closed")
-    )
-    members = members.join(open_circles, "leader")
+    circles = summarized(members, "leader", smallest=F.min("n_shingles"), closed=F.every("reached"))
+    members = members.join(circles.where("not closed"), "leader")
     n_parts = math.ceil((members.agg(F.sum("n_shingles")).first()[0] or 1) / block.shingles)
     private = _private_counts(texts.join(members, "doc_id", "left_semi"), similarity.shingle_words, n_parts)
     shared = F.col("n_shingles") - F.coalesce("n_private", F.lit(0))
@@ -138,9 +135,7 @@ def _private_counts(texts: DataFrame, width: int, n_parts: int) -> DataFrame:
 def _straggler_meetings(members: DataFrame, block: BlockSize) -> DataFrame:
     """One meeting for each block of stragglers with itself and with every other block of its circle."""
     reached = F.col("reached")
-    plans = members.groupBy("leader").agg(
-        block.blocks_for(~reached).alias("n_open"), block.blocks_for(reached).alias("n_reached")
-    )
+    plans = summarized(members, "leader", n_open=block.blocks_for(~reached), n_reached=block.blocks_for(reached))
     draw, n_open = F.xxhash64("doc_id"), F.col("n_open")
     own = F.when(reached, n_open + F.pmod(draw, "n_reached")).otherwise(F.pmod(draw, n_open))
     n_partners = F.when(reached, n_open).otherwise(n_open + F.col("n_reached"))

@@ -7,6 +7,7 @@ a hub. So no neighbourhood is ever gathered in one place.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kinetrace.llm.documents import summarized
 from kinetrace.storage import stored
 
 
@@ -16,7 +17,7 @@ def _downwards(links: DataFrame, one: str, other: str) -> DataFrame:
 
 
 def _lowest_neighbours(edges: DataFrame, name: str) -> DataFrame:
-    return edges.groupBy(F.col("high").alias(name)).agg(F.min("low").alias("lowest"))
+    return summarized(edges, "high", lowest=F.min("low")).toDF(name, "lowest")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinetrace.functions.draws import random_bits, uniform
-
 # Up to this many ids are broadcast, which spares the texts a shuffle. More are joined as any two tables are.
 MAX_BROADCAST_IDS = 2_000_000
 
+# Stands for a missing id in joins, where one plain number is a far more compact key than a nullable one.
+_NULL_ID = -(2**63)
+
 
 def id_and_text(docs: DataFrame) -> DataFrame:
     """The two columns that most operators read, so that no other column can clash with their own."""
@@ -19,10 +20,23 @@ def with_values(rows: DataFrame, **values: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in values.items())))))
 
 
+def summarized(rows: DataFrame, key: str, **aggregates: Column) -> DataFrame:
+    """Aggregates per ``key``, to be joined back to rows among which one key may be hot.
+
+    Spark splits the hot partitions of a join only if it shuffles both sides itself. Grouping by a wrapped
+    key hides that the summaries are partitioned already.
+    """
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    return rows.groupBy(F.struct(key).alias("wrapped")).agg(*named).select(f"wrapped.{key}", *aggregates)
+
+
 def _joined_to_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    listed = ids.select(F.col("doc_id").alias("listed_id"))
+    def key(rows: DataFrame) -> Column:
+        return F.coalesce(rows["doc_id"].cast("bigint"), F.lit(_NULL_ID))
+
+    listed = ids.select(key(ids).alias("listed_id"))
     side = F.broadcast(listed) if listed.count() <= MAX_BROADCAST_IDS else listed
-    return docs.join(side, docs["doc_id"].eqNullSafe(side["listed_id"]), how)
+    return docs.join(side, key(docs) == side["listed_id"], how)
 
 
 def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -45,9 +59,3 @@ def binary_labels(labels: DataFrame, column: str) -> DataFrame:
         .where("label = highest")
         .drop("highest")
     )
-
-
-def labelled_sample(labels: DataFrame, most: int, seed: int) -> DataFrame:
-    """All labelled rows or, if there are more, ``most`` of them, drawn by a hash of ``doc_id``."""
-    plenty = uniform(seed, "doc_id") * labels.count() < 2 * most + 100
-    return labels.where(plenty).orderBy(random_bits(seed + 1, "doc_id")).limit(most)

@@ -23,7 +23,7 @@ from kinetrace.llm.batches import Columns, map_texts
 from kinetrace.llm.chosen_path import Forest, find_circles
 from kinetrace.llm.circles import BlockSize, confirm_links
 from kinetrace.llm.components import connected_components
-from kinetrace.llm.documents import id_and_text, with_ids, without_ids
+from kinetrace.llm.documents import id_and_text, summarized, with_ids, without_ids
 from kinetrace.llm.shingles import Similarity, minhash, shingle_sets
 from kinetrace.storage import stored
 
@@ -33,13 +33,15 @@ def _sketches(texts: DataFrame, similarity: Similarity, forest: Forest) -> DataF
 
     def sketch(texts: pa.Array) -> Columns:
         shingles, bounds = shingle_sets(texts, similarity.shingle_words)
+        signatures = minhash(shingles, bounds, multipliers)
         return {
             "n_shingles": np.diff(bounds),
             "digest": [xxhash.xxh3_128_digest(shingles[start:end]) for start, end in pairwise(bounds.tolist())],
-            "signature": [signature.tobytes() for signature in minhash(shingles, bounds, multipliers)],
+            "signature": [signature.tobytes() for signature in signatures],
+            "sketch": [low_bytes.tobytes() for low_bytes in signatures.astype(np.uint8)],
         }
 
-    return map_texts(texts, sketch, "n_shingles bigint, digest binary, signature binary")
+    return map_texts(texts, sketch, "n_shingles bigint, digest binary, signature binary, sketch binary")
 
 
 def one_row_per_id(docs: DataFrame) -> DataFrame:
@@ -56,12 +58,11 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
 def _classes(texts: DataFrame, similarity: Similarity, forest: Forest, block: BlockSize) -> DataFrame:
     sketches = stored(_sketches(texts, similarity, forest), "sketches")
     linkable = sketches.where("n_shingles > 0 and doc_id is not null")
-    copied = linkable.groupBy("digest").agg(F.min("doc_id").alias("original"), F.count("*").alias("n")).where("n > 1")
+    copied = summarized(linkable, "digest", original=F.min("doc_id"), n=F.count("*")).where("n > 1")
     copies = linkable.join(copied, "digest").where("doc_id != original").select("doc_id", "original")
     copies = stored(copies, "copies")
 
-    originals = without_ids(linkable, copies)
-    circles = find_circles(originals.select("doc_id", "signature"), similarity.threshold, forest)
+    circles = find_circles(without_ids(linkable, copies), similarity.threshold, forest)
     circles = stored(circles.join(linkable.select("doc_id", "n_shingles"), "doc_id"), "circle-members")
     links = confirm_links(circles, stored(with_ids(texts, circles), "circle-texts"), similarity, block)
 

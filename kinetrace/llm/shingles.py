@@ -46,11 +46,11 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def minhash(shingles: np.ndarray, bounds: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
-    """Per set, its smallest 32-bit value under each odd multiplier; zeros for an empty set."""
+    """Per set and odd multiplier, a 32-bit token of the shingle with the smallest product; 0 for an empty set."""
     filled = np.diff(bounds) > 0
-    starts, values = bounds[:-1][filled], (shingles >> 32).astype(np.uint32) | 1
-    signatures = np.zeros((len(filled), len(multipliers)), np.uint32)
-    signatures[filled] = np.array([np.minimum.reduceat(values * factor, starts) for factor in multipliers]).T
+    starts, signatures = bounds[:-1][filled], np.zeros((len(filled), len(multipliers)), np.uint32)
+    # The low bits of a minimum are as random as the shingle's, while its high bits are mostly zero.
+    signatures[filled] = np.array([np.minimum.reduceat(shingles * factor, starts) for factor in multipliers]).T
     return signatures
 
 
