@@ -7,6 +7,7 @@ is read in one pass and in linear time, and unclosed or stray tags are tolerated
 import html
 import re
 from collections import Counter
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -33,7 +34,7 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _RAW_TEXT = "script|style|title|textarea|noscript|noframes|iframe"
 _UNSEEN = frozenset("audio canvas datalist object select svg template video".split())
 _SELF_ENDING = frozenset("dd dt li option p td th".split())
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_HEADING_LEVELS = {f"h{level}": level for level in range(1, 7)}
 _FURNITURE = frozenset("aside button dialog footer form header label menu nav".split())
 
 # Words in a class, id or role that mark page furniture, and the names that mark the article itself.
@@ -58,27 +59,18 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*
 _OVERLONG_REFERENCE = re.compile(r"&#0*+[1-9][0-9]{7,}+;?|(?<=&#)0{8,}(?=[0-9])")
 
 
-class Block(NamedTuple):
-    text: str
-    words: int
-    link_density: float
-    is_heading: bool
-    in_furniture: bool
-    landmark: int
-    """How specifically the markup around the block claims to hold the article; 0 if it doesn't."""
-
-
-class _Context(NamedTuple):
-    """What an open element means for the text inside it."""
+class Context(NamedTuple):
+    """What an open element, with all those around it, means for the text inside it."""
 
     tag: str = ""
     unseen: bool = False
-    is_heading: bool = False
-    in_furniture: bool = False
+    heading_level: int = 0
+    furniture_depth: int = 0
+    """How many of the elements are marked as page furniture."""
     landmark: int = 0
-    firmly_furniture: bool = False
+    """How specifically they claim to hold the article; 0 if they don't."""
 
-    def entered(self, tag: str, attributes: str) -> "_Context":
+    def entered(self, tag: str, attributes: str) -> "Context":
         unseen, is_furniture = tag in _UNSEEN, tag in _FURNITURE
         landmark = _ARTICLE if tag == "article" else _MAIN if tag == "main" else 0
         if attributes and tag not in ("html", "body"):
@@ -86,13 +78,21 @@ class _Context(NamedTuple):
             names = _MODIFIER.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop")))
             unseen = unseen or "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
             is_furniture = is_furniture or not _FURNITURE_WORDS.isdisjoint(re.findall("[a-z]+", names))
-            if not is_furniture:
-                landmark = _ARTICLE if _ARTICLE_NAMES.search(names) else max(landmark, values.get("role") == "main")
-        # Some sites wrap the whole page in a form, so a landmark inside one starts afresh.
-        firmly = self.firmly_furniture or (is_furniture and tag != "form")
-        in_furniture = firmly or is_furniture or (self.in_furniture and not landmark)
-        is_heading = self.is_heading or tag in _HEADINGS
-        return _Context(tag, self.unseen or unseen, is_heading, in_furniture, max(self.landmark, landmark), firmly)
+            landmark = _ARTICLE if _ARTICLE_NAMES.search(names) else max(landmark, values.get("role") == "main")
+        return Context(
+            tag,
+            self.unseen or unseen,
+            _HEADING_LEVELS.get(tag, self.heading_level),
+            self.furniture_depth + is_furniture,
+            max(self.landmark, landmark),
+        )
+
+
+class Block(NamedTuple):
+    text: str
+    words: int
+    link_density: float
+    context: Context
 
 
 def _decoded(text: str) -> str:
@@ -101,7 +101,7 @@ def _decoded(text: str) -> str:
 
 class _BlockReader:
     def __init__(self):
-        self.blocks, self.open, self.n_open = [], [_Context()], Counter()
+        self.blocks, self.open, self.n_open = [], [Context()], Counter()
         self.parts, self.linked_words, self.in_link = [], 0, False
 
     def read_text(self, text: str) -> None:
@@ -127,10 +127,8 @@ class _BlockReader:
 
     def end_block(self) -> None:
         if self.parts and (words := "".join(self.parts).split()):
-            inside, density = self.open[-1], min(1.0, self.linked_words / len(words))
-            self.blocks.append(
-                Block(" ".join(words), len(words), density, inside.is_heading, inside.in_furniture, inside.landmark)
-            )
+            density = min(1.0, self.linked_words / len(words))
+            self.blocks.append(Block(" ".join(words), len(words), density, self.open[-1]))
         self.parts, self.linked_words = [], 0
 
     def _close(self, tag: str) -> None:
@@ -159,10 +157,21 @@ def text_blocks(page: str | None) -> list[Block]:
 def block_features(blocks: list[Block]) -> np.ndarray:
     """The ``FEATURES`` of each block of one page. The page's edges count as empty blocks."""
     shallow = [(0, 0.0), *((block.words, block.link_density) for block in blocks), (0, 0.0)]
-    claims = (block.landmark for block in blocks if not block.in_furniture and block.link_density < 1)
-    best = max(claims, default=0)
     rows = [
-        (*own, *before, *after, block.is_heading, block.in_furniture, block.landmark >= best > 0, block.landmark < best)
-        for block, before, own, after in zip(blocks, shallow, shallow[1:], shallow[2:])
+        (*own, *before, *after, *marks)
+        for before, own, after, marks in zip(shallow, shallow[1:], shallow[2:], _markup_features(blocks))
     ]
     return np.array(rows, float).reshape(-1, len(FEATURES))
+
+
+def _markup_features(blocks: list[Block]) -> Iterator[tuple[bool, bool, bool, bool]]:
+    contexts = [block.context for block in blocks]
+    # Marks of furniture around the article's title, or else around everything, are those of a mere wrapper.
+    titles = [context for context in contexts if context.landmark and context.heading_level == 1]
+    body = [context for context in contexts if context.landmark] if titles else contexts
+    wrappers = min((context.furniture_depth for context in body), default=0)
+    prose = (block.context for block in blocks if block.link_density < 1)
+    best = max((context.landmark for context in prose if context.furniture_depth <= wrappers), default=0)
+    for context in contexts:
+        in_furniture = context.furniture_depth > wrappers
+        yield context.heading_level > 0, in_furniture, context.landmark >= best > 0, context.landmark < best

@@ -60,7 +60,9 @@ def test_layouts_with_landmarks_with_class_names_and_with_neither(spark, tree):
     )
     named = f"<div id=menu>{MENU}</div><div>{article}</div><div class=comment>{REMARK}</div><div id=footer>© Us</div>"
     bare = f"<table><tr><td>{MENU}<td>{article}<tr><td>{MENU}<tr><td>© The Daily</table>"
-    assert extracted(spark, tree, [semantic, named, bare]) == [f"A long walk {FIRST} So it went. {SECOND}"] * 3
+    wrapped = f"{MENU}<div class=content-sidebar-wrap><main>{article}</main><div class=sidebar>{REMARK}</div></div>"
+    expected = f"A long walk {FIRST} So it went. {SECOND}"
+    assert extracted(spark, tree, [semantic, named, bare, wrapped]) == [expected] * 4
 
 
 def test_blocks_of_unseen_pages_are_classified(spark, tree):
