@@ -61,12 +61,12 @@ class LanguageModel:
         return map_texts(id_and_text(docs), self._identify_texts, columns, slice_bytes)
 
     def _identify_texts(self, texts: pa.Array) -> Columns:
-        with_letters = pc.if_else(pc.match_substring_regex(texts, r"\p{L}"), np.arange(len(texts)), None)
-        words = plain_words(texts.take(with_letters))
+        has_letter = pc.match_substring_regex(texts, r"\p{L}").fill_null(False).to_numpy(zero_copy_only=False)
+        words = plain_words(texts.take(pa.array(np.arange(len(texts)), mask=~has_letter)))
         marginals, owners = self.tagger.marginals(words), owners_of(words.bounds)
         expected_words = np.array([np.bincount(owners, column, len(texts)) for column in marginals.T])
         shares = expected_words / np.maximum(1, words.counts)
-        names, determined = pa.array([*self.languages, UNDETERMINED]), (words.counts > 0) & bool(self.languages)
+        names, determined = pa.array([*self.languages, UNDETERMINED]), has_letter & bool(self.languages)
         return {
             "lang_pred": names.take(np.where(determined, shares.argmax(axis=0), len(self.languages))),
             "score": np.minimum(shares.max(axis=0), 1.0) * determined,

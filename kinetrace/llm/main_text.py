@@ -45,7 +45,7 @@ class BlockTree:
 
     def extract(self, pages: DataFrame) -> DataFrame:
         """Per row: ``page_id``, ``url``, the main ``text`` of its ``html``, ``n_blocks`` and ``n_main_blocks``."""
-        rows = pages.select("page_id", F.col("url").cast("string"), F.col("html").cast("string").alias("text"))
+        rows = pages.select("page_id", F.col("url").cast("string"), F.make_valid_utf8("html").alias("text"))
         return map_texts(rows, self._extract_pages, "text string, n_blocks int, n_main_blocks int")
 
     def _extract_pages(self, sources: pa.Array) -> Columns:

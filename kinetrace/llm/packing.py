@@ -67,7 +67,7 @@ def token_pieces(
             yield dict(zip(("doc_id", "piece", "start", "length", "token_ids"), map(list, zip(*rows))))
 
     columns = "doc_id bigint, piece int, start bigint, length bigint, token_ids binary"
-    return map_batches(id_and_text(docs), cut, columns)
+    return map_batches(id_and_text(docs).withColumn("text", F.make_valid_utf8("text")), cut, columns)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, evolution: Evolution = Evolution()) -> DataFrame:
