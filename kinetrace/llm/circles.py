@@ -48,8 +48,8 @@ def confirm_links(circles: DataFrame, texts: DataFrame, similarity: Similarity,
     """
     centre = F.max(F.struct("votes", "doc_id"))["doc_id"]
     plans = summarized(circles, "leader", n_blocks=block.blocks_for(F.lit(True)), centre=centre)
-    own_block = F.array(F.pmod(F.xxhash64("doc_id"), "n_blocks"))
-    blocks = F.when(F.col("doc_id") == F.col("centre"), F.sequence(F.lit(0), F.col("n_blocks") - 1)).otherwise(own_block)
+    own_block, all_blocks = F.array(F.pmod(F.xxhash64("doc_id"), "n_blocks")), F.expr("sequence(0, n_blocks - 1)")
+    blocks = F.when(F.col("doc_id") == F.col("centre"), all_blocks).otherwise(own_block)
     seats = circles.join(plans, "leader").select("leader", "doc_id", F.explode(blocks).alias("meeting"))
     links = stored(_check_meetings(seats, texts, similarity), "links")
 
@@ -119,8 +119,12 @@ def _private_counts(texts: DataFrame, width: int, n_parts: int) -> DataFrame:
             distinct, first, holders = np.unique(shingles, return_index=True, return_counts=True)
             parts, starts = np.unique((distinct >> 32) * n_parts >> 32, return_index=True)
             sole_holders = pa.array(rows["doc_id"].to_numpy()[owners_of(bounds)[first]], mask=holders > 1)
-            lists = [pa.ListArray.from_arrays([*starts, len(first)], v) for v in (distinct.view(np.int64), sole_holders)]
-            yield {"part": parts, "shingles": lists[0], "sole_holders": lists[1]}
+            offsets = np.append(starts, len(distinct))
+            yield {
+                "part": parts,
+                "shingles": pa.ListArray.from_arrays(offsets, distinct.view(np.int64)),
+                "sole_holders": pa.ListArray.from_arrays(offsets, sole_holders),
+            }
 
     def count(listed: pa.Table) -> pa.Table:
         _, first, n_lists = np.unique(pc.list_flatten(listed["shingles"]), return_index=True, return_counts=True)

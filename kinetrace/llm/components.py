@@ -39,7 +39,7 @@ def _are_stars(edges: DataFrame) -> bool:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """For links between the ids in two columns: each ``node`` with a smaller id in reach, and the smallest, ``root``."""
+    """For links as two columns of ids: each ``node`` with a smaller id in reach, and the smallest, ``root``."""
     edges = stored(_downwards(links, *links.columns).distinct(), "edges")
     while not _are_stars(edges):
         edges = stored(_large_star(_small_star(edges)).distinct(), "edges")

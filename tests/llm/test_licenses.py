@@ -1,6 +1,7 @@
 """The notices here are made up for the tests, from the wording of public licences."""
 
-from kinetrace.llm import queries, queries_sql
+from kinetrace.llm import queries_sql
+from kinetrace.llm.__main__ import main
 from kinetrace.llm.licenses import scan_licenses
 from tests.llm.corpus import LONG, ODD_ROWS, documents
 from tests.support import assert_same_rows, plan_of, run_sql, tuples
@@ -54,6 +55,7 @@ def test_odd_rows_have_no_licence(spark):
     assert scan_licenses(documents(spark, [])).count() == 0
 
 
-def test_stored_documents(spark, data_dir):
-    found = queries.document_licenses(spark, data_dir).select("doc_id", "license")
+def test_stored_documents_from_the_command_line(spark, data_dir, tmp_path):
+    main(["document-licenses", data_dir, f"{tmp_path}/licenses"])
+    found = spark.read.parquet(f"{tmp_path}/licenses").select("doc_id", "license")
     assert_same_rows(found, run_sql(data_dir, queries_sql.LICENSES_OF_ONE_LINE_NOTICES))
