@@ -1,5 +1,6 @@
 """Files under their own names, which Spark's writers don't keep and its readers don't always accept."""
 
+import os
 import posixpath
 import re
 import uuid
@@ -24,9 +25,11 @@ _HIDDEN_FROM_SPARK = r"(^|/)[_.]|:"
 
 
 def _open_folder(location: str) -> tuple[fs.FileSystem, str]:
-    """A task's access to a qualified Hadoop path."""
+    """A task's access to an existing folder, given by its qualified Hadoop path."""
     scheme, _, rest = location.partition(":")
     if scheme == "file":
+        if not os.path.exists(rest):
+            raise FileNotFoundError(f"this machine doesn't see {rest}; use a folder that all executors share")
         return fs.LocalFileSystem(), rest
     return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")
 
