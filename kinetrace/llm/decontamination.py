@@ -11,6 +11,7 @@ document. With no documents or no items nothing is found. Other columns are igno
 ``drop_contaminated`` passes them on.
 """
 
+import logging
 import math
 from collections.abc import Iterator
 from functools import reduce
@@ -26,6 +27,8 @@ from kinetrace.llm.passage_index import Matching, PassageIndex
 from kinetrace.llm.words import plain_words
 from kinetrace.storage import stored
 
+log = logging.getLogger(__name__)
+
 INDEX_BYTES = 4 << 20
 _SLICE_BYTES = 2 << 20
 
@@ -50,6 +53,8 @@ def find_leaks(
 def _search(texts: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
     item_ids, item_texts = (column.combine_chunks() for column in items.toArrow().columns)
     index = PassageIndex(item_texts, matching)
+    if n_short := len(item_ids) - len(set(index.item)):
+        log.warning("%d benchmark items have under %d words and are not searched", n_short, matching.min_words)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for part in (part for batch in batches for part in text_slices(batch, _SLICE_BYTES)):
