@@ -19,6 +19,9 @@ from kinetrace.llm.words import octets_of
 # Where a stretch lies. A text is known by its document and its checksum, since ids may repeat.
 PLACE = np.dtype([("owner", "<i8"), ("checksum", "<u4"), ("start", "<i4"), ("end", "<i4")])
 
+# A stretch's suffix and its prelude.
+Stretch = tuple[bytes, bytes]
+
 _PIECE_BYTES = 1 << 15
 _POSITION_BITS = np.uint64(0xFFFFFF)
 
@@ -50,8 +53,8 @@ class Anchoring:
             ranked, covered = np.minimum(ranked[:-step], ranked[step:]), covered + step
         return (ranked[: len(data) - self.window + 1] & _POSITION_BITS).view(np.int64)
 
-    def stretches(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list[tuple[bytes, bytes]], np.ndarray]]:
-        """Suffix and prelude of all stretches of ``content``, a few at a time, with their places."""
+    def stretches(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list[Stretch], np.ndarray]]:
+        """All stretches of ``content``, a few at a time, with their places."""
         pieces, origins, held = [], [], 0
         for batch in batches:
             origins_of_rows = zip(*(batch[name].to_pylist() for name in ("owner", "checksum", "start")))
@@ -67,7 +70,7 @@ class Anchoring:
         if pieces:
             yield self._stretches_of(pieces, np.array(origins, PLACE))
 
-    def _stretches_of(self, pieces: list[bytes], origins: np.ndarray) -> tuple[list[tuple[bytes, bytes]], np.ndarray]:
+    def _stretches_of(self, pieces: list[bytes], origins: np.ndarray) -> tuple[list[Stretch], np.ndarray]:
         data, bounds = b"".join(pieces), bounds_of([len(piece) for piece in pieces])
         anchors = self.anchors(data)
         after_last_window = bounds[1:] - self.window + 1

@@ -1,20 +1,26 @@
-"""One distributed merge sort of anchored suffixes: choose splitters, sort runs, exchange them, merge them."""
+"""One distributed merge sort of anchored suffixes: choose splitters, sort runs, exchange them, merge them.
+
+Among very many ranges a task would have just a suffix or two for each, which neither front coding nor merging
+gains from. The runs then go to groups of neighbouring ranges first, whose tasks unite them and pass them on.
+"""
 
 import math
 import pickle
 import zlib
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinetrace.llm.anchors import PLACE, Anchoring
+from kinetrace.llm.anchors import PLACE, Anchoring, Stretch
 from kinetrace.llm.arrays import is_new
 from kinetrace.llm.batches import Columns, map_batches
 from kinetrace.llm.suffix_runs import FrontCoded, front_code, merge_runs
@@ -25,6 +31,7 @@ from kinetrace.storage import stored
 MAX_RANGES = 1 << 20
 SAMPLES_PER_RANGE = 64
 STRETCHES_SORTED_AT_ONCE = 120_000
+MAX_RANGES_PER_EXCHANGE = 8192
 
 
 @dataclass(frozen=True)
@@ -40,6 +47,42 @@ class KeyRanges:
     def count(self) -> int:
         return len(self.splitters) + 1
 
+    def targets(self, stretches: list[Stretch], group_size: int, sender: int) -> np.ndarray:
+        """The task that each stretch goes to, plus ``count`` if its key is crowded; those are spread by a hash.
+
+        A sender uses one task of each group of ranges. Nothing depends on the order of its rows, so if it is
+        run again it sends every task the same.
+        """
+        key_bytes, crowded = self.anchoring.key_bytes, np.zeros(len(stretches), bool)
+        final = np.array([bisect_right(self.splitters, suffix[:key_bytes]) for suffix, _ in stretches])
+        for index, (suffix, prelude) in enumerate(stretches if self.crowded else ()):
+            if suffix[:key_bytes] in self.crowded:
+                final[index], crowded[index] = zlib.crc32(prelude + suffix) % self.count, True
+        group_start = final - final % group_size
+        return group_start + sender % np.minimum(group_size, self.count - group_start) + crowded * self.count
+
+
+class _Run(NamedTuple):
+    """Distinct stretches in the order of their suffixes, and the places that are already known to be ``repeated``."""
+
+    suffixes: FrontCoded
+    preludes: list[bytes]
+    places: np.ndarray
+    repeated: np.ndarray
+
+    def pack(self, compressor: zstandard.ZstdCompressor) -> bytes:
+        shared, length, tails = self.suffixes
+        parts = (shared.tolist(), length.tolist(), tails, self.preludes, _planes(self.places), _planes(self.repeated))
+        return compressor.compress(pickle.dumps(parts))
+
+    @classmethod
+    def unpack(cls, cell: pa.Scalar) -> "_Run":
+        shared, length, tails, preludes, *places = pickle.loads(zstandard.decompress(cell.as_py()))
+        return cls(FrontCoded(np.array(shared), np.array(length), tails), preludes, *map(_places, places))
+
+    def stretches(self) -> list[Stretch]:
+        return list(zip(self.suffixes.decode(), self.preludes))
+
 
 def plan_ranges(texts: DataFrame, anchoring: Anchoring, range_bytes: int) -> KeyRanges:
     """Choose splitters from the keys of evenly spaced windows."""
@@ -79,39 +122,39 @@ def plan_ranges(texts: DataFrame, anchoring: Anchoring, range_bytes: int) -> Key
 
 def sort_and_match(texts: DataFrame, ranges: KeyRanges) -> DataFrame:
     """Places of repeated windows, with null ``content``, and the distinct stretches of crowded keys, with theirs."""
-    runs = map_batches(texts, lambda batches: _sorted_runs(batches, ranges), "range int, crowded boolean, run binary")
-    return map_batches(
-        runs.repartitionById(ranges.count, "range"),
-        lambda batches: _merged(batches, ranges.anchoring),
-        "owner bigint, checksum bigint, start int, end int, content binary",
-    )
 
+    def exchange(rows: DataFrame, send) -> DataFrame:
+        return map_batches(rows, send, "task int, crowded boolean, run binary").repartitionById(ranges.count, "task")
 
-def _sorted_runs(batches: Iterator[pa.RecordBatch], ranges: KeyRanges) -> Iterator[Columns]:
-    """Gather stretches up to a limit, each distinct one once, and send each range its sorted share."""
-    distinct, kinds, places, held = {}, [], [], 0
-    for stretches, their_places in ranges.anchoring.stretches(batches):
-        kinds += [distinct.setdefault(stretch, len(distinct)) for stretch in stretches]
-        places.append(their_places)
-        held += len(stretches)
-        if held >= STRETCHES_SORTED_AT_ONCE:
-            yield _runs_of(list(distinct), np.array(kinds), np.concatenate(places), ranges)
-            distinct, kinds, places, held = {}, [], [], 0
-    if held:
-        yield _runs_of(list(distinct), np.array(kinds), np.concatenate(places), ranges)
-
+    group_size = 1 if ranges.count <= MAX_RANGES_PER_EXCHANGE else math.isqrt(ranges.count)
+    runs = exchange(texts, lambda batches: _sorted_runs(ranges.anchoring.stretches(batches), ranges, group_size))
+    if group_size > 1:
+        runs = exchange(runs, lambda batches: _passed_on(batches, ranges))
+    columns = "owner bigint, checksum bigint, start int, end int, content binary"
+    return map_batches(runs, lambda batches: _merged(batches, ranges.anchoring), columns)
 
-def _runs_of(stretches: list[tuple[bytes, bytes]], kinds: np.ndarray, places: np.ndarray, ranges: KeyRanges) -> Columns:
-    """One run per range, with the places of its stretches that are already known to have copies.
-
-    Where a stretch goes depends on its bytes alone, so a task that is run again sends each range what it needs.
-    """
-    suffixes, key_bytes, n_ranges = [suffix for suffix, _ in stretches], ranges.anchoring.key_bytes, ranges.count
-    target = np.array([bisect_right(ranges.splitters, suffix[:key_bytes]) for suffix in suffixes])
-    for index, (suffix, prelude) in enumerate(stretches if ranges.crowded else ()):
-        if suffix[:key_bytes] in ranges.crowded:
-            target[index] = n_ranges + zlib.crc32(prelude + suffix) % n_ranges
 
+def _sorted_runs(
+    portions: Iterable[tuple[list[Stretch], np.ndarray]], ranges: KeyRanges, group_size: int
+) -> Iterator[Columns]:
+    """Gather stretches up to a limit, each distinct one once, and send each task its sorted share."""
+    distinct, kinds, places = {}, [], []
+    for stretches, their_places in portions:
+        kinds += [distinct.setdefault(stretch, len(distinct)) for stretch in stretches]
+        places.append(their_places)
+        if len(kinds) >= STRETCHES_SORTED_AT_ONCE:
+            yield _runs_of(list(distinct), np.array(kinds), np.concatenate(places), ranges, group_size)
+            distinct, kinds, places = {}, [], []
+    if kinds:
+        yield _runs_of(list(distinct), np.array(kinds), np.concatenate(places), ranges, group_size)
+
+
+def _runs_of(
+    stretches: list[Stretch], kinds: np.ndarray, places: np.ndarray, ranges: KeyRanges, group_size: int
+) -> Columns:
+    """One run per task. ``kinds`` says which of the distinct ``stretches`` lies at each of the ``places``."""
+    suffixes = [suffix for suffix, _ in stretches]
+    target = ranges.targets(stretches, group_size, TaskContext.get().partitionId())
     order = np.array(sorted(range(len(suffixes)), key=suffixes.__getitem__))
     order = order[np.argsort(target[order], kind="stable")]
     _, first_place, n_places = np.unique(kinds, return_index=True, return_counts=True)
@@ -120,37 +163,46 @@ def _runs_of(stretches: list[tuple[bytes, bytes]], kinds: np.ndarray, places: np
 
     targets, starts = np.unique(target[order], return_index=True)
     copy_starts = np.searchsorted(target[kinds[copies]], targets)
-    compressor, runs = zstandard.ZstdCompressor(3), []
+    compressor, packed = zstandard.ZstdCompressor(3), []
     for (start, end), copied in zip(pairwise([*starts, len(order)]), np.split(copies, copy_starts[1:])):
         members = order[start:end].tolist()
-        coded = front_code([suffixes[index] for index in members])
-        preludes = [stretches[index][1] for index in members]
-        run = (tuple(coded), preludes, _planes(places[first_place[members]]), _planes(_united(places[copied])))
-        runs.append(compressor.compress(pickle.dumps(run)))
-    return {"range": targets % n_ranges, "crowded": targets >= n_ranges, "run": runs}
+        coded, preludes = front_code([suffixes[index] for index in members]), [stretches[index][1] for index in members]
+        packed.append(_Run(coded, preludes, places[first_place[members]], _united(places[copied])).pack(compressor))
+    return {"task": targets % ranges.count, "crowded": targets >= ranges.count, "run": packed}
+
+
+def _passed_on(batches: Iterator[pa.RecordBatch], ranges: KeyRanges) -> Iterator[Columns]:
+    """Turn the runs that came for a group of ranges into runs for each of them."""
+    nowhere = np.empty(0, PLACE)
+    repeated = [nowhere]
+
+    def arrivals() -> Iterator[tuple[list[Stretch], np.ndarray]]:
+        for run in (_Run.unpack(cell) for batch in batches for cell in batch["run"]):
+            repeated.append(run.repeated)
+            yield run.stretches(), run.places
+
+    yield from _sorted_runs(arrivals(), ranges, group_size=1)
+    known = _Run(front_code([]), [], nowhere, np.concatenate(repeated)).pack(zstandard.ZstdCompressor())
+    yield {"task": [TaskContext.get().partitionId()], "crowded": [False], "run": [known]}
 
 
 def _merged(batches: Iterator[pa.RecordBatch], anchoring: Anchoring) -> Iterator[Columns]:
     """Merge the runs of one range, and find the repeats among neighbours with the same key."""
-    runs, preludes, places, decompressor = [], [], [], zstandard.ZstdDecompressor()
+    runs = []
     for batch in batches:
-        known = [np.empty(0, PLACE)]
-        for crowded, run in zip(batch["crowded"].to_pylist(), batch["run"]):
-            coded, its_preludes, its_places, copies = pickle.loads(decompressor.decompress(run.as_py()))
-            known.append(_places(copies))
+        arrived = [_Run.unpack(cell) for cell in batch["run"]]
+        yield _rows(np.concatenate([run.repeated for run in arrived]))
+        for run, crowded in zip(arrived, batch["crowded"].to_pylist()):
             if crowded:
-                contents = [prelude + suffix for prelude, suffix in zip(its_preludes, FrontCoded(*coded).decode())]
-                yield _rows(_places(its_places), contents)
-            else:
-                runs.append(FrontCoded(*coded))
-                preludes += its_preludes
-                places.append(_places(its_places))
-        yield _rows(np.concatenate(known))
+                yield _rows(run.places, [prelude + suffix for suffix, prelude in run.stretches()])
+            elif run.preludes:
+                runs.append(run)
     if runs:
-        order, prefixes = merge_runs(runs)
+        order, prefixes = merge_runs([run.suffixes for run in runs])
         tied = np.maximum(prefixes, np.roll(prefixes, -1)) >= anchoring.key_bytes
+        preludes = [prelude for run in runs for prelude in run.preludes]
         tied_preludes = [preludes[index] for index in order[tied].tolist()]
-        tied_places = np.concatenate(places)[order[tied]]
+        tied_places = np.concatenate([run.places for run in runs])[order[tied]]
         yield _rows(_united(anchoring.repeated_parts(prefixes[tied], tied_preludes, tied_places)))
 
 

@@ -52,10 +52,12 @@ def test_repeats_at_the_limit_within_a_text_and_in_odd_rows(spark):
     assert_exact(documents(spark, [*texts, *ODD_ROWS, (0, prose(5, 90))], clashing=True), 200)
 
 
-@pytest.mark.parametrize("window", [1, 23])
-def test_a_small_alphabet_gives_repeats_of_every_length(spark, window):
+@pytest.mark.parametrize(("window", "ranges_per_exchange"), [(1, 1000), (23, 1000), (23, 3)])
+def test_a_small_alphabet_gives_repeats_of_every_length(spark, monkeypatch, window, ranges_per_exchange):
+    monkeypatch.setattr(suffix_sort, "MAX_RANGES_PER_EXCHANGE", ranges_per_exchange)
     chance = random.Random(window)
-    assert_exact(documents(spark, ["".join(chance.choices("a\0", k=chance.randrange(300))) for _ in range(90)]), window)
+    texts = ["".join(chance.choices("a\0", k=chance.randrange(300))) for _ in range(90)]
+    assert_exact(documents(spark, [*texts, *texts[:9]]).repartition(4), window, range_bytes=5000)
 
 
 def test_crowded_keys_are_sorted_again_under_longer_ones(spark, monkeypatch):
