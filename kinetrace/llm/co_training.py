@@ -1,9 +1,9 @@
 """A quality classifier from few labels, by co-training (Blum and Mitchell 1998).
 
 One logistic regression learns from a document's content and one from its page metadata; see ``quality_views``.
-In every round both score all unlabelled documents, and each hands its most confident ones, with its verdict as
-their label, to the other. At the end each view is calibrated on labelled rows that it did not learn from, and a
-third regression weighs the two, so a view that knows little gets little say.
+In every round both score all unlabelled documents, and each hands some of those that it is sure about, with its
+verdict as their label, to the other. At the end each view is calibrated on labelled rows that it did not
+learn from, and a third regression weighs the two, so a view that knows little gets little say.
 
 Unusual input: a null text counts as empty, and null metadata is a value like any other. A long text is read
 whole. Every row is scored on its own, with or without an id. Null and contradictory labels count as none.
@@ -16,9 +16,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kinetrace.functions.draws import uniform
 from kinetrace.llm.arrays import sigmoid
 from kinetrace.llm.documents import binary_labels
 from kinetrace.llm.quality_views import N_FEATURES, VIEWS, feature_matrix, views_of
@@ -37,7 +39,7 @@ class CoTraining:
     rounds: int = 3
     picks_per_round: int = 500
     """How many more pseudo-labels each view hands over in a round, shared among the classes as the labels are."""
-    confidence: float = 0.9
+    confidence: float = 0.95
     pseudo_weight: float = 0.25
     """What a pseudo-label counts for beside a label."""
     penalty: float = 0.03
@@ -143,7 +145,7 @@ def _co_train(views: DataFrame, labels: DataFrame, settings: CoTraining) -> Qual
     for number in range(1, settings.rounds + 1):
         models = {view: _fit_view(view, labelled, received[view], settings) for view in VIEWS}
         quotas = [round(number * settings.picks_per_round * share) for share in (1 - good_share, good_share)]
-        picks = _confident_picks(pool, models, quotas, settings.confidence)
+        picks = _confident_picks(pool, models, quotas, settings)
         received = dict(zip(reversed(VIEWS), picks))
 
     n_received = {view: len(examples.labels) for view, examples in received.items()}
@@ -161,16 +163,21 @@ def _fit_view(view: str, labelled: _Examples, pseudo: _Examples, settings: CoTra
 
 
 def _confident_picks(
-    pool: DataFrame, models: dict[str, np.ndarray], quotas: Sequence[int], confidence: float
+    pool: DataFrame, models: dict[str, np.ndarray], quotas: Sequence[int], settings: CoTraining
 ) -> list[_Examples]:
-    """For each view, the documents of the whole pool that it is surest about, up to a quota per class."""
-
-    def surest(view: str, label: int) -> DataFrame:
-        good = _probabilities(F.col("views"), {view: models[view]})[view]
-        scored = pool.select("views", (good if label else 1 - good).alias("sure"), F.lit(label).alias("label"))
-        return scored.orderBy(F.desc("sure"), "views").limit(quotas[label]).where(F.col("sure") >= confidence)
-
-    return [_Examples.of(surest(view, 0).union(surest(view, 1)).toArrow()) for view in models]
+    """For each view, about a quota per class of the documents that it is sure about, drawn from the whole pool."""
+    scored = pool.select("doc_id", "views", _probabilities(F.col("views"), models).alias("good"))
+    verdicts = (
+        scored.select("doc_id", "views", F.posexplode(F.array("good.*")).alias("teacher", "good"))
+        .where(F.greatest("good", 1 - F.col("good")) >= settings.confidence)
+        .withColumn("label", (F.col("good") >= 0.5).cast("int"))
+    )
+    shares = np.zeros((len(models), len(quotas)))
+    for teacher, label, count in verdicts.groupBy("teacher", "label").count().collect():
+        shares[teacher, label] = quotas[label] / count
+    drawn = uniform(settings.seed, "doc_id", "views") < F.lit(shares.tolist())[F.col("teacher")][F.col("label")]
+    picks = verdicts.where(drawn).select("teacher", "label", "views").distinct().toArrow()
+    return [_Examples.of(picks.filter(pc.field("teacher") == teacher)) for teacher in range(len(models))]
 
 
 def _calibrated(labelled: _Examples, received: dict[str, _Examples], settings: CoTraining) -> dict[str, np.ndarray]:
