@@ -119,12 +119,16 @@ class Pass:
         self.weights = weights
         self.inputs, self.activations, self.gradients = {}, {}, {}
 
-    def encode(self, normalized_frames: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The latent mean and log-variance of frames given as (frame, channel, step)."""
+    def convolve(self, normalized_frames: np.ndarray) -> np.ndarray:
+        """What the latent layers see of frames given as (frame, channel, step): a row per frame."""
         signal = normalized_frames.swapaxes(0, 1)
         for layer in ("enc1", "enc2"):
             signal = self._activate(layer, self._convolve(layer, signal))
-        flat = _flat(signal.swapaxes(0, 1))
+        return _flat(signal.swapaxes(0, 1))
+
+    def encode(self, normalized_frames: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The latent mean and log-variance of frames given as (frame, channel, step)."""
+        flat = self.convolve(normalized_frames)
         return self._linear("mu", flat), self._linear("logvar", flat)
 
     def decode(self, codes: np.ndarray) -> np.ndarray:

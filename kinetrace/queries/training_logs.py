@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kinetrace.models.head import Head, split_scores
 from kinetrace.operators import metrics
+from kinetrace.plans.fine_tuning import head_learning_curve
 from kinetrace.plans.sequence_models import CLASSIFIER
 from kinetrace.queries.tables import table
 from kinetrace.schema import LATENT_SIZE
@@ -54,3 +55,9 @@ def fit_latent_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = [(label, *head.weight[label], bias, *scores) for label, bias in enumerate(head.bias)]
     weights = ", ".join(f"w_{index} double" for index in range(LATENT_SIZE))
     return local_table(spark, rows, f"label int, {weights}, bias double, {summary.schema.toDDL()}")
+
+
+def classifier_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A head's weights, loss and accuracy after each of 1,000 epochs of gradient descent on the logged codes."""
+    codes = metrics.labelled_codes(table(spark, data_dir, "frame_outputs"))
+    return head_learning_curve(codes, scratch_path(spark, "head-history"))
