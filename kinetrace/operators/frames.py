@@ -40,23 +40,25 @@ class Framing:
 DEFAULT_FRAMING = Framing()
 
 
-def usable_steps(samples: DataFrame, framing: Framing = DEFAULT_FRAMING) -> DataFrame:
-    """The cleaned samples whose channels are all finite, narrowed to what a frame needs."""
+def usable_steps(samples: DataFrame, framing: Framing = DEFAULT_FRAMING, carried: Sequence[str] = ()) -> DataFrame:
+    """The cleaned samples whose channels are all finite, narrowed to what a frame needs and the ``carried`` columns."""
     channels = [f"float({name}) as {field}" for name, field in zip(framing.channels, framing.step_fields, strict=True)]
     usable = samples.where(all_finite(framing.channels)).withColumn("label", class_code())
-    return usable.selectExpr("filename", "label", *TIME_ORDER, *channels)
+    return usable.selectExpr("filename", "label", *TIME_ORDER, *channels, *carried)
 
 
-def gather_steps(steps: DataFrame, framing: Framing = DEFAULT_FRAMING) -> DataFrame:
+def gather_steps(steps: DataFrame, framing: Framing = DEFAULT_FRAMING, facts: Sequence[Column] = ()) -> DataFrame:
     """Collect each segment's successive steps into arrays, of which the last may be incomplete.
 
     A group is one frame, never a whole segment. The label is that of the segment's first step.
+    ``facts`` are further aggregates of a frame's steps.
     """
     first_step = lowest(F.struct(*TIME_ORDER, "label"))
     numbered = with_running(steps, ["filename"], TIME_ORDER, position=row_count(), first_step=first_step)
     return numbered.groupBy("filename", F.expr(f"(position - 1) div {framing.length} as frame_index")).agg(
         F.max("first_step.label").alias("label"),
         F.sort_array(F.collect_list(F.struct(*TIME_ORDER, *framing.step_fields))).alias("steps"),
+        *facts,
     )
 
 
