@@ -11,7 +11,7 @@ from kinetrace.models.network import DECODER_LAYERS, ENCODER_LAYERS, Weights, te
 from kinetrace.models.settings import DEFAULT_SETTINGS
 from kinetrace.operators import frames, splits
 from kinetrace.operators.metrics import class_probabilities
-from kinetrace.plans import experiments, sequence_models
+from kinetrace.plans import experiments, fine_tuning, sequence_models, timeline
 from kinetrace.plans.evaluation import Evaluation
 from kinetrace.plans.preparation import sample_table
 from kinetrace.queries.tables import table
@@ -128,6 +128,26 @@ def recordings_to_frame_predictions(spark: SparkSession, data_dir: str) -> DataF
     return _frame_predictions(sequence_models.predict_from_recordings(samples, scratch_path(spark, "sequence-model")))
 
 
+def fine_tune_frame_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every labelled frame's class, after the saved encoder's latent layers have learned along with a new head."""
+    saved, folder = table(spark, data_dir, "model_weights"), scratch_path(spark, "tuned-model")
+    return _frame_predictions(fine_tuning.fine_tune(_cleaned(spark, data_dir), saved, folder))
+
+
+def validate_sequence_model_by_recording(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every labelled frame's class when two fifths of the recordings are held out whole, with its split's scores."""
+    result = experiments.validate_by_recording(_cleaned(spark, data_dir))
+    decision = [*class_probabilities(), index_of_largest("logits").alias("prediction")]
+    rows = result.predictions.join(result.accuracies, "split")
+    return rows.select(*FRAME_KEY, "recording", "label", "split", *decision, "accuracy", "majority_share")
+
+
+def activity_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The timed bouts of walking, running and skating that the saved model finds in raw recordings."""
+    model = sequence_models.SequenceModel.from_table(table(spark, data_dir, "model_weights"))
+    return timeline.activity_timeline(table(spark, data_dir, "sensor_samples"), model, scratch_path(spark, "bouts"))
+
+
 def compare_channel_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sequence model's scores on smoothed and on unsmoothed channels, to see whether smoothing pays."""
     return experiments.compare_channel_sets(sample_table(table(spark, data_dir, "sensor_samples")))

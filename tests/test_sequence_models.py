@@ -283,6 +283,15 @@ def test_the_channel_set_that_carries_the_signal_wins(gaits):
     assert scores.accuracy["unsmoothed", "train"] <= scores.majority_share["unsmoothed", "train"] + 0.15
 
 
+def test_whole_recordings_are_held_out(gaits):
+    in_pairs = gaits.withColumn("filename", F.expr("concat(int(substring(filename, 6)) % 9, filename)"))
+    settings = replace(experiments.VALIDATION_SETTINGS, framing=Framing(length=16), epochs=2)
+    result = experiments.validate_by_recording(in_pairs, settings)
+    assert tuples(result.accuracies, "split", "n_recordings") == [("test", 4), ("train", 5)]
+    assert result.predictions.count() == 60
+    assert experiments.validate_by_recording(gaits, settings).predictions.count() == 0
+
+
 def test_tuning_trains_every_setting_in_full_and_on_short_segments_too(gaits):
     short = gaits.where("filename = 'gait_0' and time_s < 0.1").withColumn("filename", F.lit("short_0"))
     settings = replace(experiments.EXPERIMENT_SETTINGS, epochs=4)
