@@ -10,9 +10,19 @@ from pyspark.sql import SparkSession
 from kinetrace.models.settings import DEFAULT_SETTINGS
 from kinetrace.operators.cleaning import DEFAULT_RULES, CleaningRules
 from kinetrace.operators.quality import drop_incomplete_rows, drop_rows_with_zeros
-from kinetrace.plans import labelling, preparation, sample_models, sequence_models, window_models
+from kinetrace.plans import (
+    fine_tuning,
+    labelling,
+    preparation,
+    sample_models,
+    scoring,
+    sequence_models,
+    timeline,
+    window_models,
+)
 from kinetrace.schema import ACTIVITIES
 from kinetrace.session import session_builder
+from kinetrace.sources.checkpoints import Checkpoints
 from kinetrace.sources.lines import read_lines
 from kinetrace.sources.recordings import read_recordings
 from kinetrace.streaming.recordings import SampleTable, arriving_lines
@@ -20,12 +30,15 @@ from kinetrace.streaming.recordings import SampleTable, arriving_lines
 log = logging.getLogger(__name__)
 
 
+def _options(args: argparse.Namespace) -> preparation.Options:
+    vocabulary = {word: activity or word for word, _, activity in (entry.partition("=") for entry in args.activities)}
+    return preparation.Options(vocabulary, args.band, args.span, args.span_fraction)
+
+
 def prepare(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn a folder of raw recordings into window features or cleaned samples."""
-    vocabulary = {word: activity or word for word, _, activity in (entry.partition("=") for entry in args.activities)}
-    options = preparation.Options(vocabulary, args.band, args.span, args.span_fraction)
     output = preparation.prepare_folder(
-        spark, args.recordings, args.window, args.json, args.output, args.scale, options
+        spark, args.recordings, args.window, args.json, args.output, args.scale, _options(args)
     )
     log.info("wrote %s", output)
 
@@ -50,9 +63,12 @@ def label(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def compare_models(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fit a forest and a perceptron on a feature folder, and predict the windows of another."""
-    result = window_models.compare_feature_folders(spark, args.train, args.test, args.output)
-    if args.copies:
-        log.info("wrote %d copies", window_models.copy_with_predictions(result, args.test, args.copies))
+    window_models.compare_feature_folders(spark, args.train, args.test, args.output)
+
+
+def predict_files(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fit both window models, and copy each feature file of a folder under its own name with their predictions."""
+    scoring.predict_folder(spark, args.train, args.input, args.output)
 
 
 def classify_samples(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -73,6 +89,20 @@ def classify_frames(spark: SparkSession, args: argparse.Namespace) -> None:
     frames.groupBy("prediction").count().show()
 
 
+def fine_tune(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Adapt a saved autoencoder's latent layers and a new head to the labels of a folder of cleaned samples."""
+    if (saved := Checkpoints(spark, args.model).load(sequence_models.AUTOENCODER)) is None:
+        raise FileNotFoundError(f"{args.model} holds no autoencoder")
+    fine_tuning.fine_tune(sequence_models.read_channels(spark, args.samples), saved, args.output)
+
+
+def find_bouts(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Turn a folder of raw recordings into timed bouts of each activity, with a saved sequence model."""
+    model = sequence_models.SequenceModel.load(Checkpoints(spark, args.model))
+    samples = read_recordings(spark, args.recordings)
+    timeline.activity_timeline(samples, model, args.output, CleaningRules(args.window), _options(args))
+
+
 def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add the recording files that have landed in a folder to a sample table, each exactly once."""
     writer = SampleTable(spark, args.table).follow(arriving_lines(spark, args.inbox))
@@ -94,19 +124,20 @@ def _arguments() -> argparse.ArgumentParser:
     preparing.add_argument("--json", action="store_true", help="write cleaned samples instead of window features")
     preparing.add_argument("--output", help="by default <recordings>-oput_<window>s")
     preparing.add_argument("--scale", help="a folder written by save-scale")
-    preparing.add_argument(
-        "--activities", nargs="+", default=ACTIVITIES, metavar="WORD[=ACTIVITY]", help="what to look for in file names"
-    )
-    spans = preparing.add_mutually_exclusive_group()
-    spans.add_argument("--span", type=int, help="neighbours per smoothing fit")
-    spans.add_argument("--span-fraction", type=float, help="the same as a share of the segment, or of 10,000 rows")
-    for options in (preparing, command(save_scale, "recordings", "output")):
+    finding = command(find_bouts, "recordings", "model", "output")
+    for options in (preparing, finding):
+        words = {"nargs": "+", "default": ACTIVITIES, "metavar": "WORD[=ACTIVITY]"}
+        options.add_argument("--activities", **words, help="what to look for in file names")
+        spans = options.add_mutually_exclusive_group()
+        spans.add_argument("--span", type=int, help="neighbours per smoothing fit")
+        spans.add_argument("--span-fraction", type=float, help="the same as a share of the segment, or of 10,000 rows")
+    for options in (preparing, finding, command(save_scale, "recordings", "output")):
         options.add_argument("--window", type=float, default=DEFAULT_RULES.window_s, help="window length in seconds")
         options.add_argument("--band", type=float, nargs=2, metavar=("LOW", "HIGH"), help="keep only these g-forces")
     command(audit, "recordings", "quarantine")
     command(label, "exports", "output", "label")
-    comparing = command(compare_models, "train", "test", "output")
-    comparing.add_argument("--copies", help="a folder for each test file, under its own name, with its predictions")
+    command(compare_models, "train", "test", "output")
+    command(predict_files, "train", "input", "output")
     labelling_samples = command(classify_samples, "train", "new", "output")
     labelling_samples.add_argument("--drop-zeros", action="store_true", help="drop every row that holds a zero")
     learning = command(classify_sequences, "samples", "output")
@@ -114,6 +145,7 @@ def _arguments() -> argparse.ArgumentParser:
     learning.add_argument("--normalized-target", action="store_true", help="reconstruct normalized frames")
     learning.add_argument("--resumable", action="store_true", help="save progress, and continue from any that exists")
     command(classify_frames, "model", "samples", "output")
+    command(fine_tune, "model", "samples", "output")
     command(ingest, "inbox", "table").add_argument("--keep-watching", action="store_true", help="wait for more files")
     return arguments
 

@@ -1,30 +1,17 @@
 """Labelling: copy hand-sorted CSV exports with a label column appended."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinetrace.functions.names import hashed_name, is_impossible_name
 from kinetrace.schema import FILE_KEY
 from kinetrace.sources.headed import CSV_SUFFIX, LABEL_HEADER, append_column, label_lines, parse_exports
 from kinetrace.sources.lines import hide_line_breaks, restore_line_breaks
-from kinetrace.sources.named_files import read_files, write_files
+from kinetrace.sources.named_files import read_files, with_paths, write_files
 from kinetrace.storage import checkpointed, stored
 
-log = logging.getLogger(__name__)
-
-MOST_NAMES_LOGGED = 20
-
 
 def _labelled_by_folder(lines: DataFrame) -> DataFrame:
-    """The labelled lines with the ``path`` of their copy. Only a name that no file can have is replaced."""
-    parts = [F.when(is_impossible_name(name), hashed_name(name)).otherwise(F.col(name)) for name in FILE_KEY]
-    labelled = checkpointed(label_lines(lines, F.col("folder")).withColumn("path", F.concat_ws("/", *parts)))
-    renamed = labelled.where("line_no = 1").where(F.col("path") != F.concat_ws("/", *FILE_KEY))
-    for folder, file_name, path in renamed.select(*FILE_KEY, "path").take(MOST_NAMES_LOGGED):
-        log.warning("no file can be called %.300r in %.300r; its copy is %s", file_name, folder, path)
-    return labelled
+    return with_paths(checkpointed(label_lines(lines, F.col("folder"))), *FILE_KEY)
 
 
 def label_sorted_folders(lines: DataFrame, output_folder: str) -> DataFrame:

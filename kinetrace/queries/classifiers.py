@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kinetrace.functions.names import recording_of_segment
 from kinetrace.operators import splits
-from kinetrace.plans import sample_models, window_models
+from kinetrace.plans import sample_models, scoring, window_models
 from kinetrace.plans.window_models import METHODS, SPLIT_SEED, VALIDATION_SHARE
 from kinetrace.queries.tables import table
 from kinetrace.schema import PROBABILITIES
@@ -61,6 +61,12 @@ def fit_window_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fit_save_and_score(spark, data_dir, "mlp")
 
 
+def predict_feature_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of each archived feature file with either model's prediction, also written as copies by name."""
+    train, archive = table(spark, data_dir, "feature_rows", "train"), table(spark, data_dir, "archive_lines")
+    return scoring.predict_files(train, archive, scratch_path(spark, "copies")).predictions.drop("activity")
+
+
 def cross_validate_by_recording(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-fold predictions that keep each recording together, for the accuracy on unseen recordings."""
     result = window_models.cross_validate_by_recording(table(spark, data_dir, "feature_rows", "train"))

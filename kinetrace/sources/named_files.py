@@ -1,5 +1,6 @@
 """Files under their own names, which Spark's writers don't keep and its readers don't always accept."""
 
+import logging
 import os
 import posixpath
 import re
@@ -14,12 +15,16 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinetrace.functions.names import name_on_disk, storable_name
+from kinetrace.functions.names import hashed_name, is_impossible_name, name_on_disk, storable_name
 from kinetrace.operators.groups import join_lookup
 from kinetrace.session import local_table, parallelism
 from kinetrace.sources.lines import folder_within, hide_line_breaks, read_lines, with_line_numbers
 from kinetrace.storage import checkpointed, hadoop_path, make_folder, scratch_path
 
+log = logging.getLogger(__name__)
+
+MOST_NAMES_LOGGED = 20
+
 # Spark's readers skip whatever starts with an underscore or a dot, and can't open a path with a colon.
 _HIDDEN_FROM_SPARK = r"(^|/)[_.]|:"
 
@@ -74,6 +79,16 @@ def _read_through_copies(spark: SparkSession, source: str, paths: list[str]) ->
     return lines.drop("folder", "file_name")
 
 
+def with_paths(lines: DataFrame, *names: str) -> DataFrame:
+    """Join the columns ``names`` of stored, numbered lines to a ``path``. A name that no file can have is replaced."""
+    parts = [F.when(is_impossible_name(name), hashed_name(name)).otherwise(F.col(name)) for name in names]
+    located = lines.withColumn("path", F.concat_ws("/", *parts))
+    renamed = located.where("line_no = 1").where(F.col("path") != F.concat_ws("/", *names))
+    for *folders, file_name, path in renamed.select(*names, "path").take(MOST_NAMES_LOGGED):
+        log.warning("no file can be called %.300r in %.300r; its copy is %s", file_name, "/".join(folders), path)
+    return located
+
+
 def write_files(lines: DataFrame, folder: str) -> int:
     """Write lines (``path, line_no, line_text``) into files under their own names; return how many.
 

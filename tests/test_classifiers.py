@@ -1,6 +1,8 @@
+import io
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
@@ -28,6 +30,7 @@ def result_of(spark, data_dir):
         classifiers.cross_validate_by_recording,
         classifiers.compare_models,
         classifiers.recordings_to_window_predictions,
+        classifiers.predict_feature_files,
         classifiers.fit_window_forest,
         classifiers.fit_window_mlp,
         classifiers.feature_importance,
@@ -140,6 +143,16 @@ def test_saved_window_models_recognize_the_test_folder(result_of, windows, query
     assert rows.dropna().eval("activity == prediction").mean() >= least
 
 
+def test_copies_of_feature_files_are_rectangular_and_mostly_right(result_of):
+    lines = result_of(classifiers.predict_feature_files).to_pandas().sort_values("line_no")
+    for model, least in (("forest", 0.75), ("mlp", 0.65)):
+        texts = lines[lines.model == model].groupby(["folder", "file_name"]).line_text.agg("\n".join)
+        rows = pd.concat(pd.read_csv(io.StringIO(text), dtype=str) for text in texts)
+        assert rows.prediction.count() == lines[lines.model == model].prediction.count()
+        scored = rows[rows.activity.isin(ACTIVITIES) & rows.prediction.notna()]
+        assert (scored.activity == scored.prediction).mean() >= least
+
+
 def test_cross_validation_keeps_recordings_together(result_of, windows):
     rows = result_of(classifiers.cross_validate_by_recording).to_pandas()
     assert sorted(rows.row_id) == sorted(windows.query("folder == 'train'").dropna().row_id)
@@ -179,6 +192,7 @@ def test_the_window_workflow_prepares_each_folder_apart(spark, result_of, data_d
         assert_same_rows(rows.where(f"model = 'mlp' and folder = '{folder}'").select(columns), expected)
     validation = rows.where("model = 'forest' and role = 'validation'").toPandas()
     assert validation.eval("activity == prediction").mean() >= 0.8
+    assert rows.where("model = 'forest' and role = 'train'").toPandas().eval("activity == prediction").mean() >= 0.9
 
 
 def test_raw_samples_are_cleaned_split_and_recognized(result_of, data_dir):

@@ -55,13 +55,14 @@ def test_window_workflow(tmp_path, caplog):
     assert set(read_csv_folder(tmp_path / "train-oput_5s").filename) == set(by_minute.filename)
     run("save-scale", train, tmp_path / "scale", "--window", 5)
     run("prepare", test, "--window", 5, "--scale", tmp_path / "scale")
-    (tmp_path / "test-oput_5s" / "by hand.csv").write_text('filename,Note\nwalk_0,"wet, windy"\n')
+    (tmp_path / "test-oput_5s" / "_by hand.csv").write_text('Note,prediction,x\n"wet, windy",old\n\n"a",b,c,d\n')
     folders = [tmp_path / name for name in ("train-oput_5s", "test-oput_5s", "predictions")]
     with caplog.at_level(logging.INFO, "kinetrace"):
-        run("compare-models", *folders, "--copies", tmp_path / "copies")
+        run("compare-models", *folders)
+    run("predict-files", *folders[:2], tmp_path / "copies")
     for model in ("forest", "mlp"):
-        copies = tmp_path / "copies" / model
-        assert (copies / "by hand.csv").read_text() == 'filename,Note,prediction\nwalk_0,"wet, windy",\n'
+        copies = tmp_path / "copies" / model / "test-oput_5s"
+        assert (copies / "_by hand.csv").read_text() == 'Note,prediction,x\n"wet, windy",,\na,,c\n'
         assert read_csv_folder(copies).drop(columns="prediction").equals(read_csv_folder(folders[1]))
         assert read_csv_folder(copies).eval("prediction == activity").mean() > 0.9
         predictions = read_csv_folder(tmp_path / "predictions" / f"model={model}")
@@ -131,6 +132,12 @@ def test_sequence_workflow(tmp_path, caplog):
     frames = pd.read_parquet(tmp_path / "frames")
     assert len(frames) == 6
     assert (frames.filename.str[:3] == frames.prediction.str[:3]).sum() >= 3
+    run("find-bouts", tmp_path / "raw", tmp_path / "out", tmp_path / "bouts")
+    bouts = pd.read_parquet(tmp_path / "bouts")
+    assert bouts.groupby("prediction").n_frames.sum().to_dict() == frames.prediction.value_counts().to_dict()
+    extents = bouts.groupby("activity").agg({"start_s": "min", "end_s": "max", "metres": "sum"})
+    walked = pd.read_csv(tmp_path / "raw" / "walk 1.csv")["Speed (m/s)"][1:1025].sum() / 10
+    assert extents.loc["walk"].tolist() == [0.1, 102.4, pytest.approx(walked)]
 
 
 def test_audit_and_ingest(spark, tmp_path):
