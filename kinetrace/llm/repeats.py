@@ -72,6 +72,8 @@ def _with_spans(docs: DataFrame, min_bytes: int, range_bytes: int) -> tuple[Data
         .agg(F.collect_set(F.struct("start", "end")).alias("places"))
         .withColumns({"starts": F.sort_array("places.start"), "ends": F.sort_array("places.end")})
         .select("owner", "checksum", F.expr(_SPANS).cast(_SPANS_TYPE).alias("spans"))
+        # The spans grow with the corpus, and their compressed size says little about the memory that they need.
+        .hint("merge")
     )
     return docs.join(spans, (owner == spans["owner"]) & (checksum == spans["checksum"]), "left"), spans["spans"]
 
