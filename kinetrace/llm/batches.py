@@ -6,18 +6,26 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from kinetrace.llm.arrays import is_new
 
 SLICE_BYTES = 1 << 19
+BATCH_BYTES = 8 << 20
 _ROW_BYTES = 256
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Mapping[str, object]
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Make ``BATCH_BYTES`` the session's limit unless it has one. Tasks hold several copies of each batch of texts."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 def text_slices(batch: pa.RecordBatch, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Consecutive rows with about ``slice_bytes`` in their column ``text``. A row is never divided."""
     sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy().astype(np.int64) + _ROW_BYTES
@@ -46,6 +54,7 @@ def _with_bounds(batches: list[pa.RecordBatch], key: str) -> tuple[pa.RecordBatc
 
 def map_batches(rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], ddl: str) -> DataFrame:
     """``mapInArrow`` for ``work`` that yields its columns by name, as lists or NumPy or Arrow arrays."""
+    limit_batches(rows.sparkSession)
     schema = StructType.fromDDL(ddl)
     large = rows.sparkSession.conf.get("spark.sql.execution.arrow.useLargeVarTypes") == "true"
     arrow_schema = to_arrow_schema(schema, prefers_large_types=large)

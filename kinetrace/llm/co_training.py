@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from kinetrace.functions.draws import uniform
 from kinetrace.llm.arrays import sigmoid
+from kinetrace.llm.batches import limit_batches
 from kinetrace.llm.documents import binary_labels
 from kinetrace.llm.quality_views import N_FEATURES, VIEWS, feature_matrix, views_of
 from kinetrace.operators.splits import bounded_sample
@@ -131,6 +132,7 @@ def classify_quality(docs: DataFrame, labels: DataFrame, settings: CoTraining =
 
 
 def _views(docs: DataFrame, metadata_columns: Sequence[str]) -> DataFrame:
+    limit_batches(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("bigint"), views_of(metadata_columns).alias("views"))
 
 
