@@ -48,15 +48,15 @@ def confirm_links(circles: DataFrame, texts: DataFrame, similarity: Similarity,
     """
     centre = F.max(F.struct("votes", "doc_id"))["doc_id"]
     plans = summarized(circles, "leader", n_blocks=block.blocks_for(F.lit(True)), centre=centre)
+    divided = stored(plans.where("n_blocks > 1"), "divided-circles")
     own_block, all_blocks = F.array(F.pmod(F.xxhash64("doc_id"), "n_blocks")), F.expr("sequence(0, n_blocks - 1)")
     blocks = F.when(F.col("doc_id") == F.col("centre"), all_blocks).otherwise(own_block)
-    seats = circles.join(plans, "leader").select("leader", "doc_id", F.explode(blocks).alias("meeting"))
+    seats = circles.join(divided, "leader", "left").select("leader", "doc_id", F.explode(blocks).alias("meeting"))
     links = stored(_check_meetings(seats, texts, similarity), "links")
 
-    divided = plans.where("n_blocks > 1")
     if divided.count():
         members = _with_reach(circles.join(divided, "leader"), links)
-        seats = _straggler_meetings(_able_to_link(stored(members, "divided"), texts, similarity, block), block)
+        seats = _straggler_meetings(_able_to_link(stored(members, "reach"), texts, similarity, block), block)
         links = links.union(_check_meetings(seats, texts, similarity))
     return links.select("doc_id", "linked_id")
 
