@@ -10,7 +10,7 @@ from kinetrace.operators import cleaning, features, frames, metrics, profiles, q
 from kinetrace.operators.cleaning import DEFAULT_RULES
 from kinetrace.plans import preparation, sample_models, window_models
 from kinetrace.queries.tables import table
-from kinetrace.schema import AXES, CHANNELS, FRAME_KEY, MAGNITUDES, READINGS, SEGMENT_KEY, WINDOW_FEATURES
+from kinetrace.schema import AXES, CHANNELS, MAGNITUDES, READINGS, SEGMENT_KEY, WINDOW_FEATURES
 from kinetrace.sources import headed, json_samples, lines, named_files
 from kinetrace.storage import checkpointed, scratch_path
 
