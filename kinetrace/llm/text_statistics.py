@@ -6,20 +6,23 @@ A word is whatever stands between ASCII white space. A null text has no word, an
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinetrace.llm.documents import id_and_text, with_values
+from kinetrace.llm.documents import id_and_text
 
 REPEAT_WORDS = 5
-_SPACE, _NOT_SPACE = r"[\x20\x09-\x0D]", r"[^\x20\x09-\x0D]"
+_NOT_SPACE = r"[^\x20\x09-\x0D]"
 
-# Each count is the number of matches of its pattern.
-_PATTERNS = {
+# Each count is the number of matches of its pattern, in a text that has a space on both sides of every word.
+_WORD_PATTERNS = {
+    "n_letterless_words": r" [^a-z \p{L}]++(?= )",
+    "n_noisy_words": r" (?<=[!#$%&*+<=>@^_|~] )",
+}
+# These need only what is left of it without spaces and the letters a to z.
+_CHARACTER_PATTERNS = {
     "n_symbols": r"[#*$%&|<>]",
     "n_exclamations": r"!",
     "n_capitals": r"\p{Lu}",
-    "n_non_letters": r"[^\p{L}\p{M}\x20\x09-\x0D]",
+    "n_non_letters": r"[^\p{L}\p{M}]",
     "n_stops": r"[.?。।]",
-    "n_letterless_words": rf"(?:^|{_SPACE})[^\p{{L}}\x20\x09-\x0D]++(?={_SPACE}|\z)",
-    "n_noisy_words": rf"[!-/:-@\[-`{{-~](?<=[!#$%&*+<=>@^_|~])(?={_SPACE}|\z)",
 }
 
 
@@ -29,8 +32,9 @@ def _sum(values: Column) -> Column:
 
 def _window_hashes(words: Column) -> Column:
     """A 64-bit hash of every ``REPEAT_WORDS`` consecutive words."""
-    firsts = F.slice(words, 1, F.greatest(F.size(words) - (REPEAT_WORDS - 1), F.lit(0)))
-    return F.transform(firsts, lambda first, i: F.xxhash64(first, *(words[i + k] for k in range(1, REPEAT_WORDS))))
+    n_windows = F.greatest(F.size(words) - (REPEAT_WORDS - 1), F.lit(0))
+    windows = F.arrays_zip(*(F.slice(words, first + 1, n_windows) for first in range(REPEAT_WORDS)))
+    return F.transform(windows, lambda window: F.xxhash64(window))
 
 
 def _by_hash(windows: Column) -> Column:
@@ -56,28 +60,28 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 
     ``n_words``; ``word_chars``, the code points in words; ``n_dup_lines``, the lines with a word that equal an
     earlier line; ``n_repeat_words``, the words in five-word windows that occur more than once, the first
-    included; ``n_distinct_words``; and those of ``_PATTERNS``.
+    included; ``n_distinct_words``; and those of the patterns above.
     """
-    rows = id_and_text(docs).withColumn("text", F.coalesce("text", F.lit("")))
-    rows = with_values(
-        rows,
-        words=F.array_remove(F.split("text", f"{_SPACE}+"), ""),
-        lines=F.filter(F.split("text", "\n"), lambda line: line.rlike(_NOT_SPACE)),
-    )
-    rows = with_values(
-        rows,
-        lengths=F.transform("words", lambda word: F.length(word)),
-        hashes=F.transform("words", lambda word: F.xxhash64(word)),
+    text = F.coalesce("text", F.lit(""))
+    # Each of these columns is used more than once, which keeps Spark from inlining it into a lambda.
+    rows = (
+        id_and_text(docs)
+        .withColumn("lines", F.filter(F.split(text, "\n"), lambda line: line.rlike(_NOT_SPACE)))
+        .withColumn("spaced", F.concat(F.lit(" "), F.regexp_replace(text, r"[\x09-\x0D]", " "), F.lit(" ")))
+        .withColumn("marks", F.regexp_replace("spaced", "[a-z ]++", ""))
+        .withColumn("words", F.array_remove(F.split("spaced", " "), ""))
+        .withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
+        .withColumn("windows", _window_hashes(F.col("hashes")))
+        .withColumn("by_hash", _by_hash(F.col("windows")))
+        .withColumn("places", _repeated_places(F.col("by_hash")))
     )
-    rows = with_values(rows, windows=_window_hashes(F.col("hashes")))
-    rows = with_values(rows, by_hash=_by_hash(F.col("windows")))
-    rows = with_values(rows, places=_repeated_places(F.col("by_hash")))
     counts = {
-        "n_words": F.size("lengths"),
-        "word_chars": _sum(F.col("lengths")),
+        "n_words": F.size("words"),
+        "word_chars": F.length(F.concat_ws("", "words")),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": _words_covered(F.col("places")),
         "n_distinct_words": F.size(F.array_distinct("hashes")),
-        **{name: F.regexp_count("text", F.lit(pattern)) for name, pattern in _PATTERNS.items()},
+        **{name: F.regexp_count("spaced", F.lit(pattern)) for name, pattern in _WORD_PATTERNS.items()},
+        **{name: F.regexp_count("marks", F.lit(pattern)) for name, pattern in _CHARACTER_PATTERNS.items()},
     }
     return rows.select("doc_id", *(count.cast("bigint").alias(name) for name, count in counts.items()))
