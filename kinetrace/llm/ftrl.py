@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from kinetrace.llm.arrays import ODD, is_new, mix, owners_of, sigmoid
+from kinetrace.llm.arrays import ODD, mix, owners_of, sigmoid
 from kinetrace.llm.words import hash_grams, hash_spans, plain_words
 
 # The feature that every text has. It is not penalized.
@@ -20,12 +20,18 @@ BIAS = np.uint64(0)
 
 @dataclass(frozen=True)
 class Features:
-    """Which features a text has. Each counts once, however often it occurs."""
+    """Which features a text has, and what each counts for."""
 
     grams: Sequence[Sequence[int]] = ((0,), (0, 1), (0, 2))
     """The offsets of the words in each kind of gram: single words, neighbours, and pairs that skip a word."""
     stem_bytes: Sequence[int] = (4, 5)
     """Words also count by their first bytes, so that an unseen inflection inherits a weight."""
+    saturation: float = 4.0
+    """The most that repetition adds to a feature's value of 1, as in BM25. It tells a tirade from one mention."""
+
+    def values(self, counts: np.ndarray) -> np.ndarray:
+        """The value of a feature that a text has this often."""
+        return (counts * (self.saturation + 1) / (counts + self.saturation)).astype(np.float32)
 
     def of(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each kind of feature, the text and the hash of every occurrence."""
@@ -55,18 +61,19 @@ class Ftrl:
         excess = np.maximum(np.abs(z) - threshold, 0)
         return -np.copysign(excess, z) / ((self.beta + np.sqrt(n)) / self.alpha + self.l2)
 
-    def learn(self, z: np.ndarray, n: np.ndarray, active: np.ndarray, label: int, threshold: float) -> None:
-        """Update the state in place from one example, whose ``active`` coordinates start with the bias."""
+    def learn(
+        self, z: np.ndarray, n: np.ndarray, active: np.ndarray, values: np.ndarray, label: int, threshold: float
+    ) -> None:
+        """Update the state in place from one example: its ``active`` coordinates, the bias first, and their values."""
         old_z, old_n = z[active], n[active]
         weights = self.weights(old_z, old_n, threshold)
         weights[0] = self.weights(old_z[0], old_n[0], 0)
-        gradient = sigmoid(weights.sum()) - label
+        gradient = (sigmoid((weights * values).sum()) - label) * values
         n[active] = new_n = old_n + gradient**2
         z[active] = old_z + gradient - (np.sqrt(new_n) - np.sqrt(old_n)) / self.alpha * weights
 
 
-def distinct_pairs(owners: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each pair of a text and a coordinate once, in order."""
-    pairs = np.sort(owners << 32 | numbers)
-    pairs = pairs[is_new(pairs)]
-    return pairs >> 32, pairs & 0xFFFFFFFF
+def counted_pairs(owners: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each pair of a text and a coordinate once, in order, and how often it occurs."""
+    pairs, counts = np.unique(owners << 32 | numbers, return_counts=True)
+    return pairs >> 32, pairs & 0xFFFFFFFF, counts

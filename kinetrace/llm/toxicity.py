@@ -21,7 +21,7 @@ from kinetrace.functions.draws import random_bits
 from kinetrace.llm.arrays import Sieve, sigmoid
 from kinetrace.llm.batches import Columns, map_texts
 from kinetrace.llm.documents import binary_labels, id_and_text, with_ids
-from kinetrace.llm.ftrl import BIAS, Features, Ftrl, distinct_pairs
+from kinetrace.llm.ftrl import BIAS, Features, Ftrl, counted_pairs
 from kinetrace.operators.splits import bounded_sample
 from kinetrace.storage import stored
 
@@ -59,8 +59,9 @@ class ToxicityModel:
                 places = np.searchsorted(self.keys, keys[hits])
                 known = (places < len(self.keys)) & (padded_keys[places] == keys[hits])
                 found.append((owners[hits[known]], places[known]))
-            owners, places = distinct_pairs(*np.hstack(found))
-            return {"score": sigmoid(np.bincount(owners, self.weights[places], len(texts)))}
+            owners, places, counts = counted_pairs(*np.hstack(found))
+            terms = self.weights[places] * self.features.values(counts)
+            return {"score": sigmoid(np.bincount(owners, terms, len(texts)))}
 
         return map_texts(id_and_text(docs), score_texts, "score double")
 
@@ -92,28 +93,31 @@ def fit_toxicity_model(
     return ToxicityModel(settings.features, keys[weights != 0], weights[weights != 0])
 
 
-def _coordinates(texts: pa.Array, features: Features, known: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The shard's feature hashes, the bias first, and each text's places among them.
+def _coordinates(
+    texts: pa.Array, features: Features, known: np.ndarray
+) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
+    """The shard's feature hashes, the bias first; each text's places among them; and its values there.
 
-    A new feature of a single text is left out: one gradient a pass can't outgrow the penalty.
+    A new feature of a single text is left out, since it could only memorize that text.
     """
-    all_keys, pairs, n_keys = [], [], 0
+    all_keys, pairs, values, n_keys = [], [], [], 0
     for owners, occurrences in features.of(texts):
         keys, places = np.unique(occurrences, return_inverse=True)
-        owners, places = distinct_pairs(owners, places)
+        owners, places, counts = counted_pairs(owners, places)
         useful = (np.bincount(places) > 1) | np.isin(keys, known, assume_unique=True) | (keys == BIAS)
         pairs.append(np.array([owners, n_keys + np.cumsum(useful)[places] - 1], np.int32)[:, useful[places]])
+        values.append(features.values(counts[useful[places]]))
         all_keys.append(keys[useful])
         n_keys += useful.sum()
     owners, places = np.hstack(pairs)
-    ends = np.cumsum(np.bincount(owners))
-    return np.concatenate(all_keys), np.split(places[np.argsort(owners, kind="stable")], ends[:-1])
+    by_text, cuts = np.argsort(owners, kind="stable"), np.cumsum(np.bincount(owners))[:-1]
+    return np.concatenate(all_keys), np.split(places[by_text], cuts), np.split(np.concatenate(values)[by_text], cuts)
 
 
 def _shard_round(number: int, known: np.ndarray, known_z: np.ndarray, known_n: np.ndarray, settings: ToxicityTraining):
     def train(examples: pa.Table) -> pa.Table:
         examples = examples.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        keys, active = _coordinates(examples["text"].combine_chunks(), settings.features, known)
+        keys, active, values = _coordinates(examples["text"].combine_chunks(), settings.features, known)
         z, n = np.zeros((2, len(keys)), np.float32)
         _, here, there = np.intersect1d(keys, known, return_indices=True)
         z[here], n[here] = known_z[there], known_n[there]
@@ -123,7 +127,7 @@ def _shard_round(number: int, known: np.ndarray, known_z: np.ndarray, known_n: n
         for passes in range(number * settings.passes_per_round, (number + 1) * settings.passes_per_round):
             threshold = settings.rule.l1 * (passes + 1)
             for example in random.permutation(len(labels)).tolist():
-                settings.rule.learn(z, n, active[example].astype(np.intp), labels[example], threshold)
+                settings.rule.learn(z, n, active[example].astype(np.intp), values[example], labels[example], threshold)
         promising = (np.abs(z) > threshold / 4) | (keys == BIAS)
         return pa.table({"key": keys[promising].view(np.int64), "z": z[promising], "n": n[promising]})
 

@@ -18,15 +18,17 @@ def test_learning_follows_the_published_update():
     for _ in range(200):
         active = [0, *random.choice(np.arange(1, 9), 3, replace=False)]
         label, weights = int(3 in active), {}
+        values = dict(zip(active, [1.0, *random.uniform(1, 5, 3)]))
         for i in active:
             l1 = 0.7 if i else 0
             shrunk = 0 if abs(plain_z[i]) <= l1 else plain_z[i] - math.copysign(l1, plain_z[i])
             weights[i] = -shrunk / ((1 + math.sqrt(plain_n[i])) / 0.3 + 0.1)
-        gradient = 1 / (1 + math.exp(-sum(weights.values()))) - label
+        error = 1 / (1 + math.exp(-sum(weights[i] * values[i] for i in active))) - label
         for i in active:
+            gradient = error * values[i]
             plain_z[i] += gradient - (math.sqrt(plain_n[i] + gradient**2) - math.sqrt(plain_n[i])) / 0.3 * weights[i]
             plain_n[i] += gradient**2
-        rule.learn(z, n, np.array(active), label, 0.7)
+        rule.learn(z, n, np.array(active), np.array([*values.values()]), label, 0.7)
     np.testing.assert_allclose([z, n], [plain_z, plain_n])
 
 
@@ -45,6 +47,14 @@ def test_shards_learn_words_pairs_and_skips_with_few_weights(spark):
     np.testing.assert_allclose(fit_toxicity_model(docs.repartition(3), labels, settings).weights, model.weights)
 
 
+def test_a_tirade_is_told_from_one_mention(spark):
+    texts = [" snarfwit ".join(prose(f"{n} {part}", 6) for part in range(5)) for n in range(600)]
+    texts = [text if n % 2 else text.replace(" snarfwit ", " ", 3) for n, text in enumerate(texts)]
+    docs, labels = documents(spark, texts), labels_table(spark, [(n, n % 2) for n in range(500)], "toxic")
+    held_out = fit_toxicity_model(docs, labels).score(docs).where("doc_id >= 500").toPandas()
+    assert ((held_out.score >= 0.5) == (held_out.doc_id % 2)).all()
+
+
 def test_odd_rows_and_an_insult_at_the_end_of_a_long_text(spark):
     training = [(n, f"w{n} snarfwit" if n % 2 else f"w{n}") for n in range(100)]
     docs = documents(spark, [*training, *ODD_ROWS, (500, f"{LONG} SNARFWITS")], clashing=True)
