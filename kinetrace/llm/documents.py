@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kinetrace.storage import stored
+
 # Up to this many ids are broadcast, which spares the texts a shuffle. More are joined as any two tables are.
 MAX_BROADCAST_IDS = 2_000_000
 
@@ -20,14 +22,14 @@ def with_values(rows: DataFrame, **values: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in values.items())))))
 
 
-def summarized(rows: DataFrame, key: str, **aggregates: Column) -> DataFrame:
-    """Aggregates per ``key``, to be joined back to rows among which one key may be hot.
+def summarized(rows: DataFrame, *keys: str, **aggregates: Column) -> DataFrame:
+    """Aggregates per key, to be joined back to rows among which one key may be hot.
 
     Spark splits the hot partitions of a join only if it shuffles both sides itself. Grouping by a wrapped
     key hides that the summaries are partitioned already.
     """
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    return rows.groupBy(F.struct(key).alias("wrapped")).agg(*named).select(f"wrapped.{key}", *aggregates)
+    return rows.groupBy(F.struct(*keys).alias("wrapped")).agg(*named).select("wrapped.*", *aggregates)
 
 
 def _joined_to_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
@@ -49,13 +51,20 @@ def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return _joined_to_ids(docs, ids, "left_anti")
 
 
+def one_row_per_id(docs: DataFrame) -> DataFrame:
+    """Of the rows that share an id, keep one with the longest text. Rows without an id all stay."""
+    ids = docs.select("doc_id").where("doc_id is not null")
+    repeated = ids.groupBy("doc_id").count().where("count > 1")
+    if repeated.count() == 0:
+        return docs
+    repeated, text = stored(repeated, "repeated-ids"), F.coalesce(docs["text"].cast("string"), F.lit(""))
+    longest = F.max_by(F.struct(docs["*"]), F.struct(F.length(text), text)).alias("row")
+    return without_ids(docs, repeated).union(with_ids(docs, repeated).groupBy("doc_id").agg(longest).select("row.*"))
+
+
 def binary_labels(labels: DataFrame, column: str) -> DataFrame:
     """``doc_id`` and ``label``, 0 or 1, once per document. Null and contradictory labels count as none."""
     given = labels.select(F.col("doc_id").cast("bigint"), F.col(column).try_cast("int").alias("label"))
-    return (
-        given.where("doc_id is not null and label in (0, 1)")
-        .groupBy("doc_id")
-        .agg(F.min("label").alias("label"), F.max("label").alias("highest"))
-        .where("label = highest")
-        .drop("highest")
-    )
+    usable = given.where("doc_id is not null and label in (0, 1)")
+    extremes = summarized(usable, "doc_id", label=F.min("label"), highest=F.max("label"))
+    return extremes.where("label = highest").drop("highest")

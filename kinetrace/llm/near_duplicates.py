@@ -23,7 +23,7 @@ from kinetrace.llm.batches import Columns, map_texts
 from kinetrace.llm.chosen_path import Forest, find_circles
 from kinetrace.llm.circles import BlockSize, confirm_links
 from kinetrace.llm.components import connected_components
-from kinetrace.llm.documents import id_and_text, summarized, with_ids, without_ids
+from kinetrace.llm.documents import id_and_text, one_row_per_id, summarized, with_ids, without_ids
 from kinetrace.llm.shingles import Similarity, minhash, shingle_sets
 from kinetrace.storage import stored
 
@@ -44,17 +44,6 @@ def _sketches(texts: DataFrame, similarity: Similarity, forest: Forest) -> DataF
     return map_texts(texts, sketch, "n_shingles bigint, digest binary, signature binary, sketch binary")
 
 
-def one_row_per_id(docs: DataFrame) -> DataFrame:
-    """Of the rows that share an id, keep one with the longest text. Rows without an id all stay."""
-    ids = docs.select("doc_id").where("doc_id is not null")
-    repeated = ids.groupBy("doc_id").count().where("count > 1")
-    if repeated.count() == 0:
-        return docs
-    repeated, text = stored(repeated, "repeated-ids"), F.coalesce(docs["text"].cast("string"), F.lit(""))
-    longest = F.max_by(F.struct(docs["*"]), F.struct(F.length(text), text)).alias("row")
-    return without_ids(docs, repeated).union(with_ids(docs, repeated).groupBy("doc_id").agg(longest).select("row.*"))
-
-
 def _classes(texts: DataFrame, similarity: Similarity, forest: Forest, block: BlockSize) -> DataFrame:
     sketches = stored(_sketches(texts, similarity, forest), "sketches")
     linkable = sketches.where("n_shingles > 0 and doc_id is not null")

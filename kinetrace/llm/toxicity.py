@@ -5,8 +5,9 @@ state for a few passes, and Spark averages the states per coordinate. The L1 pen
 model travels with the tasks and scoring is a single scan without a shuffle.
 
 Unusual input: a null text counts as empty and gets the score of the bias alone. A long text is read whole.
-Every row is scored on its own, with or without an id. Null and contradictory labels count as none, and without
-labels every score is 0.5. An empty table gives an empty result. Other columns are ignored.
+Every row is scored on its own, with or without an id; of rows that share an id, one with the longest text is
+learned from. Null and contradictory labels count as none, and without labels every score is 0.5. An empty table
+gives an empty result. Other columns are ignored.
 """
 
 import math
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from kinetrace.functions.draws import random_bits
 from kinetrace.llm.arrays import Sieve, sigmoid
 from kinetrace.llm.batches import Columns, map_texts
-from kinetrace.llm.documents import binary_labels, id_and_text, with_ids
+from kinetrace.llm.documents import binary_labels, id_and_text, one_row_per_id, with_ids
 from kinetrace.llm.ftrl import BIAS, Features, Ftrl, counted_pairs
 from kinetrace.operators.splits import bounded_sample
 from kinetrace.storage import stored
@@ -72,7 +73,7 @@ def fit_toxicity_model(
     """Learn from the documents that ``labels`` gives a ``toxic`` of 0 or 1."""
     known = binary_labels(labels, "toxic").join(docs.select("doc_id"), "doc_id", "left_semi")
     chosen = stored(bounded_sample(known, ["doc_id"], settings.max_labelled, settings.seed, known.count()), "labels")
-    examples = stored(with_ids(id_and_text(docs), chosen).join(chosen, "doc_id"), "toxicity-examples")
+    examples = one_row_per_id(stored(with_ids(id_and_text(docs), chosen).join(chosen, "doc_id"), "toxicity-examples"))
     n_bytes = examples.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_shards = max(1, math.ceil(n_bytes / settings.shard_bytes))
     shard = F.pmod(random_bits(settings.seed + 2, "doc_id"), F.lit(n_shards)).cast("int")
