@@ -6,9 +6,9 @@ verdict as their label, to the other. At the end each view is calibrated on labe
 learn from, and a third regression weighs the two, so a view that knows little gets little say.
 
 Unusual input: a null text counts as empty, and null metadata is a value like any other. A long text is read
-whole. Every row is scored on its own, with or without an id. Null and contradictory labels count as none.
-Without labels every score is 0.5 and every document is kept. An empty table gives an empty result. Other
-columns are ignored, and ``QualityModel.keep_good`` passes them on.
+whole. Every row is scored on its own, with or without an id, and a repeated row is learned from once. Null and
+contradictory labels count as none. Without labels every score is 0.5 and every document is kept. An empty table
+gives an empty result. Other columns are ignored, and ``QualityModel.keep_good`` passes them on.
 """
 
 from collections.abc import Sequence
@@ -36,7 +36,7 @@ _FOLDS = 3
 class CoTraining:
     metadata_columns: Sequence[str] = ("source", "lang")
     max_labelled: int = 20_000
-    """The most labelled rows that the regressions are fitted on, drawn by a hash of ``doc_id``."""
+    """The most labelled rows that the regressions are fitted on, drawn by a hash of their id and features."""
     rounds: int = 3
     picks_per_round: int = 500
     """How many more pseudo-labels each view hands over in a round, shared among the classes as the labels are."""
@@ -138,8 +138,8 @@ def _views(docs: DataFrame, metadata_columns: Sequence[str]) -> DataFrame:
 
 def _co_train(views: DataFrame, labels: DataFrame, settings: CoTraining) -> QualityModel:
     views = stored(views.join(binary_labels(labels, "quality"), "doc_id", "left"), "labelled-views")
-    known, pool = views.where("label is not null"), views.where("label is null")
-    sample = bounded_sample(known, ["doc_id"], settings.max_labelled, settings.seed, known.count())
+    known, pool = views.where("label is not null").distinct(), views.where("label is null")
+    sample = bounded_sample(known, ["doc_id", "views"], settings.max_labelled, settings.seed, known.count())
     labelled = _Examples.of(sample.toArrow())
 
     received = dict.fromkeys(VIEWS, _Examples(labelled.features[:0], labelled.labels[:0]))
@@ -184,15 +184,17 @@ def _confident_picks(
 
 def _calibrated(labelled: _Examples, received: dict[str, _Examples], settings: CoTraining) -> dict[str, np.ndarray]:
     """Platt-scale each view on its out-of-fold margins, and weigh the two. Both steps keep the model linear."""
-    fold, ones = np.arange(len(labelled.labels)) % _FOLDS, np.ones(len(labelled.labels))
+    fold = np.arange(len(labelled.labels)) % _FOLDS
+    # A model that saw one class only is wrong about the other by construction, so its fold doesn't count.
+    counts = np.array([len(set(labelled.labels[fold != number])) == 2 for number in range(_FOLDS)], float)[fold]
     intercept, models, held_out = np.eye(N_FEATURES + 1)[-1], {}, []
     for view in VIEWS:
         margins = np.zeros(len(fold))
         for out in (fold == number for number in range(_FOLDS)):
             others = _Examples(labelled.features[~out], labelled.labels[~out])
             margins[out] = _margins(labelled.features[out], _fit_view(view, others, received[view], settings))
-        scale, shift = fit_logistic(margins[:, None], labelled.labels, ones, 1.0, prior=np.array([1.0, 0.0]))
+        scale, shift = fit_logistic(margins[:, None], labelled.labels, counts, 1.0, prior=np.array([1.0, 0.0]))
         models[f"{view}_score"] = scale * _fit_view(view, labelled, received[view], settings) + shift * intercept
         held_out.append(scale * margins + shift)
-    mixture = fit_logistic(np.column_stack(held_out), labelled.labels, ones, 1.0, prior=np.array([0.5, 0.5, 0.0]))
+    mixture = fit_logistic(np.column_stack(held_out), labelled.labels, counts, 1.0, prior=np.array([0.5, 0.5, 0.0]))
     return models | {"score": mixture @ np.array([*models.values(), intercept])}
