@@ -37,7 +37,7 @@ _SLICE_BYTES_TIMES_LANGUAGES = 16 << 20
 @dataclass(frozen=True)
 class LanguageTraining:
     docs_per_language: int = 2000
-    """About this many labelled documents of each language are drawn, by a hash of their id."""
+    """About this many labelled documents of each language are drawn, by a hash of their id and text."""
     runs_per_language: int = 10_000
     """The most runs of words per language that are learned from, drawn from all over those documents."""
     epochs: int = 2
@@ -109,7 +109,7 @@ def _draw_runs(docs: DataFrame, settings: LanguageTraining) -> DataFrame:
     n_docs = F.create_map(*(F.lit(value) for size in sizes for value in size)).cast("map<string, bigint>")
     place = F.row_number().over(Window.partitionBy("lang").orderBy(random_bits(settings.seed, "run"), "run"))
     return (
-        labelled.where(uniform(settings.seed, "doc_id") * n_docs[F.col("lang")] < settings.docs_per_language)
+        labelled.where(uniform(settings.seed, "doc_id", "text") * n_docs[F.col("lang")] < settings.docs_per_language)
         .select("lang", F.explode(F.regexp_extract_all("text", F.lit(_RUN), 0)).alias("run"))
         .distinct()
         .withColumn("place", place)
