@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinetrace.llm.anchors import Anchoring
-from kinetrace.llm.documents import id_and_text
+from kinetrace.llm.documents import id_and_text, summarized
 from kinetrace.llm.suffix_sort import plan_ranges, sort_and_match
 from kinetrace.storage import stored
 
@@ -66,10 +66,9 @@ def _with_spans(docs: DataFrame, min_bytes: int, range_bytes: int) -> tuple[Data
     texts = docs.where(F.length(content) >= min_bytes).select(
         owner.alias("owner"), checksum.alias("checksum"), F.lit(0).alias("start"), content.alias("content")
     )
+    places = reduce(DataFrame.union, _repeated_places(texts, min_bytes, range_bytes))
     spans = (
-        reduce(DataFrame.union, _repeated_places(texts, min_bytes, range_bytes))
-        .groupBy("owner", "checksum")
-        .agg(F.collect_set(F.struct("start", "end")).alias("places"))
+        summarized(places, "owner", "checksum", places=F.collect_set(F.struct("start", "end")))
         .withColumns({"starts": F.sort_array("places.start"), "ends": F.sort_array("places.end")})
         .select("owner", "checksum", F.expr(_SPANS).cast(_SPANS_TYPE).alias("spans"))
         # The spans grow with the corpus, and their compressed size says little about the memory that they need.
