@@ -3,19 +3,26 @@
 Every stage takes the session, the documents that the stage before kept, and the folder with the tables
 ``labels`` and ``benchmark``. All but the last return documents with the columns that they were given. Each
 stage treats nulls, empty and long texts, repeated rows and empty tables as its operator's module describes.
+
+As a job: ``python corpus_pipeline.py <tables> <output>``.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinetrace.llm.co_training import fit_quality_model
 from kinetrace.llm.decontamination import drop_contaminated
 from kinetrace.llm.near_duplicates import drop_near_duplicates
-from kinetrace.llm.packing import pack_pieces, token_pieces
+from kinetrace.llm.packing import assemble_sequences, pack_pieces, token_pieces
 from kinetrace.llm.repeats import remove_repeats
 from kinetrace.llm.tokens import Vocabulary
 from kinetrace.queries.tables import table
-from kinetrace.storage import stored
+from kinetrace.session import session_builder
+from kinetrace.sources.versions import Versions
+from kinetrace.storage import scratch_path
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,9 +59,37 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``. Each stage's result is written as Parquet and read again."""
-    docs = table(spark, sf_dir, "documents")
+def run_stages(spark: SparkSession, sf_dir: str, folder: str) -> dict[str, DataFrame]:
+    """Apply all stages to the table ``documents``, and give each one's result as it was written under ``folder``.
+
+    A rerun with the same folder starts at the first stage that did not finish, so other tables need a new one.
+    """
+    docs, results = table(spark, sf_dir, "documents"), {}
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
-    return docs
+        written = Versions(spark, f"{folder}/{name}")
+        docs = results[name] = written.read() if written.latest() else written.write_rows(stage(spark, docs, sf_dir))
+    return results
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The packed pieces. Each stage's result is written as Parquet to the shared folder and read again."""
+    *_, packed = run_stages(spark, sf_dir, scratch_path(spark, "pipeline")).values()
+    return packed
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    arguments = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    arguments.add_argument("tables", help="the folder that holds documents, labels and benchmark, as Parquet")
+    arguments.add_argument("output", help="a new folder for the results, or that of a run to be resumed")
+    args = arguments.parse_args(argv)
+    spark = session_builder().getOrCreate()
+    results = run_stages(spark, args.tables, args.output)
+    for name, rows in results.items():
+        print(f"{name}: {rows.count()} rows")
+    *_, packed = results.values()
+    path = Versions(spark, f"{args.output}/sequences").write(assemble_sequences(packed).write.parquet, version=0)
+    print(f"sequences: {path}")
+
+
+if __name__ == "__main__":
+    main()
