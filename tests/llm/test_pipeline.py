@@ -2,6 +2,7 @@ import pytest
 
 import corpus_pipeline
 from kinetrace.session import local_table
+from kinetrace.sources.versions import Versions
 from kinetrace.storage import stored
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_ROWS, documents, labels_table, prose, with_edits
@@ -39,6 +40,22 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, folder):
     assert max(brute_force.sequence_loads(results[-1][["sequence_id", "offset", "length"]].values.tolist())) == 1024
 
 
+def test_the_job_resumes_at_the_stage_that_failed(spark, folder, monkeypatch):
+    def fail_while_writing(spark, docs, sf_dir):
+        return docs.selectExpr("string(raise_error('stopped')) as text")
+
+    documents(spark, [prose(number, 150) for number in range(9)]).write.parquet(f"{folder}/documents.parquet")
+    first, last = corpus_pipeline.STAGES[-2:]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, (last[0], fail_while_writing)])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.main([folder, f"{folder}/out"])
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(first[0], fail_while_writing), last])
+    for _ in range(2):
+        corpus_pipeline.main([folder, f"{folder}/out"])
+    sequences = Versions(spark, f"{folder}/out/sequences").read().collect()
+    assert sorted(doc_id for sequence in sequences for doc_id in sequence.doc_ids) == list(range(9))
+
+
 def test_no_documents(spark, folder):
     documents(spark, []).write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).count() == 0
