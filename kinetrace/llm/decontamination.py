@@ -6,22 +6,22 @@ skipped. The others are embedded by ``edit_embedding`` and looked up under repea
 steps, and each collision is confirmed by the exact edit distance.
 
 Unusual input: null and empty texts, on either side, match nothing, and neither do items of under
-``Matching.min_words`` words. A long text is searched whole. Rows that share an id, null included, are one
-document. With no documents or no items nothing is found. Other columns are ignored, and
-``drop_contaminated`` passes them on.
+``Matching.min_words`` words. A long text is searched whole. Rows that share an id, null included, are flagged
+together, but each is dropped or kept by its own text. With no documents or no items nothing is found. Other
+columns are ignored, and ``drop_contaminated`` passes them on.
 """
 
 import logging
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinetrace.llm.batches import Columns, map_batches, text_slices
+from kinetrace.llm.batches import Columns, limit_batches, map_batches, text_slices
 from kinetrace.llm.documents import id_and_text, without_ids
 from kinetrace.llm.passage_index import Matching, PassageIndex
 from kinetrace.llm.words import plain_words
@@ -42,19 +42,32 @@ def find_leaks(
     text's UTF-8 bytes. One index holds about ``index_bytes`` of items, which bounds what is sent to the tasks.
     A larger benchmark is divided, and the corpus is scanned once for each part.
     """
+    return _search_parts(id_and_text(docs), _parts(benchmark, index_bytes), matching)
+
+
+def _parts(benchmark: DataFrame, index_bytes: int) -> list[DataFrame]:
+    """The distinct items, in at least one part of about ``index_bytes``."""
     items = benchmark.select("item_id", F.col("text").cast("string"))
     n_parts = max(1, math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / index_bytes))
     items = items.where("text != ''").distinct()
     part_of = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts))
-    searches = (_search(id_and_text(docs), items.where(part_of == part), matching) for part in range(n_parts))
-    return reduce(DataFrame.union, [stored(search, "leaks") for search in searches])
+    return [items.where(part_of == part) for part in range(n_parts)]
 
 
-def _search(texts: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
+def _indexed(items: DataFrame, matching: Matching) -> tuple[pa.Array, PassageIndex]:
     item_ids, item_texts = (column.combine_chunks() for column in items.toArrow().columns)
     index = PassageIndex(item_texts, matching)
     if n_short := len(item_ids) - len(set(index.item)):
         log.warning("%d benchmark items have under %d words and are not searched", n_short, matching.min_words)
+    return item_ids, index
+
+
+def _search_parts(texts: DataFrame, parts: Sequence[DataFrame], matching: Matching) -> DataFrame:
+    return reduce(DataFrame.union, [stored(_search(texts, part, matching), "leaks") for part in parts])
+
+
+def _search(texts: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
+    item_ids, index = _indexed(items, matching)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for part in (part for batch in batches for part in text_slices(batch, _SLICE_BYTES)):
@@ -80,6 +93,31 @@ def flag_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """The documents that hold no benchmark passage, with all their columns."""
-    return without_ids(docs, find_leaks(docs, benchmark, matching))
+def _is_clean(text: Column, index: PassageIndex) -> Column:
+    @F.arrow_udf("boolean")
+    def is_clean(texts: pa.Array) -> pa.Array:
+        verdicts = []
+        for part in text_slices(pa.record_batch({"text": texts}), _SLICE_BYTES):
+            leaking = {row for row, *_ in index.search(plain_words(part["text"]))}
+            verdicts += [row not in leaking for row in range(len(part))]
+        return pa.array(verdicts, pa.bool_())
+
+    return is_clean(text)
+
+
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching(), index_bytes: int = INDEX_BYTES
+) -> DataFrame:
+    """The rows that hold no benchmark passage, with all their columns.
+
+    A benchmark that fits one index makes this a filter: one scan and no shuffle, however many rows leak.
+    Further parts are searched first, and the texts that they find are removed by their 64-bit hashes.
+    """
+    limit_batches(docs.sparkSession)
+    text = F.col("text").cast("string")
+    first, *further = _parts(benchmark, index_bytes)
+    if further:
+        hashed = docs.select(F.xxhash64(text).alias("doc_id"), text)
+        docs = without_ids(docs, _search_parts(hashed, further, matching), by=F.xxhash64(text))
+    _, index = _indexed(first, matching)
+    return docs.where(_is_clean(text, index))

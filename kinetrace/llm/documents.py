@@ -32,23 +32,23 @@ def summarized(rows: DataFrame, *keys: str, **aggregates: Column) -> DataFrame:
     return rows.groupBy(F.struct(*keys).alias("wrapped")).agg(*named).select("wrapped.*", *aggregates)
 
 
-def _joined_to_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    def key(rows: DataFrame) -> Column:
-        return F.coalesce(rows["doc_id"].cast("bigint"), F.lit(_NULL_ID))
+def _joined_to_ids(docs: DataFrame, own_id: Column, ids: DataFrame, how: str) -> DataFrame:
+    def key(number: Column) -> Column:
+        return F.coalesce(number.cast("bigint"), F.lit(_NULL_ID))
 
-    listed = ids.select(key(ids).alias("listed_id"))
+    listed = ids.select(key(ids["doc_id"]).alias("listed_id"))
     side = F.broadcast(listed) if listed.count() <= MAX_BROADCAST_IDS else listed
-    return docs.join(side, key(docs) == side["listed_id"], how)
+    return docs.join(side, key(own_id) == side["listed_id"], how)
 
 
 def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows whose ``doc_id`` is in ``ids``, which is read twice. Null is an id like any other."""
-    return _joined_to_ids(docs, ids, "left_semi")
+    return _joined_to_ids(docs, docs["doc_id"], ids, "left_semi")
 
 
-def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows whose ``doc_id`` is not in ``ids``, which is read twice. Null is an id like any other."""
-    return _joined_to_ids(docs, ids, "left_anti")
+def without_ids(docs: DataFrame, ids: DataFrame, by: Column | None = None) -> DataFrame:
+    """The rows whose ``doc_id``, or ``by``, is not in ``ids``, which is read twice. Null is an id like any other."""
+    return _joined_to_ids(docs, docs["doc_id"] if by is None else by, ids, "left_anti")
 
 
 def one_row_per_id(docs: DataFrame) -> DataFrame:

@@ -12,10 +12,11 @@ from kinetrace.llm.decontamination import drop_contaminated, find_leaks, flag_co
 from kinetrace.llm.edit_embedding import Walks, closest_match
 from kinetrace.llm.passage_index import Matching, PassageIndex
 from kinetrace.llm.words import plain_words
+from kinetrace.queries.tables import table
 from kinetrace.session import local_table
 from tests.llm import brute_force
 from tests.llm.corpus import LONG, ODD_ROWS, ORDINARY, documents, prose, with_edits
-from tests.support import stored_table, tuples
+from tests.support import plan_of, stored_table, tuples
 
 ANY_EDIT = ("replace", "insert", "delete")
 
@@ -77,6 +78,21 @@ def test_dropping_keeps_clean_rows_with_their_columns(spark):
     assert drop_contaminated(documents(spark, []), benchmark(spark, [(1, ORDINARY)])).count() == 0
 
 
+@pytest.mark.parametrize("index_bytes", [1 << 20, 400], ids=["one index", "several"])
+def test_a_clean_row_stays_when_another_with_its_id_leaks(spark, index_bytes):
+    items, clean = [prose(f"item{n}", 30) for n in range(6)], [(None, prose(1, 50)), (7, None), (7, prose(2, 50))]
+    leaking = [(doc_id, f"{prose(3, 9)} {with_edits(item, 2, 0)}") for item in items for doc_id in (None, 7)]
+    docs = documents(spark, [*leaking, *clean], clashing=True)
+    kept = drop_contaminated(docs, benchmark(spark, list(enumerate(items))), index_bytes=index_bytes)
+    assert (kept.dtypes, tuples(kept, "doc_id", "text")) == (docs.dtypes, clean)
+
+
+def test_dropping_by_one_index_is_one_pass_without_a_join(spark):
+    plan = plan_of(drop_contaminated(documents(spark, ODD_ROWS), benchmark(spark, [(1, ORDINARY)])))
+    assert plan.count("ArrowEvalPython") == 1
+    assert not any(node in plan for node in ("Join", "Exchange"))
+
+
 def test_stored_documents(spark, data_dir):
     items = [" ".join(words(text)) for text in stored_table(data_dir, "benchmark").text]
     texts = stored_table(data_dir, "documents").set_index("doc_id").text.map(lambda text: " ".join(words(text)))
@@ -84,3 +100,5 @@ def test_stored_documents(spark, data_dir):
     assert expected.any()
     found = queries.benchmark_contamination(spark, data_dir)
     assert dict(tuples(found, "doc_id", "contaminated")) == expected.to_dict()
+    kept = drop_contaminated(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+    assert tuples(kept, "doc_id") == tuples(found.where("not contaminated"), "doc_id")
