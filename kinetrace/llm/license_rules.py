@@ -48,6 +48,11 @@ EQUIVALENTS = (
 )
 
 _GRANT = r"(?<!not |never |longer |not be |n t )(?:licensed under|modify it under|license identifier|^license)"
+# What may follow a licence's name in a list of several, up to the next name.
+_BETWEEN_NAMES = (
+    r"(?: licenses?| only| international| with (?:\S+ ){1,3}exception(?: \d\S*)?){0,3}"
+    r"(?: and| or| at your option){0,3}(?: under)?(?: the)? "
+)
 _PUBLISHED = r"(?: as published by the free software foundation)?(?: either)?"
 _LATER = r"(?: of the license)? or (?:at your option )?(?:any )?later"
 
@@ -91,10 +96,17 @@ _NAMED = (
     ("Unlicense", "unlicense", "public_domain"),
 )
 
+_UNVERSIONED_GPL = rf"gpl(?!{_PUBLISHED} \d)"
+
+# A grant and the names that it lists before the one in question. Each licence can stand in the list once.
+_ANY_NAME = "|".join([*(name for _, name, _ in _NAMED), _UNVERSIONED_GPL])
+_EARLIER_NAMES = f"(?:(?:{_ANY_NAME}){_BETWEEN_NAMES}){{0,{len(_NAMED)}}}?"
+_GRANT_UP_TO_NAME = f"{_GRANT} (?:(?:either|both) (?:of )?(?:the )?)?{_EARLIER_NAMES}"
+
 # Known sentences by identifier: the grants by name, then the clauses of licences that are quoted in full.
 SENTENCES = {
-    **{f"grant:{spdx}": rf"{_GRANT} {name}(?!\.\d)" for spdx, name, _ in _NAMED},
-    "gpl_unversioned": rf"{_GRANT} gpl(?!{_PUBLISHED} \d)",
+    **{f"grant:{spdx}": rf"{_GRANT_UP_TO_NAME}{name}(?!\.\d)" for spdx, name, _ in _NAMED},
+    "gpl_unversioned": f"{_GRANT_UP_TO_NAME}{_UNVERSIONED_GPL}",
     "copyright": r"copyright (?:c |copyright )?\d{4}",
     "rights_reserved": "all rights reserved",
     "no_copying": "may (?:not )?be (?:copied|reproduced).{0,200} without .{0,40}permission",

@@ -3,7 +3,8 @@
 After German, Manabe and Inoue (2010), "A Sentence-Matching Method for Automatic License Identification". A text
 is split into sentences, the legal ones are normalised and replaced by the identifiers of ``license_rules``, and
 the ordered rules are matched against that sequence. So wrapping, comment marks, case and spelling don't matter,
-while a clause that is missing, added or out of order does. It is one scan, all in built-in expressions.
+while a clause that is missing, added or out of order does. A sentence that lists several licences gives them all,
+also where it offers a choice, so the category errs on the demanding side. It is one scan, all in built-in expressions.
 
 Unusual input: a null or empty text has no licence. A long text is read whole. Every row is scanned on its own,
 with or without an id. An empty table gives an empty result. Other columns are ignored.

@@ -33,6 +33,13 @@ CASES = [
     (["// SPDX-License-Identifier: GPL-2.0-or-later"], ["GPL-2.0-or-later"], "copyleft"),
     (["Code released under GPLv3.", "Fonts available under the MIT license."], ["GPL-3.0-only", "MIT"], "copyleft"),
     (["Shared under Creative Commons Attribution-NonCommercial-ShareAlike 4.0."], ["CC-BY-NC-SA-4.0"], "restricted"),
+    (["SPDX-License-Identifier: (MIT OR Apache-2.0)"], ["Apache-2.0", "MIT"], "permissive"),
+    (["SPDX-License-Identifier: Apache-2.0 WITH LLVM-exception AND MPL-2.0"], ["MPL-2.0", "Apache-2.0"], "copyleft"),
+    (["Dual licensed under the MIT and GPL licenses."], ["MIT", "GPL-1.0-or-later"], "copyleft"),
+    (["Available under either the ISC License, zlib, or GPLv2."], ["GPL-2.0-only", "ISC", "Zlib"], "copyleft"),
+    (["Licensed under the Apache License 2.0 by students of Harvard and MIT."], ["Apache-2.0"], "permissive"),
+    (["This is not licensed under MIT or GPLv3."], [], "none"),
+    (["Licensed under " + "MIT or " * 5000], ["MIT"], "permissive"),
     (["© 2020 Someone", "All Rights Reserved"], ["LicenseRef-All-Rights-Reserved"], "proprietary"),
     (["This text is placed in the public domain."], ["LicenseRef-Public-Domain"], "public_domain"),
     (["This is not licensed under the MIT License."], [], "none"),
