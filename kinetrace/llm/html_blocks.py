@@ -59,6 +59,14 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*
 _OVERLONG_REFERENCE = re.compile(r"&#0*+[1-9][0-9]{7,}+;?|(?<=&#)0{8,}(?=[0-9])")
 
 
+def _values_of(attributes: str) -> dict[str, str]:
+    return {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
+
+
+def _is_hidden(values: dict[str, str]) -> bool:
+    return "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
+
+
 class Context(NamedTuple):
     """What an open element, with all those around it, means for the text inside it."""
 
@@ -74,9 +82,9 @@ class Context(NamedTuple):
         unseen, is_furniture = tag in _UNSEEN, tag in _FURNITURE
         landmark = _ARTICLE if tag == "article" else _MAIN if tag == "main" else 0
         if attributes and tag not in ("html", "body"):
-            values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
+            values = _values_of(attributes)
             names = _MODIFIER.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop")))
-            unseen = unseen or "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
+            unseen = unseen or _is_hidden(values)
             is_furniture = is_furniture or not _FURNITURE_WORDS.isdisjoint(re.findall("[a-z]+", names))
             landmark = _ARTICLE if _ARTICLE_NAMES.search(names) else max(landmark, values.get("role") == "main")
         return Context(
@@ -103,19 +111,21 @@ class _BlockReader:
     def __init__(self):
         self.blocks, self.open, self.n_open = [], [Context()], Counter()
         self.parts, self.linked_words, self.in_link = [], 0, False
+        # The hidden inline element that is open, and those of its kind inside it. It ends with its block at the latest.
+        self.hiding = []
 
     def read_text(self, text: str) -> None:
-        if not self.open[-1].unseen:
+        if not (self.hiding or self.open[-1].unseen):
             self.parts.append(_decoded(text) if "&" in text else text)
             if self.in_link:
                 self.linked_words += len(self.parts[-1].split())
 
     def read_tag(self, tag: str, closes: bool, attributes: str) -> None:
-        if tag == "a":
-            self.in_link = not closes and "href" in attributes.lower()
+        if tag in _INLINE:
+            self._read_inline(tag, closes, attributes)
         elif tag == "br":
             self.parts.append(" ")
-        elif tag not in _INLINE:
+        else:
             self.end_block()
             if closes:
                 self._close(tag)
@@ -129,7 +139,17 @@ class _BlockReader:
         if self.parts and (words := "".join(self.parts).split()):
             density = min(1.0, self.linked_words / len(words))
             self.blocks.append(Block(" ".join(words), len(words), density, self.open[-1]))
-        self.parts, self.linked_words = [], 0
+        self.parts, self.linked_words, self.hiding = [], 0, []
+
+    def _read_inline(self, tag: str, closes: bool, attributes: str) -> None:
+        if tag == "a":
+            self.in_link = not closes and "href" in attributes.lower()
+        if closes:
+            if tag in self.hiding[-1:]:
+                self.hiding.pop()
+        elif tag not in _VOID and not attributes.endswith("/"):
+            if tag in self.hiding[-1:] or not self.hiding and _is_hidden(_values_of(attributes)):
+                self.hiding.append(tag)
 
     def _close(self, tag: str) -> None:
         """Close the innermost such element with everything left open in it; a stray end tag does nothing."""

@@ -39,8 +39,10 @@ def extracted(spark, tree, sources):
         ("<div hidden><p>a</div><p style='display: none'>b<p>c<svg><text>d</text></svg>", ["c"]),
         ("</div></p>a<div><div>b</div>c<!-- never closed", ["a", "b", "c"]),
         ("&#" + "9" * 5000 + ";&#" + "0" * 5000 + "65;", ["�A"]),
+        ("<p>a <span hidden>b <span>c</span> <b>d</b></span>e <a href=x style='display:none'>f</a>", ["a e"]),
+        ("<p>a <img hidden>b <i hidden/>c <em hidden>never closed<p>d", ["a b c", "d"]),
     ],
-    ids=range(7),
+    ids=range(9),
 )
 def test_blocks_hold_the_visible_text(source, texts):
     assert [block.text for block in text_blocks(source)] == texts
