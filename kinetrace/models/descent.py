@@ -8,7 +8,7 @@ epoch is the mean of the copies at its end.
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import batched, groupby, pairwise, product
 from operator import itemgetter
 
 import numpy as np
@@ -24,11 +24,15 @@ from kinetrace.session import local_table
 # The models of past epochs wait until they have this many weights, so that one pass scores them all.
 MOST_UNSCORED_WEIGHTS = 4_000_000
 _ROWS_SCORED_AT_ONCE = 256
+_HEADS_TRAINED_AT_ONCE = 256
 _FIGURES = ("train_loss", "train_accuracy", "test_loss", "test_accuracy")
 
 # Matrices whose last column is the bias: a head alone, or the layers mu and logvar and then a head.
 Layers = Sequence[np.ndarray]
 
+# A shard's number, its rows' inputs and their one-hot labels.
+Shard = tuple[int, np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Descent:
@@ -110,9 +114,49 @@ def _as_one_layer(layers: Layers) -> np.ndarray:
     return combined
 
 
-def _train_copy(start: Layers, shard: int, examples: list[tuple], epochs: range, settings: Descent) -> np.ndarray:
+def _whole_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:
+    def runs(batch: pa.RecordBatch) -> Iterator[Shard]:
+        numbers = batch["shard"].to_numpy()
+        for first, stop in pairwise([*np.flatnonzero(np.diff(numbers, prepend=-1)), len(batch)]):
+            yield int(numbers[first]), *_examples(batch.slice(first, stop - first))
+
+    for number, parts in groupby((run for batch in batches for run in runs(batch)), itemgetter(0)):
+        _, inputs, truth = zip(*parts, strict=True)
+        yield number, np.concatenate(inputs), np.concatenate(truth)
+
+
+def _train_heads(start: np.ndarray, shards: Sequence[Shard], epochs: range, settings: Descent) -> np.ndarray:
+    """For a head alone, the sum of the shards' ``_train_copy``, each times its rows.
+
+    One head's step is too small to pay for a NumPy call, so all copies, along the last axis, take it together.
+    Larger shards come first, which makes those that still have a batch left a prefix.
+    """
+    numbers, inputs, truth = zip(*sorted(shards, key=lambda shard: -len(shard[1])), strict=True)
+    sizes, size = np.array([len(rows) for rows in inputs]), settings.batch_size
+    firsts, heads = np.cumsum(sizes) - sizes, np.repeat(start[:, :, None], len(sizes), axis=2)
+    inputs, truth = (np.ascontiguousarray(np.concatenate(parts).T) for parts in (inputs, truth))
+    steps = [(firsts + np.arange(at, at + size)[:, None] % sizes)[:, sizes > at] for at in range(0, sizes[0], size)]
+    order, snapshots = np.arange(sizes.sum()), []
+    own_orders = np.split(order, firsts[1:])
+    for epoch in epochs:
+        order[:] = np.arange(len(order))
+        for number, own_order in zip(numbers, own_orders, strict=True):
+            np.random.default_rng([settings.seed, epoch, number]).shuffle(own_order)
+        for places in steps:
+            batch, active = order.take(places), heads[:, :, : places.shape[1]]
+            codes = inputs.take(batch, axis=1)
+            logits = np.einsum("cis,ibs->cbs", active, codes)
+            odds = np.exp(logits - logits.max(axis=0))
+            slopes = np.einsum("cbs,ibs->cis", odds / odds.sum(axis=0) - truth.take(batch, axis=1), codes) / size
+            norms = np.sqrt(np.einsum("cis,cis->s", slopes, slopes))
+            active -= settings.rate / np.maximum(1, norms / settings.max_gradient_norm) * slopes
+        snapshots.append(heads @ sizes)
+    return np.concatenate(snapshots, axis=None)
+
+
+def _train_copy(start: Layers, examples: Shard, epochs: range, settings: Descent) -> np.ndarray:
     """The copy's weights after each epoch, as one vector."""
-    _, inputs, truth = map(np.array, zip(*examples, strict=True))
+    shard, inputs, truth = examples
     layers, snapshots = [layer.copy() for layer in start], []
     batches = (math.ceil(len(inputs) / settings.batch_size), settings.batch_size)
     for epoch in epochs:
@@ -131,11 +175,13 @@ def _mean_models(shards: Shards, start: Layers, epochs: range, settings: Descent
     n_rows, tasks = shards.n_frames, shards.tasks
 
     def train_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(batch["shard"].to_pylist(), *_examples(batch), strict=True))
-        total, shard = 0, None
-        for shard, group in groupby(rows, itemgetter(0)):
-            examples = list(group)
-            total += len(examples) / n_rows * _train_copy(start, shard, examples, epochs, settings)
+        total, shard, head_alone = 0, None, len(start) == 1
+        for group in batched(_whole_shards(batches), _HEADS_TRAINED_AT_ONCE if head_alone else 1):
+            shard, inputs, _ = group[0]
+            if head_alone:
+                total += _train_heads(start[0], group, epochs, settings) / n_rows
+            else:
+                total += len(inputs) / n_rows * _train_copy(start, group[0], epochs, settings)
         if shard is not None:
             yield vector_row(shard % tasks, total)
 
@@ -148,14 +194,18 @@ def _scores(rows: DataFrame, models: np.ndarray) -> list[list[tuple]]:
     """For each linear model, its loss and accuracy on the train and on the test rows, all in one pass."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((3, 2, len(models)))
+        sums, by_class = np.zeros((3, 2, len(models))), np.ascontiguousarray(models.transpose(1, 2, 0))
         for batch in batches:
             for part in (batch.slice(at, _ROWS_SCORED_AT_ONCE) for at in range(0, len(batch), _ROWS_SCORED_AT_ONCE)):
-                inputs, truth = _examples(part)
-                logits = np.tensordot(inputs, models, (1, 2))
-                losses = np.logaddexp.reduce(logits, axis=2) - np.einsum("nmc,nc->nm", logits, truth)
-                correct = logits.argmax(axis=2) == truth.argmax(axis=1, keepdims=True)
-                sums += np.eye(2)[part["side"].to_numpy()].T @ np.array([losses, correct, np.ones_like(losses)])
+                inputs, labels, on_side = _examples(part)[0], part["label"].to_numpy(), part["side"].to_numpy()
+                for side, label in product(range(2), range(CLASSES)):
+                    logits = inputs[(on_side == side) & (labels == label)] @ by_class
+                    logits -= logits.max(axis=0)
+                    beaten = logits[: label + 1] < 0
+                    sums[0, side] -= logits[label].sum(axis=0)
+                    sums[0, side] += np.log(np.exp(logits, out=logits).sum(axis=0)).sum(axis=0)
+                    sums[1, side] += (beaten[:label].all(axis=0) & ~beaten[label]).sum(axis=0)
+                    sums[2, side] += logits.shape[1]
         side, model = np.indices(sums.shape[1:]).reshape(2, -1)
         yield pa.record_batch([model, side, *sums.reshape(3, -1)], ["model", "side", "loss", "correct", "n"])
 
