@@ -185,7 +185,8 @@ def _mean_models(shards: Shards, start: Layers, epochs: range, settings: Descent
         if shard is not None:
             yield vector_row(shard % tasks, total)
 
-    means = tree_sum(shards.rows.mapInArrow(train_shards, "part bigint, vector binary"), tasks).reshape(len(epochs), -1)
+    vectors = shards.rows.mapInArrow(train_shards, "part bigint, vector binary")
+    (means,) = tree_sum(vectors, tasks, lambda sums: [sums.reshape(len(epochs), -1)])
     parts = np.split(means, np.cumsum([layer.size for layer in start])[:-1], axis=1)
     return list(zip(*(part.reshape(-1, *layer.shape) for part, layer in zip(parts, start, strict=True)), strict=True))
 
