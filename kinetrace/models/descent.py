@@ -64,10 +64,10 @@ def descend(rows: DataFrame, key: Sequence[str], layers: Layers, settings: Desce
     shards, heads, unscored, figures = Shards.deal(train, key, settings.shard_rows, settings.seed), [], [], []
     for first in range(0, settings.epochs, settings.epochs_per_averaging):
         epochs = range(first, min(first + settings.epochs_per_averaging, settings.epochs))
-        models = _mean_models(shards, layers, epochs, settings) if shards.n_frames else [layers] * len(epochs)
-        layers = models[-1]
-        heads += [model[-1].copy() for model in models]
-        unscored += map(_as_one_layer, models)
+        digest = _mean_models(shards, layers, epochs, settings) if shards.n_frames else _digest([layers] * len(epochs))
+        new_heads, linear_models, *layers = digest
+        heads.extend(new_heads)
+        unscored.extend(linear_models)
         if epochs.stop == settings.epochs or len(unscored) * unscored[0].size >= MOST_UNSCORED_WEIGHTS:
             figures += _scores(rows, np.array(unscored))
             unscored = []
@@ -114,6 +114,11 @@ def _as_one_layer(layers: Layers) -> np.ndarray:
     return combined
 
 
+def _digest(models: Sequence[Layers]) -> list[np.ndarray]:
+    """All that is needed of successive models: their heads, each as one layer, and then the last one's layers."""
+    return [np.array([model[-1] for model in models]), np.array(list(map(_as_one_layer, models))), *models[-1]]
+
+
 def _whole_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:
     def runs(batch: pa.RecordBatch) -> Iterator[Shard]:
         numbers = batch["shard"].to_numpy()
@@ -170,8 +175,8 @@ def _train_copy(start: Layers, examples: Shard, epochs: range, settings: Descent
     return np.concatenate(snapshots)
 
 
-def _mean_models(shards: Shards, start: Layers, epochs: range, settings: Descent) -> list[Layers]:
-    """After each epoch, the mean of all copies, weighted by their rows."""
+def _mean_models(shards: Shards, start: Layers, epochs: range, settings: Descent) -> list[np.ndarray]:
+    """The ``_digest`` of each epoch's mean of all copies, weighted by their rows."""
     n_rows, tasks = shards.n_frames, shards.tasks
 
     def train_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,10 +190,12 @@ def _mean_models(shards: Shards, start: Layers, epochs: range, settings: Descent
         if shard is not None:
             yield vector_row(shard % tasks, total)
 
-    vectors = shards.rows.mapInArrow(train_shards, "part bigint, vector binary")
-    (means,) = tree_sum(vectors, tasks, lambda sums: [sums.reshape(len(epochs), -1)])
-    parts = np.split(means, np.cumsum([layer.size for layer in start])[:-1], axis=1)
-    return list(zip(*(part.reshape(-1, *layer.shape) for part, layer in zip(parts, start, strict=True)), strict=True))
+    def finish(means: np.ndarray) -> list[np.ndarray]:
+        parts = np.split(means.reshape(len(epochs), -1), np.cumsum([layer.size for layer in start])[:-1], axis=1)
+        by_layer = (part.reshape(-1, *layer.shape) for part, layer in zip(parts, start, strict=True))
+        return _digest(list(zip(*by_layer, strict=True)))
+
+    return tree_sum(shards.rows.mapInArrow(train_shards, "part bigint, vector binary"), tasks, finish)
 
 
 def _scores(rows: DataFrame, models: np.ndarray) -> list[list[tuple]]:

@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from kinetrace.models.descent import Descent, descend
 from kinetrace.models.shards import tree_sum
 from kinetrace.session import local_table
 
@@ -26,3 +27,13 @@ def test_one_vector_is_collected_however_many_are_summed(spark, collected_bytes)
     (total,) = tree_sum(rows, len(vectors), lambda sums: [sums.astype(np.float32)])
     np.testing.assert_array_equal(total, vectors.sum(axis=0))
     assert 0 < sum(collected_bytes) < 1.1 * vectors[0].nbytes
+
+
+def test_latent_layers_are_not_collected_for_every_epoch(spark, collected_bytes):
+    inputs = "transform(sequence(1, 500), place -> sin(id * place)) as inputs"
+    rows = spark.range(32).selectExpr("id", "'train' as split", "int(id % 3) as label", inputs)
+    settings = Descent(epochs=25, shard_rows=4, max_gradient_norm=1)
+    layers = [np.zeros((8, 501)), np.zeros((8, 501)), settings.new_head(8)]
+    trained = descend(rows, ["id"], layers, settings)
+    assert len(trained.heads) == 25
+    assert 0 < sum(collected_bytes) < 25 * sum(layer.nbytes for layer in layers) / 4
