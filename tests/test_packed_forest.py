@@ -72,3 +72,12 @@ def test_a_deep_tree_answers_each_of_its_rows():
     binned, labels = random.integers(64, size=(20_000, 8), dtype=np.uint8), random.integers(3, size=20_000)
     tree, _ = grow(binned, labels, np.ones(len(labels)), 3, 8, 200, random)
     np.testing.assert_array_equal(Tree.unpack(tree.pack()).vote(binned), np.eye(3)[labels])
+
+
+def test_small_nodes_weigh_only_the_bins_that_hold_a_row(monkeypatch):
+    random, einsum, weighed = np.random.default_rng(2), np.einsum, []
+    binned, labels = random.integers(64, size=(3000, 8), dtype=np.uint8), random.integers(3, size=3000)
+    monkeypatch.setattr(np, "einsum", lambda rule, *sides: weighed.append(sides[0].size) or einsum(rule, *sides))
+    tree, _ = grow(binned, labels, np.ones(len(labels)), 3, 4, 30, random)
+    in_all_bins = (len(tree.feature) // 2) * 4 * 64 * 3 * 2
+    assert 0 < sum(weighed) < in_all_bins / 3
