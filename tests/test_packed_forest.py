@@ -3,7 +3,7 @@ import pytest
 
 from kinetrace.models import classifiers, packed_forest
 from kinetrace.models.classifiers import Classifier, Forest, fit
-from kinetrace.models.trees import Tree, grow
+from kinetrace.models.trees import Routes, Tree, grow
 from kinetrace.sources.checkpoints import Checkpoints
 from tests.support import assert_same_rows, tuples
 
@@ -81,3 +81,20 @@ def test_small_nodes_weigh_only_the_bins_that_hold_a_row(monkeypatch):
     tree, _ = grow(binned, labels, np.ones(len(labels)), 3, 4, 30, random)
     in_all_bins = (len(tree.feature) // 2) * 4 * 64 * 3 * 2
     assert 0 < sum(weighed) < in_all_bins / 3
+
+
+@pytest.mark.parametrize("bins", [2, 256, 300])
+def test_a_tree_is_laid_out_once_for_all_batches(monkeypatch, bins):
+    random = np.random.default_rng(3)
+    binned = random.integers(bins, size=(2000, 5)).astype(np.min_scalar_type(bins - 1))
+    tree, _ = grow(binned, random.integers(3, size=2000), random.poisson(1, 2000).astype(float), 3, 2, 30, random)
+    routes, first_child = Routes(tree), 2 * np.cumsum(tree.feature >= 0) - 1
+
+    def shares_of(row, node=0):
+        while tree.feature[node] >= 0:
+            node = first_child[node] + (row[tree.feature[node]] > tree.value[node])
+        return tree.shares[tree.value[node]]
+
+    monkeypatch.setattr(np, "cumsum", lambda *_: pytest.fail("the nodes were numbered again"))
+    for batch in (binned[:0], binned[:1], binned[1:]):
+        assert routes.vote(batch).tolist() == [shares_of(row).tolist() for row in batch]
