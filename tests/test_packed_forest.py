@@ -98,3 +98,10 @@ def test_a_tree_is_laid_out_once_for_all_batches(monkeypatch, bins):
     monkeypatch.setattr(np, "cumsum", lambda *_: pytest.fail("the nodes were numbered again"))
     for batch in (binned[:0], binned[:1], binned[1:]):
         assert routes.vote(batch).tolist() == [shares_of(row).tolist() for row in batch]
+
+
+@pytest.mark.parametrize(("ranges", "cores"), [(1, 8), (3, 8), (5, 8), (7, 12), (13, 12), (20, 12), (100, 12)])
+def test_no_core_grows_much_more_than_its_share_of_the_trees(ranges, cores):
+    tasks = packed_forest._growing_tasks(100, ranges, cores)
+    assert tasks % ranges == 0
+    assert np.bincount(np.arange(100) % tasks % cores).max() <= 1.2 * 100 / cores
