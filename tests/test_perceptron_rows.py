@@ -30,3 +30,8 @@ def test_many_training_rows_get_a_repeatable_order_without_meeting_in_one_task(s
     placed, again = (rows.withColumn("task", F.spark_partition_id()).toArrow() for rows in (few, many))
     assert placed.equals(again)
     assert sorted(placed["speed"].to_pylist()) == list(range(30_000))
+
+
+def test_a_perceptron_learns_from_every_row_unless_a_sample_is_asked_for(spark, examples_of):
+    assert examples_of(Perceptron(), spark.range(2_000_001)).count() == 2_000_001
+    assert examples_of(Perceptron(max_rows=50), spark.range(30_000)).count() == 50
